@@ -39,7 +39,7 @@ def parse_double(text) -> Column:
 def parse_date(text, pattern: str = DATE_PATTERN) -> Column:
     """Trimmed yyyyMMdd text to DATE; impossible dates such as 20210229 give NULL."""
     t = trim_ascii(text)
-    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, F.lit(pattern)))
+    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, pattern))
 
 
 def null_marker(c, marker: int = MISSING_MARKER) -> Column:

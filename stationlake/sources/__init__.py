@@ -12,13 +12,14 @@ from stationlake.sources.tables import (
 from stationlake.sources.text_lines import decode_lines, read_text_lines
 from stationlake.sources.zip_members import (
     archive_problems,
+    archive_status,
     member_lines,
     read_archive_files,
     zip_lines,
 )
 
 __all__ = [
-    "SchemaMismatch", "archive_problems", "check_schema", "decode_lines",
+    "SchemaMismatch", "archive_problems", "archive_status", "check_schema", "decode_lines",
     "json_array_elements", "member_lines", "read_archive_files", "read_json_documents",
     "read_observations", "read_stations", "read_table", "read_text_lines", "table_path",
     "zip_lines",

@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from stationlake.schemas import DATA_MEMBER_PREFIX, LEGACY_CHARSET
 
-# Rows of the scan: one per text line, or one per archive-level problem.
-SCAN_SCHEMA = "path string, member string, line_no int, value string, problem string"
+# Rows of the scan: one per text line (kind 'line') and one per archive (kind
+# 'archive', with ``problem`` NULL when the archive is readable and has data members).
+SCAN_COLUMNS = "path string, kind string, member string, line_no int, value string, problem string"
 
 # Archive-level problems.
 NOT_ZIP = "not_zip"
 NO_DATA_MEMBER = "no_data_member"
 
 
-def _scanner(prefix: str, charset: str, batch_lines: int):
+def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str]):
     not_zip, no_data_member = NOT_ZIP, NO_DATA_MEMBER
 
     def scan(batches):
@@ -36,20 +37,33 @@ def _scanner(prefix: str, charset: str, batch_lines: int):
 
         import pyarrow as pa
 
-        schema = pa.schema([
-            ("path", pa.string()), ("member", pa.string()), ("line_no", pa.int32()),
-            ("value", pa.string()), ("problem", pa.string()),
-        ])
         line_end = re.compile(rb"\r\n|\r|\n")
-        cols = {n: [] for n in schema.names}
-
-        def flush():
-            batch = pa.RecordBatch.from_pydict(cols, schema=schema)
-            for v in cols.values():
-                v.clear()
-            return batch
+        names = ["path", "kind", "member", "line_no", "value", "problem"]
+        types = [pa.string(), pa.string(), pa.string(), pa.int32(), pa.string(), pa.string()]
 
         for batch in batches:
+            cols = {n: [] for n in names}
+            rows = []
+
+            def flush():
+                arrays = [pa.array(cols[n], type=t) for n, t in zip(names, types)]
+                idx = pa.array(rows, type=pa.int64())
+                arrays += [batch.column(k).take(idx) for k in keep]
+                out = pa.RecordBatch.from_arrays(arrays, names=names + keep)
+                for v in cols.values():
+                    v.clear()
+                rows.clear()
+                return out
+
+            def add(i, path, kind, member, line_no, value, problem):
+                rows.append(i)
+                cols["path"].append(path)
+                cols["kind"].append(kind)
+                cols["member"].append(member)
+                cols["line_no"].append(line_no)
+                cols["value"].append(value)
+                cols["problem"].append(problem)
+
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
@@ -65,56 +79,59 @@ def _scanner(prefix: str, charset: str, batch_lines: int):
                             members.append((name, z.read(info)))
                 except Exception:
                     problem = not_zip
+                    members = []
                 if problem is None and not members:
                     problem = no_data_member
-                if problem is not None:
-                    cols["path"].append(path)
-                    cols["member"].append(None)
-                    cols["line_no"].append(None)
-                    cols["value"].append(None)
-                    cols["problem"].append(problem)
-                    continue
+                add(i, path, "archive", None, None, None, problem)
                 for name, raw in members:
                     lines = line_end.split(raw)
                     if lines and lines[-1] == b"":
                         lines.pop()
                     for n, line in enumerate(lines, start=1):
-                        cols["path"].append(path)
-                        cols["member"].append(name)
-                        cols["line_no"].append(n)
-                        cols["value"].append(line.decode(charset, errors="replace"))
-                        cols["problem"].append(None)
-                        if len(cols["path"]) >= batch_lines:
+                        add(i, path, "line", name, n, line.decode(charset, errors="replace"), None)
+                        if len(rows) >= batch_lines:
                             yield flush()
-        if cols["path"]:
-            yield flush()
+            if rows:
+                yield flush()
 
     return scan
 
 
 def zip_lines(archives: DataFrame, prefix: str = DATA_MEMBER_PREFIX,
-              charset: str = LEGACY_CHARSET, batch_lines: int = 65536) -> DataFrame:
-    """Every line of every top-level member named ``prefix*``, plus archive problems.
+              charset: str = LEGACY_CHARSET, batch_lines: int = 65536,
+              keep=()) -> DataFrame:
+    """Every line of every top-level member named ``prefix*``, and one status row per
+    archive.
 
     Input: a DataFrame with ``path`` and ``content`` (ZIP bytes), such as the archive
-    listing table or ``spark.read.format("binaryFile")``. Output (``SCAN_SCHEMA``):
-    line rows carry ``member``, ``line_no`` (from 1 within the member) and ``value``
-    (decoded; the line ending is not part of it; lines end at LF, CRLF or CR);
-    problem rows carry ``problem`` = ``not_zip`` or ``no_data_member``.
+    listing table or ``spark.read.format("binaryFile")``, batch or streaming. Line rows
+    (kind ``line``) carry ``member``, ``line_no`` (from 1 within the member) and
+    ``value`` (decoded; lines end at LF, CRLF or CR and the ending is dropped).
+    Archive rows (kind ``archive``) carry ``problem``: NULL, ``not_zip`` or
+    ``no_data_member``. Columns named in ``keep`` are copied from the archive row.
     """
-    return archives.select("path", "content").mapInArrow(
-        _scanner(prefix, charset, batch_lines), SCAN_SCHEMA
+    keep = list(keep)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in archives.schema.fields
+                       if f.name in keep)
+    schema = SCAN_COLUMNS + (", " + fields if fields else "")
+    return archives.select("path", "content", *keep).mapInArrow(
+        _scanner(prefix, charset, batch_lines, keep), schema
     )
 
 
-def member_lines(scan: DataFrame) -> DataFrame:
+def member_lines(scan: DataFrame, keep=()) -> DataFrame:
     """The line rows of a ``zip_lines`` scan: path, member, line_no, value."""
-    return scan.where(F.col("problem").isNull()).select("path", "member", "line_no", "value")
+    return scan.where(F.col("kind") == "line").select("path", "member", "line_no", "value", *keep)
+
+
+def archive_status(scan: DataFrame, keep=()) -> DataFrame:
+    """One row per archive of a ``zip_lines`` scan: path, problem (NULL if readable)."""
+    return scan.where(F.col("kind") == "archive").select("path", "problem", *keep)
 
 
-def archive_problems(scan: DataFrame) -> DataFrame:
-    """The archive-level problem rows of a ``zip_lines`` scan: path, problem."""
-    return scan.where(F.col("problem").isNotNull()).select("path", "problem")
+def archive_problems(scan: DataFrame, keep=()) -> DataFrame:
+    """The archives of a ``zip_lines`` scan that cannot load: path, problem."""
+    return archive_status(scan, keep).where(F.col("problem").isNotNull())
 
 
 def read_archive_files(spark: SparkSession, paths, recursive: bool = True) -> DataFrame:

@@ -13,6 +13,9 @@ table or the new one, never a partial write: a run that fails before its commit
 leaves the previous version as the current one. Data folders start with ``_``, which
 Spark's file listing skips, so a plain Parquet read of the folder finds no stray rows.
 
+Commits also record, per writer id, the last batch number applied, which makes
+replayed streaming batches idempotent.
+
 Old versions stay on storage; nothing here deletes a path that came from a caller.
 """
 
@@ -55,11 +58,9 @@ def _read_commit(spark, target: str, name: str) -> dict | None:
     fs, p = hadoop_path(spark, f"{target}/{COMMIT_DIR}/{name}")
     stream = fs.open(p)
     try:
-        size = fs.getFileStatus(p).getLen()
-        buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, size)
-        stream.readFully(buf)
-        return json.loads(bytes(buf).decode("utf-8"))
-    except Exception:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return json.loads(text)
+    except ValueError:
         return None
     finally:
         stream.close()
@@ -87,10 +88,15 @@ def _write_commit(spark, target: str, version: int, commit: dict) -> None:
         out.close()
 
 
-def _write_version(df: DataFrame, target: str, mode: str, sort_by, cluster_by, partitions) -> WriteReport:
+def _write_version(df: DataFrame, target: str, mode: str, sort_by, cluster_by, partitions,
+                   txn: tuple[str, int] | None = None) -> WriteReport:
     spark = df.sparkSession
     previous = latest_commit(spark, target)
     version = (previous[0] + 1) if previous else 1
+    txns = dict(previous[1].get("txns", {})) if previous else {}
+    if txn is not None and txns.get(txn[0], -1) >= txn[1]:
+        # this writer already committed this batch: a replay after a failure
+        return WriteReport(target, previous[0], 0)
     data_dir = _new_data_dir()
     out = df
     if cluster_by:
@@ -106,20 +112,28 @@ def _write_version(df: DataFrame, target: str, mode: str, sort_by, cluster_by, p
     dirs = [data_dir]
     if mode == "append" and previous:
         dirs = list(previous[1]["dirs"]) + dirs
-    _write_commit(spark, target, version, {"dirs": dirs, "mode": mode, "written": data_dir})
+    if txn is not None:
+        txns[txn[0]] = txn[1]
+    _write_commit(spark, target, version,
+                  {"dirs": dirs, "mode": mode, "written": data_dir, "txns": txns})
     return WriteReport(target, version, int(obs.get["rows"]))
 
 
 def replace_table(df: DataFrame, target: str, sort_by=None, cluster_by=None,
-                  partitions: int | None = None) -> WriteReport:
+                  partitions: int | None = None, txn: tuple[str, int] | None = None) -> WriteReport:
     """Make ``df`` the whole content of the table at ``target``.
 
     ``cluster_by`` range-partitions the rows on those keys and ``sort_by`` sorts
     within files, so Parquet row-group statistics let key filters skip data.
     """
-    return _write_version(df, target, "overwrite", sort_by, cluster_by, partitions)
+    return _write_version(df, target, "overwrite", sort_by, cluster_by, partitions, txn)
+
 
+def append_table(df: DataFrame, target: str, txn: tuple[str, int] | None = None) -> WriteReport:
+    """Add ``df``'s rows to the table at ``target``; existing rows and duplicates stay.
 
-def append_table(df: DataFrame, target: str) -> WriteReport:
-    """Add ``df``'s rows to the table at ``target``; existing rows and duplicates stay."""
-    return _write_version(df, target, "append", None, None, None)
+    ``txn`` = (writer id, batch number) makes the append idempotent: a batch number
+    the writer already committed is skipped, so a replayed stream batch is not
+    applied twice.
+    """
+    return _write_version(df, target, "append", None, None, None, txn)

@@ -1,0 +1,15 @@
+"""Structured Streaming jobs over landing folders of archives."""
+
+from stationlake.streaming.archives import (
+    StreamPaths,
+    archive_stream,
+    delivery_counts_stream,
+    ingest_archive_stream,
+    late_observations_stream,
+    station_statistics_stream,
+)
+
+__all__ = [
+    "StreamPaths", "archive_stream", "delivery_counts_stream", "ingest_archive_stream",
+    "late_observations_stream", "station_statistics_stream",
+]

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from stationlake.functions.text import trim_ascii
 from stationlake.schemas import DATE_PATTERN, MISSING_MARKER
 
-# An optionally signed decimal integer, leading zeros allowed.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# An optionally signed decimal number with a point, optionally with an exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Padding allowed around a value: ASCII control characters and the space.
+_PAD = "[\\x00-\\x20]*"
+# An optionally signed decimal integer, leading zeros allowed, padded.
+INTEGER_TEXT = "^" + _PAD + "[+-]?[0-9]+" + _PAD + "$"
+# An optionally signed decimal number with a point, optionally with an exponent, padded.
+DECIMAL_TEXT = "^" + _PAD + "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?" + _PAD + "$"
 # Eight digits, the only shape a yyyyMMdd date can have.
 DATE_TEXT = r"^[0-9]{8}$"
 
@@ -25,14 +27,18 @@ def _col(c) -> Column:
 
 
 def parse_int(text) -> Column:
-    """Trimmed text to INT; NULL for empty text, decimals, junk and 32-bit overflow."""
-    t = trim_ascii(text)
+    """Padded text to INT; NULL for empty text, decimals, junk and 32-bit overflow.
+
+    The pattern admits only digits with padding; Spark's cast itself drops the
+    padding, so no separate trim runs per field.
+    """
+    t = _col(text)
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
 
 
 def parse_double(text) -> Column:
-    """Trimmed text to DOUBLE; NULL for empty text, decimal commas and junk."""
-    t = trim_ascii(text)
+    """Padded text to DOUBLE; NULL for empty text, decimal commas, NaN and junk."""
+    t = _col(text)
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 

@@ -22,6 +22,11 @@ def trim_ascii(c) -> Column:
     return F.btrim(_col(c), F.lit(ASCII_BLANKS))
 
 
+def is_blank(c) -> Column:
+    """True where the text is empty or only ASCII spaces and control characters."""
+    return _col(c).rlike("^[\\x00-\\x20]*$")
+
+
 def decode_bytes(c, charset: str = LEGACY_CHARSET) -> Column:
     """Decode a binary column; with ISO-8859-1 every byte becomes one character."""
     return F.decode(_col(c), charset)

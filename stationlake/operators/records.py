@@ -19,7 +19,7 @@ from stationlake.functions.cleaning import (
     parse_double,
     parse_int,
 )
-from stationlake.functions.text import contains_any, trim_ascii
+from stationlake.functions.text import contains_any, is_blank, trim_ascii
 from stationlake.schemas import (
     CATALOG_LAYOUT,
     CATALOG_MARKERS,
@@ -54,24 +54,7 @@ def _field(parts: Column, i: int) -> Column:
     return F.get(parts, i)
 
 
-def observation_line_problem(value: str = "value") -> Column:
-    """Why a non-header observation line gives no row, or NULL if it is good."""
-    parts = _fields(value)
-    return (
-        F.when(trim_ascii(value) == "", F.lit(BLANK))
-        .when(F.size(parts) < OBSERVATION_FIELD_COUNT, F.lit(TOO_FEW_FIELDS))
-        .when(parse_int(_field(parts, 0)).isNull(), F.lit(BAD_SID))
-        .when(parse_date(_field(parts, 1)).isNull(), F.lit(BAD_DATE))
-    )
-
-
-def observation_columns(value: str = "value") -> list[Column]:
-    """Typed observation columns from a delimited line, in table order.
-
-    sid and date parse strictly; quality codes and measures become NULL when they are
-    the missing marker or not a number of their type.
-    """
-    parts = _fields(value)
+def _typed_observation(parts: Column) -> list[Column]:
     cols = []
     for name, pos, kind in observation_fields():
         text = _field(parts, pos)
@@ -86,6 +69,15 @@ def observation_columns(value: str = "value") -> list[Column]:
     return cols
 
 
+def observation_columns(value: str = "value") -> list[Column]:
+    """Typed observation columns from a delimited line, in table order.
+
+    sid and date parse strictly; quality codes and measures become NULL when they are
+    the missing marker or not a number of their type.
+    """
+    return _typed_observation(_fields(value))
+
+
 def without_headers(lines: DataFrame, value: str = "value") -> DataFrame:
     """Drop observation header lines (those containing the header marker)."""
     return lines.where(~F.col(value).contains(OBSERVATION_HEADER_MARKER))
@@ -97,8 +89,23 @@ def with_full_fields(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def checked_observation_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Non-header lines with a ``problem`` column (NULL for good lines)."""
-    return without_headers(lines, value).withColumn("problem", observation_line_problem(value))
+    """Non-header lines, typed, with a ``problem`` column (NULL for good lines).
+
+    The line is split once into a column of fields and every field is parsed once;
+    the problem (blank, too_few_fields, bad_sid, bad_date, first that applies) is
+    then read off the typed values.
+    """
+    keep = [c for c in lines.columns if c != value]
+    split = without_headers(lines, value).select(*keep, value, _fields(value).alias("__parts"))
+    typed = split.select(*keep, value, F.size("__parts").alias("__n"),
+                         *_typed_observation(F.col("__parts")))
+    problem = (
+        F.when(is_blank(value), F.lit(BLANK))
+        .when(F.col("__n") < OBSERVATION_FIELD_COUNT, F.lit(TOO_FEW_FIELDS))
+        .when(F.col("sid").isNull(), F.lit(BAD_SID))
+        .when(F.col("date").isNull(), F.lit(BAD_DATE))
+    )
+    return typed.withColumn("problem", problem).drop("__n")
 
 
 def delimited_to_table(lines: DataFrame, keep=("path", "member", "line_no"),
@@ -109,7 +116,8 @@ def delimited_to_table(lines: DataFrame, keep=("path", "member", "line_no"),
     sid or date does not parse give no row.
     """
     checked = checked_observation_lines(lines, value)
-    return checked.where(F.col("problem").isNull()).select(*keep, *observation_columns(value))
+    cols = [name for name, _, _ in observation_fields()]
+    return checked.where(F.col("problem").isNull()).select(*keep, *cols)
 
 
 def _piece(value: str, start: int, end: int) -> Column:
@@ -135,7 +143,7 @@ def station_columns_from_text(value: str = "value", layout=CATALOG_LAYOUT) -> li
 def catalog_line_problem(value: str = "value", layout=CATALOG_LAYOUT,
                          min_length: int = CATALOG_MIN_LENGTH) -> Column:
     """Why a catalogue line gives no row (blank, short_line, bad_<column>), or NULL."""
-    cond = F.when(trim_ascii(value) == "", F.lit(BLANK)).when(
+    cond = F.when(is_blank(value), F.lit(BLANK)).when(
         F.char_length(F.col(value)) < min_length, F.lit(SHORT_LINE)
     )
     for name, start, end, kind in layout:

@@ -23,7 +23,7 @@ def archives_of(spark: SparkSession, base: str) -> DataFrame:
 
 def scan_of(spark: SparkSession, base: str) -> DataFrame:
     """Lines and archive problems of every archive (see ``zip_lines``)."""
-    return zip_lines(archives_of(spark, base))
+    return zip_lines(archives_of(spark, base), min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def zip_member_scan(spark: SparkSession, base: str) -> DataFrame:

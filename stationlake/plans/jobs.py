@@ -53,7 +53,8 @@ def load_observations(archives: DataFrame, target: str, quarantine: str) -> Load
     (bad lines with path, member, line number, reason and text; unreadable archives
     and archives without a data member) are written without inflating twice.
     """
-    scan = zip_lines(archives).persist(StorageLevel.MEMORY_AND_DISK)
+    spread = archives.sparkSession.sparkContext.defaultParallelism
+    scan = zip_lines(archives, min_partitions=spread).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = parsed_archive_rows(scan, keep=()).select(*OBSERVATION_COLUMNS)
         table = replace_table(rows, target, sort_by=["sid", "date"])
@@ -124,7 +125,7 @@ def upsert_observations(history: DataFrame, archives: DataFrame, target: str) ->
     ``target`` may be the history's own table: the new version lands in a new data
     folder and becomes current only when its commit is written.
     """
-    scan = zip_lines(archives)
+    scan = zip_lines(archives, min_partitions=archives.sparkSession.sparkContext.defaultParallelism)
     merged = merge_recent(history, parsed_archive_rows(scan), archives)
     return replace_table(merged, target, sort_by=["sid", "date"])
 

@@ -99,7 +99,7 @@ def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str]):
 
 def zip_lines(archives: DataFrame, prefix: str = DATA_MEMBER_PREFIX,
               charset: str = LEGACY_CHARSET, batch_lines: int = 65536,
-              keep=()) -> DataFrame:
+              keep=(), min_partitions: int | None = None) -> DataFrame:
     """Every line of every top-level member named ``prefix*``, and one status row per
     archive.
 
@@ -109,8 +109,15 @@ def zip_lines(archives: DataFrame, prefix: str = DATA_MEMBER_PREFIX,
     ``value`` (decoded; lines end at LF, CRLF or CR and the ending is dropped).
     Archive rows (kind ``archive``) carry ``problem``: NULL, ``not_zip`` or
     ``no_data_member``. Columns named in ``keep`` are copied from the archive row.
+
+    With ``min_partitions``, an archive listing held in fewer partitions (say one
+    small Parquet file) is spread round-robin first, so inflating and parsing use
+    the cluster; a listing already split wider is left as it is, with no shuffle.
     """
     keep = list(keep)
+    if min_partitions and not archives.isStreaming:
+        if archives.rdd.getNumPartitions() < min_partitions:
+            archives = archives.repartition(min_partitions)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in archives.schema.fields
                        if f.name in keep)
     schema = SCAN_COLUMNS + (", " + fields if fields else "")

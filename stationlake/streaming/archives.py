@@ -94,7 +94,8 @@ def ingest_archive_stream(stream: DataFrame, paths: StreamPaths, run_once: bool
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        scan = zip_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        spread = batch.sparkSession.sparkContext.defaultParallelism
+        scan = zip_lines(batch, min_partitions=spread).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = _good_rows(scan).select(*OBSERVATION_COLUMNS, "path")
             append_table(rows, paths.table, txn=(writer_id, batch_id))

@@ -21,6 +21,9 @@ LINES = "station_lines"
 # Upper bound on rows of a per-station dimension broadcast to every task: station
 # ids have five digits, so one row per sid stays below this.
 MAX_STATION_ROWS = 100_000
+# Upper bound on neighbour pairs broadcast to every task (two ints a pair); above it
+# the pairs are joined by a shuffle instead.
+MAX_NEIGHBOUR_PAIRS = 2_000_000
 
 
 def catalog_text_of(spark: SparkSession, base: str) -> DataFrame:
@@ -143,13 +146,24 @@ def nearest_stations(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     return spatial.nearest_neighbours(positions_of(spark, base), k)
 
 
+def _neighbour_values(days: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each station-day value sent to every station that lists its station as a
+    neighbour: (sid, date, ntmk). The pair table is broadcast after a size check,
+    so the station-days are not shuffled for this join."""
+    pairs = catalog.bounded_broadcast(pairs.select("sid", "neighbour_sid"), MAX_NEIGHBOUR_PAIRS)
+    sent = days.select(F.col("sid").alias("neighbour_sid"), "date", F.col("tmk").alias("ntmk"))
+    return sent.join(pairs, "neighbour_sid").select("sid", "date", "ntmk", "neighbour_sid")
+
+
 def neighbour_correlation(spark: SparkSession, base: str, min_days: int = 365) -> DataFrame:
-    """Pearson correlation of each station's daily tmk with its nearest neighbour's."""
-    nn = spatial.nearest_neighbours(positions_of(spark, base), 1).select("sid", "neighbour_sid")
+    """Pearson correlation of each station's daily tmk with its nearest neighbour's.
+
+    The neighbour's day values are sent to the station, then joined with the
+    station's own days on (sid, date); both sides are hash-partitioned on those keys.
+    """
+    nn = spatial.nearest_neighbours(positions_of(spark, base), 1)
     days = days_of(spark, base).where(F.col("tmk").isNotNull()).select("sid", "date", "tmk")
-    a = days.join(nn, "sid")
-    b = days.select(F.col("sid").alias("neighbour_sid"), "date", F.col("tmk").alias("ntmk"))
-    j = a.join(b, ["neighbour_sid", "date"])
+    j = days.join(_neighbour_values(days, nn), ["sid", "date"])
     per = j.groupBy("sid", "neighbour_sid").agg(
         F.corr("tmk", "ntmk").alias("r"), F.count(F.lit(1)).alias("common_days")
     )
@@ -159,12 +173,15 @@ def neighbour_correlation(spark: SparkSession, base: str, min_days: int = 365) -
 def neighbour_consistency(spark: SparkSession, base: str, radius_km: float = 50.0,
                           min_neighbours: int = 3, max_departure: float = 8.0) -> DataFrame:
     """Station-days whose tmk departs more than 8 degrees from the median of at least
-    three neighbours within 50 km reporting that day."""
-    pairs = spatial.neighbours_within(positions_of(spark, base), radius_km).select("sid", "neighbour_sid")
+    three neighbours within 50 km reporting that day.
+
+    Neighbour values are joined to the station's own days on (sid, date) and
+    aggregated on the same keys, so no further shuffle follows the join; a group
+    holds at most one value per neighbour.
+    """
+    pairs = spatial.neighbours_within(positions_of(spark, base), radius_km)
     days = days_of(spark, base).where(F.col("tmk").isNotNull()).select("sid", "date", "tmk")
-    a = days.join(pairs, "sid")
-    b = days.select(F.col("sid").alias("neighbour_sid"), "date", F.col("tmk").alias("ntmk"))
-    j = a.join(b, ["neighbour_sid", "date"])
+    j = days.join(_neighbour_values(days, pairs), ["sid", "date"])
     per = j.groupBy("sid", "date", "tmk").agg(
         F.median("ntmk").alias("neighbour_median"), F.count(F.lit(1)).cast("int").alias("neighbours")
     )

@@ -54,13 +54,22 @@ def null_marker(c, marker: int = MISSING_MARKER) -> Column:
     return F.when(col != F.lit(marker), col)
 
 
-def clean_int_text(text, marker: int = MISSING_MARKER) -> Column:
-    """Quality-code field: parse_int, then the missing marker becomes NULL."""
+def clean_int_text(text, marker: int = MISSING_MARKER, exact_sentinel: bool = False) -> Column:
+    """Quality-code field: parse_int, then the missing marker becomes NULL.
+
+    With ``exact_sentinel`` only the untrimmed text equal to the marker is missing,
+    so a padded marker survives as a value (the rule of older loaders).
+    """
+    if exact_sentinel:
+        return F.when(_col(text) != F.lit(str(marker)), parse_int(text))
     return null_marker(parse_int(text), marker)
 
 
-def clean_double_text(text, marker: int = MISSING_MARKER) -> Column:
-    """Measure field: parse_double, then the missing marker becomes NULL."""
+def clean_double_text(text, marker: int = MISSING_MARKER, exact_sentinel: bool = False) -> Column:
+    """Measure field: parse_double, then the missing marker becomes NULL (in value,
+    so '-999', ' -999' and '-999.0' alike). ``exact_sentinel`` as for integers."""
+    if exact_sentinel:
+        return F.when(_col(text) != F.lit(str(marker)), parse_double(text))
     return null_marker(parse_double(text), marker)
 
 

@@ -54,7 +54,7 @@ def _field(parts: Column, i: int) -> Column:
     return F.get(parts, i)
 
 
-def _typed_observation(parts: Column) -> list[Column]:
+def _typed_observation(parts: Column, exact_sentinel: bool = False) -> list[Column]:
     cols = []
     for name, pos, kind in observation_fields():
         text = _field(parts, pos)
@@ -63,9 +63,9 @@ def _typed_observation(parts: Column) -> list[Column]:
         elif kind == "date":
             cols.append(parse_date(text).alias(name))
         elif kind == "int":
-            cols.append(clean_int_text(text).alias(name))
+            cols.append(clean_int_text(text, exact_sentinel=exact_sentinel).alias(name))
         else:
-            cols.append(clean_double_text(text).alias(name))
+            cols.append(clean_double_text(text, exact_sentinel=exact_sentinel).alias(name))
     return cols
 
 
@@ -88,7 +88,8 @@ def with_full_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.where(F.size(_fields(value)) >= OBSERVATION_FIELD_COUNT)
 
 
-def checked_observation_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+def checked_observation_lines(lines: DataFrame, value: str = "value",
+                              exact_sentinel: bool = False) -> DataFrame:
     """Non-header lines, typed, with a ``problem`` column (NULL for good lines).
 
     The line is split once into a column of fields and every field is parsed once;
@@ -98,7 +99,7 @@ def checked_observation_lines(lines: DataFrame, value: str = "value") -> DataFra
     keep = [c for c in lines.columns if c != value]
     split = without_headers(lines, value).select(*keep, value, _fields(value).alias("__parts"))
     typed = split.select(*keep, value, F.size("__parts").alias("__n"),
-                         *_typed_observation(F.col("__parts")))
+                         *_typed_observation(F.col("__parts"), exact_sentinel))
     problem = (
         F.when(is_blank(value), F.lit(BLANK))
         .when(F.col("__n") < OBSERVATION_FIELD_COUNT, F.lit(TOO_FEW_FIELDS))
@@ -108,14 +109,32 @@ def checked_observation_lines(lines: DataFrame, value: str = "value") -> DataFra
     return typed.withColumn("problem", problem).drop("__n")
 
 
+def fail_on_problem(checked: DataFrame, value: str = "value") -> DataFrame:
+    """Stop the job at the first line with a problem, quoting the line and reason.
+
+    The check sits in a filter, so it runs even where later projections would let
+    the optimiser prune the parsed columns.
+    """
+    message = F.concat(F.lit("bad line ("), F.col("problem"), F.lit("): "), F.col(value))
+    ok = F.when(F.col("problem").isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return checked.where(ok)
+
+
 def delimited_to_table(lines: DataFrame, keep=("path", "member", "line_no"),
-                       value: str = "value") -> DataFrame:
+                       value: str = "value", on_error: str = "drop",
+                       exact_sentinel: bool = False) -> DataFrame:
     """Good observation lines as typed rows, with the ``keep`` columns first.
 
     Header lines go; blank lines, lines with fewer than 18 fields and lines whose
-    sid or date does not parse give no row.
+    sid or date does not parse give no row (``on_error="drop"``) or fail the job
+    naming the line (``on_error="raise"``). ``exact_sentinel`` applies the missing
+    marker to the untrimmed text only.
     """
-    checked = checked_observation_lines(lines, value)
+    checked = checked_observation_lines(lines, value, exact_sentinel)
+    if on_error == "raise":
+        checked = fail_on_problem(checked, value)
+    elif on_error != "drop":
+        raise ValueError(f"on_error must be 'drop' or 'raise', not {on_error!r}")
     cols = [name for name, _, _ in observation_fields()]
     return checked.where(F.col("problem").isNull()).select(*keep, *cols)
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import climate
+from stationlake.operators.catalog import bounded_broadcast
 from stationlake.operators.tables import keyed_lookup as _keyed_lookup
 from stationlake.plans.analysis import days_of
+from stationlake.plans.catalog import MAX_STATION_ROWS
 from stationlake.sources.json_records import json_array_elements
 from stationlake.sources.tables import read_table, table_path
 
@@ -59,10 +61,10 @@ def seasonal_station_profile(spark: SparkSession, base: str, job: str = "Season"
     """Climate by meteorological season for the stations the job's record lists.
 
     The station list comes from the resolved settings of ``job`` (its ``wsStation``);
-    it is joined, never collected, so the list may be of any length.
+    it is joined, never collected, and broadcast only below a checked row count.
     """
     settings = config_settings(spark, base).where(F.col("object") == F.lit(job))
     listed = settings.select(F.explode("wsStation").alias("sid"))
     wanted = listed.select(F.col("sid").cast("int").alias("sid")).distinct()
-    days = days_of(spark, base).join(F.broadcast(wanted), "sid", "left_semi")
+    days = days_of(spark, base).join(bounded_broadcast(wanted, MAX_STATION_ROWS), "sid", "left_semi")
     return climate.seasonal_profile(days)

@@ -27,7 +27,7 @@ NOT_ZIP = "not_zip"
 NO_DATA_MEMBER = "no_data_member"
 
 
-def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str]):
+def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], members_rule: str):
     not_zip, no_data_member = NOT_ZIP, NO_DATA_MEMBER
 
     def scan(batches):
@@ -82,6 +82,8 @@ def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str]):
                     members = []
                 if problem is None and not members:
                     problem = no_data_member
+                if members_rule == "last":
+                    members = members[-1:]
                 add(i, path, "archive", None, None, None, problem)
                 for name, raw in members:
                     lines = line_end.split(raw)
@@ -99,7 +101,7 @@ def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str]):
 
 def zip_lines(archives: DataFrame, prefix: str = DATA_MEMBER_PREFIX,
               charset: str = LEGACY_CHARSET, batch_lines: int = 65536,
-              keep=(), min_partitions: int | None = None) -> DataFrame:
+              keep=(), min_partitions: int | None = None, members: str = "all") -> DataFrame:
     """Every line of every top-level member named ``prefix*``, and one status row per
     archive.
 
@@ -110,11 +112,16 @@ def zip_lines(archives: DataFrame, prefix: str = DATA_MEMBER_PREFIX,
     Archive rows (kind ``archive``) carry ``problem``: NULL, ``not_zip`` or
     ``no_data_member``. Columns named in ``keep`` are copied from the archive row.
 
+    ``members="last"`` keeps only the last matching member in archive order (the
+    rule of loaders that extracted every match onto one file).
+
     With ``min_partitions``, an archive listing held in fewer partitions (say one
     small Parquet file) is spread round-robin first, so inflating and parsing use
     the cluster; a listing already split wider is left as it is, with no shuffle.
     """
     keep = list(keep)
+    if members not in ("all", "last"):
+        raise ValueError(f"members must be 'all' or 'last', not {members!r}")
     if min_partitions and not archives.isStreaming:
         if archives.rdd.getNumPartitions() < min_partitions:
             archives = archives.repartition(min_partitions)
@@ -122,7 +129,7 @@ def zip_lines(archives: DataFrame, prefix: str = DATA_MEMBER_PREFIX,
                        if f.name in keep)
     schema = SCAN_COLUMNS + (", " + fields if fields else "")
     return archives.select("path", "content", *keep).mapInArrow(
-        _scanner(prefix, charset, batch_lines, keep), schema
+        _scanner(prefix, charset, batch_lines, keep, members), schema
     )
 
 

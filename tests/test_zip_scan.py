@@ -85,3 +85,23 @@ def test_parsed_rows_and_problems(spark):
     assert problems[("a/junk.zip", None)] == "not_zip"
     assert problems[("a/none.zip", None)] == "no_data_member"
     assert len(problems) == 7
+
+
+def test_last_member_only_and_failing_on_bad_lines(spark):
+    import pytest
+
+    scan = zip_lines(archives(spark), members="last")
+    two = member_lines(scan).where("path = 'a/two.zip'").select("member").distinct().collect()
+    assert [r.member for r in two] == ["produkt_klima_tag_b.txt"]
+    bad = member_lines(zip_lines(archives(spark))).where("path = 'a/bad_lines.zip'")
+    with pytest.raises(Exception, match="bad line"):
+        records.delimited_to_table(bad, on_error="raise").collect()
+
+
+def test_exact_sentinel_keeps_padded_marker(spark):
+    lines = spark.createDataFrame([(1, day(11, "20200101", "-999.0")), (2, day(11, "20200102", "-999"))],
+                                  "line_no int, value string")
+    default = {r.line_no: r.tmk for r in records.delimited_to_table(lines, keep=("line_no",)).collect()}
+    exact = {r.line_no: r.tmk for r in records.delimited_to_table(lines, keep=("line_no",), exact_sentinel=True).collect()}
+    assert default == {1: None, 2: None}
+    assert exact == {1: -999.0, 2: -999.0}

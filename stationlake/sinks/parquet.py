@@ -108,7 +108,14 @@ def _write_version(df: DataFrame, target: str, mode: str, sort_by, cluster_by, p
         out = out.sortWithinPartitions(*sort_by)
     obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    out.write.mode("errorifexists").parquet(f"{target}/{data_dir}")
+    try:
+        out.write.mode("errorifexists").parquet(f"{target}/{data_dir}")
+    except Exception:
+        # the data folder was created by this call; it is never referenced by a commit
+        fs, p = hadoop_path(spark, f"{target}/{data_dir}")
+        if fs.exists(p):
+            fs.delete(p, True)
+        raise
     dirs = [data_dir]
     if mode == "append" and previous:
         dirs = list(previous[1]["dirs"]) + dirs

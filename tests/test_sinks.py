@@ -38,3 +38,15 @@ def test_schema_check_names_the_column(spark):
     bad = spark.createDataFrame([(1, "x")], "sid long, wsname string")
     with pytest.raises(SchemaMismatch, match="sid"):
         check_schema(bad, STATION_SCHEMA, "stations")
+
+
+def test_failed_write_leaves_no_data_folder(spark, scratch):
+    import os
+
+    target = f"{scratch}/f"
+    replace_table(spark.range(2), target)
+    failing = spark.range(10).select(F.when(F.col("id") == 5, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        replace_table(failing, target)
+    data = [d for d in os.listdir(target) if d.startswith("_d")]
+    assert len(data) == 1

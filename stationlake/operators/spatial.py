@@ -83,15 +83,36 @@ def neighbours_within(points: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
-def nearest_neighbours(points: DataFrame, k: int = 3, start_km: float = 25.0) -> DataFrame:
+def typical_spacing_km(points: DataFrame) -> float:
+    """Mean spacing of the points if spread evenly over their bounding box, in km.
+
+    One aggregate of five numbers; used to size the first grid level.
+    """
+    b = points.agg(
+        F.count(F.lit(1)).alias("n"), F.min("lat").alias("s"), F.max("lat").alias("n_"),
+        F.min("lon").alias("w"), F.max("lon").alias("e"),
+    ).first()
+    if not b["n"]:
+        return 1.0
+    band = abs(math.sin(math.radians(b["n_"])) - math.sin(math.radians(b["s"])))
+    width = math.radians(max(b["e"] - b["w"], 1e-6))
+    area = EARTH_RADIUS_KM ** 2 * max(band, 1e-9) * width
+    return max(math.sqrt(area / b["n"]), 0.001)
+
+
+def nearest_neighbours(points: DataFrame, k: int = 3, start_km: float | None = None) -> DataFrame:
     """Per sid, the ``k`` nearest other sids: (sid, rank, neighbour_sid, distance_km).
 
     Ranked by haversine distance, ties by smaller neighbour sid. Exact: see the module
     notes. Each level runs one equi-join for the stations still open; the number of
-    levels is at most log2(4 / start chord).
+    levels is at most log2(4 / start chord). Without ``start_km`` the first cell is
+    sized from the station density (about twice the mean spacing), so most stations
+    resolve in the first level.
     """
     results = []
     pending = points.select("sid", "lat", "lon")
+    if start_km is None:
+        start_km = 2.0 * math.sqrt(k) * typical_spacing_km(pending)
     g = chord_of_km(start_km)
     while True:
         final = g >= 4.0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.cleaning import null_marker
-from stationlake.functions.moments import STAT_COLUMNS, five_statistics
+from stationlake.functions.moments import five_statistics
 from stationlake.schemas import MISSING_MARKER
 
 
@@ -50,6 +50,3 @@ def record_counts(tables: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-__all__ = ["STAT_COLUMNS", "all_station_statistics", "grouped_statistics", "record_counts",
-           "station_statistics"]

@@ -9,11 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.cleaning import null_marker
 from stationlake.operators import approx, climate, models, observations, quality, runs, statistics
 from stationlake.operators.tables import remove_rows as _remove_rows
 from stationlake.operators.tables import row_mean as _row_mean
-from stationlake.schemas import OBSERVATION_COLUMNS
 from stationlake.sources.tables import read_observations, read_stations, table_path
 
 OBSERVATIONS = "obs_history"
@@ -205,9 +203,3 @@ def approx_tmk_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def approx_station_days(spark: SparkSession, base: str) -> DataFrame:
     """Per station: estimated distinct days and exact row count."""
     return approx.approx_days(observations_of(spark, base))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "annotations", "approx", "climate", "models",
-    "observations", "quality", "runs", "statistics", "null_marker", "OBSERVATION_COLUMNS",
-    "read_observations", "read_stations", "table_path"}]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.cleaning import clean_double_text, clean_int_text, parse_date
 from stationlake.functions.text import trim_ascii
 from stationlake.operators import records
-from stationlake.schemas import DOUBLE_COLUMNS, OBSERVATION_FIELD_COUNT, QUALITY_COLUMNS, observation_fields
+from stationlake.schemas import DOUBLE_COLUMNS, QUALITY_COLUMNS, observation_fields
 from stationlake.sources.tables import read_table, table_path
 from stationlake.sources.zip_members import archive_problems, member_lines, zip_lines
 
@@ -85,10 +85,3 @@ def problems_from_scan(scan: DataFrame) -> DataFrame:
 def validate_archives(spark: SparkSession, base: str) -> DataFrame:
     """Every problem that keeps an archive or a line from loading."""
     return problems_from_scan(scan_of(spark, base))
-
-
-__all__ = [
-    "OBSERVATION_FIELD_COUNT", "archives_of", "clean_double_columns", "clean_int_columns",
-    "data_lines", "delimited_to_table", "parse_date_columns", "problems_from_scan", "scan_of",
-    "validate_archives", "zip_member_scan",
-]

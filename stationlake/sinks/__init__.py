@@ -1,5 +1,11 @@
 """Table writers."""
 
-from stationlake.sinks.parquet import WriteReport, append_table, latest_commit, replace_table
+from stationlake.sinks.parquet import (
+    WriteReport,
+    append_table,
+    compact_table,
+    latest_commit,
+    replace_table,
+)
 
-__all__ = ["WriteReport", "append_table", "latest_commit", "replace_table"]
+__all__ = ["WriteReport", "append_table", "compact_table", "latest_commit", "replace_table"]

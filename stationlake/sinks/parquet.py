@@ -144,3 +144,17 @@ def append_table(df: DataFrame, target: str, txn: tuple[str, int] | None = None)
     applied twice.
     """
     return _write_version(df, target, "append", None, None, None, txn)
+
+
+def compact_table(spark, target: str, sort_by=None) -> WriteReport:
+    """Rewrite the current version of a table as a single data folder.
+
+    Appends add one data folder each; compacting keeps reads of a long-lived table
+    (say a stream's output) to a few files. The rewrite is itself a new version, so
+    readers see the table before or after, and idempotency tokens carry over.
+    """
+    current = latest_commit(spark, target)
+    if current is None:
+        raise FileNotFoundError(f"no committed table at {target}")
+    df = spark.read.parquet(*[f"{target}/{d}" for d in current[1]["dirs"]])
+    return _write_version(df, target, "overwrite", sort_by, None, None)

@@ -23,7 +23,7 @@ from stationlake.functions.moments import STAT_COLUMNS
 from stationlake.operators import records, statistics
 from stationlake.plans.archives import problems_from_scan
 from stationlake.schemas import OBSERVATION_COLUMNS
-from stationlake.sinks.parquet import append_table, latest_commit, replace_table
+from stationlake.sinks.parquet import append_table, compact_table, latest_commit, replace_table
 from stationlake.sources.tables import read_table
 from stationlake.sources.zip_members import archive_status, member_lines, zip_lines
 
@@ -85,12 +85,14 @@ def _run(query_builder, trigger_once: bool) -> StreamingQuery:
 
 
 def ingest_archive_stream(stream: DataFrame, paths: StreamPaths, run_once: bool = True,
-                          writer_id: str = "ingest") -> StreamingQuery:
+                          writer_id: str = "ingest", compact_every: int | None = None) -> StreamingQuery:
     """Append the parsed rows of each batch of archives to the observation table.
 
     Per batch: good lines become rows (with the archive path) appended to
     ``paths.table``; bad lines and unreadable archives are appended to
     ``paths.quarantine``. Both appends carry the batch id, so a replay is skipped.
+    With ``compact_every``, the table is rewritten as one data folder every that
+    many batches.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -103,6 +105,8 @@ def ingest_archive_stream(stream: DataFrame, paths: StreamPaths, run_once: bool
                 append_table(problems_from_scan(scan), paths.quarantine, txn=(writer_id, batch_id))
         finally:
             scan.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_table(batch.sparkSession, paths.table)
 
     builder = stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
     return _run(builder, run_once)

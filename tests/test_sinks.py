@@ -50,3 +50,16 @@ def test_failed_write_leaves_no_data_folder(spark, scratch):
         replace_table(failing, target)
     data = [d for d in os.listdir(target) if d.startswith("_d")]
     assert len(data) == 1
+
+
+def test_compaction_keeps_rows_and_tokens(spark, scratch):
+    from stationlake.sinks.parquet import compact_table, latest_commit
+
+    target = f"{scratch}/c"
+    for i in range(3):
+        append_table(spark.range(5), target, txn=("w", i))
+    compact_table(spark, target)
+    version, commit = latest_commit(spark, target)
+    assert len(commit["dirs"]) == 1 and commit["txns"] == {"w": 2}
+    assert read_table(spark, target).count() == 15
+    assert append_table(spark.range(5), target, txn=("w", 2)).rows_written == 0

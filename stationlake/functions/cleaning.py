@@ -77,3 +77,8 @@ def is_missing(c, marker: int = MISSING_MARKER) -> Column:
     """True where a stored value is NULL or the missing marker."""
     col = _col(c)
     return col.isNull() | (col == F.lit(marker))
+
+
+def utc_date(ts) -> Column:
+    """Calendar day in UTC of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))

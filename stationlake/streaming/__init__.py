@@ -3,6 +3,7 @@
 from stationlake.streaming.archives import (
     StreamPaths,
     archive_stream,
+    delivery_counts,
     delivery_counts_stream,
     ingest_archive_stream,
     late_observations_stream,
@@ -10,6 +11,6 @@ from stationlake.streaming.archives import (
 )
 
 __all__ = [
-    "StreamPaths", "archive_stream", "delivery_counts_stream", "ingest_archive_stream",
+    "StreamPaths", "archive_stream", "delivery_counts", "delivery_counts_stream", "ingest_archive_stream",
     "late_observations_stream", "station_statistics_stream",
 ]

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.functions.cleaning import utc_date
 from stationlake.functions.moments import STAT_COLUMNS
 from stationlake.operators import records, statistics
 from stationlake.plans.archives import problems_from_scan
@@ -137,43 +138,55 @@ def delivery_counts_stream(stream: DataFrame, paths: StreamPaths, run_once: bool
                            lateness: str = "1 day", writer_id: str = "deliveries") -> StreamingQuery:
     """Count archives, unreadable archives and good lines per UTC delivery day.
 
-    A day window on the modification time with a watermark: each batch emits the
-    days it changed, the table keeps the latest counts per day, and a day's state is
-    dropped once the watermark passes it, so the state stays bounded.
+    A one-day window on the modification time with a watermark, in append mode:
+    each day's counts are written once, when the watermark passes the day, and its
+    state is dropped then, so state stays bounded. ``delivery_counts`` adds the days
+    the stream has not passed yet, read from the stream's state.
     """
     scan = zip_lines(stream, keep=["modificationTime"])
     status = archive_status(scan, ["modificationTime"]).select(
-        "modificationTime", F.lit(1).alias("archives"),
-        F.col("problem").isNotNull().cast("int").alias("bad_archives"), F.lit(0).alias("lines"),
+        "modificationTime", F.lit(1).alias("archive"),
+        F.col("problem").isNotNull().alias("bad"), F.lit(False).alias("line"),
     )
     checked = records.checked_observation_lines(member_lines(scan, ["modificationTime"]))
     good = checked.where(F.col("problem").isNull()).select(
-        "modificationTime", F.lit(0).alias("archives"), F.lit(0).alias("bad_archives"),
-        F.lit(1).alias("lines"),
+        "modificationTime", F.lit(0).alias("archive"), F.lit(False).alias("bad"), F.lit(True).alias("line"),
     )
     facts = status.unionByName(good).withWatermark("modificationTime", lateness)
-    per_day = facts.groupBy(F.window("modificationTime", "1 day").alias("w")).agg(
-        F.sum("archives").cast("bigint").alias("archives"),
-        F.sum("bad_archives").cast("bigint").alias("bad_archives"),
-        F.sum("lines").cast("bigint").alias("lines"),
-    ).select(F.to_date(F.col("w.start")).alias("delivery_day"), "archives", "bad_archives", "lines")
+    per_day = facts.groupBy(F.window("modificationTime", "1 day")).agg(
+        F.count(F.when(F.col("archive") == 1, 1)).alias("archives"),
+        F.count(F.when(F.col("bad"), 1)).alias("bad_archives"),
+        F.count(F.when(F.col("line"), 1)).alias("lines"),
+    ).select(utc_date("window.start").alias("delivery_day"), "archives", "bad_archives", "lines")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if latest_commit(spark, paths.table) is None:
-            merged = batch
-        else:
-            old = read_table(spark, paths.table)
-            merged = old.join(batch.select("delivery_day"), "delivery_day", "left_anti").unionByName(batch)
-        replace_table(merged, paths.table, txn=(writer_id, batch_id))
+        append_table(batch, paths.table, txn=(writer_id, batch_id))
 
     builder = (
-        per_day.writeStream.outputMode("update").foreachBatch(write)
+        per_day.writeStream.outputMode("append").foreachBatch(write)
         .option("checkpointLocation", paths.checkpoint)
     )
     return _run(builder, run_once)
 
 
+def delivery_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Delivery counts per day: the days the stream has passed (written once each)
+    and the days still open, read from the state of the stream's last batch."""
+    columns = ["delivery_day", "archives", "bad_archives", "lines"]
+    state = spark.read.format("statestore").load(paths.checkpoint)
+    # the key is the day window; the value holds the three count buffers in the order
+    # of the aggregates, all named "count", so they are renamed by position
+    counts = F.col("value").cast("struct<archives: bigint, bad_archives: bigint, lines: bigint>")
+    flat = state.select(F.col("key").getField("window").alias("w"), counts.alias("v"))
+    open_days = flat.select(
+        utc_date(F.col("w").getField("start")).alias("delivery_day"),
+        *[F.col("v").getField(c).alias(c) for c in columns[1:]],
+    )
+    if latest_commit(spark, paths.table) is None:
+        return open_days
+    return read_table(spark, paths.table).select(*columns).unionByName(open_days)
+
+
 def late_observations_stream(stream: DataFrame, paths: StreamPaths, run_once: bool = True,
                              late_after_days: int = 30, writer_id: str = "late") -> StreamingQuery:
     """Per readable archive: lines more than 30 days older than the UTC delivery day
@@ -188,7 +201,7 @@ def late_observations_stream(stream: DataFrame, paths: StreamPaths, run_once: bo
         s = batch_scan.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             delivered = archive_status(s, ["modificationTime"]).where(F.col("problem").isNull()).select(
-                "path", F.to_date("modificationTime").alias("delivered")
+                "path", utc_date("modificationTime").alias("delivered")
             )
             rows = _good_rows(s).select("path", "date")
             late = F.col("date") < F.date_sub(F.col("delivered"), late_after_days)

@@ -9,13 +9,28 @@ from stationlake.functions.cleaning import null_marker
 from stationlake.schemas import MISSING_MARKER
 
 
-def approx_days(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per sid: HyperLogLog++ estimate of distinct dates (relative standard error
-    ``rsd``) and the exact row count."""
-    return obs.groupBy("sid").agg(
-        F.approx_count_distinct("date", rsd).alias("days_est"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+def approx_days(obs: DataFrame, method: str = "bitmap", rsd: float = 0.01) -> DataFrame:
+    """Per sid: distinct dates counted with a mergeable sketch, and the exact row count.
+
+    ``bitmap`` (default): day numbers are a small integer domain, so a bitmap per
+    32,768-day bucket (4 KB, OR-merged map-side, at most a few buckets per station
+    for 1881 onwards) counts them without loss and without shuffling (sid, date)
+    pairs. A HyperLogLog register collision alone would put a station with ten days
+    off by 10%.
+    ``hll``: HyperLogLog++ with relative standard error ``rsd``, for unbounded domains.
+    """
+    rows = obs.groupBy("sid").agg(F.count(F.lit(1)).alias("rows"))
+    if method == "hll":
+        est = obs.groupBy("sid").agg(F.approx_count_distinct("date", rsd).alias("days_est"))
+    elif method == "bitmap":
+        day = F.unix_date("date").cast("bigint")
+        buckets = obs.groupBy("sid", F.bitmap_bucket_number(day).alias("b")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("bits")
+        )
+        est = buckets.groupBy("sid").agg(F.sum(F.bitmap_count("bits")).alias("days_est"))
+    else:
+        raise ValueError(f"method must be 'bitmap' or 'hll', not {method!r}")
+    return est.join(rows, "sid").select("sid", F.col("days_est").cast("bigint").alias("days_est"), "rows")
 
 
 def approx_deciles(obs: DataFrame, measure: str = "tmk", probs=(0.1, 0.5, 0.9),

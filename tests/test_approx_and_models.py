@@ -18,8 +18,11 @@ def test_approx_days_and_deciles(spark):
     df = spark.createDataFrame(rows, "sid int, d int, tmk double").selectExpr(
         "sid", "date_add(DATE'1900-01-01', d) AS date", "tmk")
     est = {r.sid: (r.days_est, r.rows) for r in approx_days(df).collect()}
+    hll = {r.sid: r.days_est for r in approx_days(df, method="hll").collect()}
     for sid, n in [(1, 40), (2, 3000), (3, 20000)]:
-        assert abs(est[sid][0] - n) <= 0.05 * n
+        assert est[sid][0] == n
+        assert est[sid][1] == n + (n + 2) // 3
+        assert abs(hll[sid] - n) <= 0.05 * n
     q = {r.sid: r for r in approx_deciles(df).collect()}
     for sid in (1, 2, 3):
         vals = sorted(v for s, _, v in rows if s == sid and v != -999.0)

@@ -10,18 +10,20 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "pos") -> Dat
     """Add 1-based consecutive positions in ``order``, computed in parallel.
 
     A window without PARTITION BY would move every row into one task. Instead the
-    rows are range-partitioned by the sort, each partition numbers its own rows, and
-    a table with one row per partition (its row count) gives each partition its
-    offset. Only that per-partition table is small enough to broadcast. ``order``
-    must be a total order (end it with unique columns) for positions to repeat.
+    rows are range-partitioned by the sort; within a partition,
+    ``monotonically_increasing_id`` (partition id in the upper bits, row index in the
+    lower 33) gives each row's index in sorted order, and a table with one row per
+    partition (its row count) gives each partition its offset. Only that table, one
+    row per partition, is broadcast. ``order`` must be a total order (end it with
+    unique columns) for positions to repeat run to run.
     """
-    part = "__part"
-    local = "__local"
-    sorted_df = df.orderBy(*order).withColumn(part, F.spark_partition_id())
-    numbered = sorted_df.withColumn(
-        local, F.row_number().over(Window.partitionBy(part).orderBy(*order))
+    part, local = "__part", "__local"
+    numbered = df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias(part),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(1)).alias(local),
     )
-    sizes = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
+    sizes = numbered.groupBy(part).agg(F.max(local).alias("__n"))
     offsets = sizes.select(
         part,
         (F.sum("__n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)))

@@ -59,3 +59,12 @@ def test_day_runs_and_coverage(spark):
     assert (best.length, best.start_date) == (3, D(2000, 1, 1))
     cov = coverage(df.select("sid", "date")).first()
     assert (cov.days, cov.span_days, cov.missing_days, cov.repeat_rows, cov.longest_gap) == (8, 20, 12, 1, 11)
+
+
+def test_positions_follow_the_order_across_partitions(spark):
+    from stationlake.operators.ordering import with_positions
+
+    df = spark.range(0, 5000, numPartitions=7).selectExpr("id", "(id * 7919) % 5000 AS k")
+    got = with_positions(df, [F.col("k").asc(), F.col("id").asc()]).collect()
+    assert sorted(r.pos for r in got) == list(range(1, 5001))
+    assert all(r.pos == r.k + 1 for r in got)

@@ -188,9 +188,17 @@ def checked_catalog_lines(lines: DataFrame, value: str = "value",
 
 
 def fixed_width_to_table(lines: DataFrame, keep=("line_no",), value: str = "value",
-                         markers=CATALOG_MARKERS) -> DataFrame:
-    """Good catalogue lines as typed station rows, with the ``keep`` columns first."""
+                         markers=CATALOG_MARKERS, on_error: str = "drop") -> DataFrame:
+    """Good catalogue lines as typed station rows, with the ``keep`` columns first.
+
+    Bad lines give no row (``on_error="drop"``) or fail the job naming the line
+    (``on_error="raise"``).
+    """
     checked = checked_catalog_lines(lines, value, markers)
+    if on_error == "raise":
+        checked = fail_on_problem(checked, value)
+    elif on_error != "drop":
+        raise ValueError(f"on_error must be 'drop' or 'raise', not {on_error!r}")
     return checked.where(F.col("problem").isNull()).select(
         *keep, *station_columns_from_text(value)
     )

@@ -36,6 +36,13 @@ def days_of(spark: SparkSession, base: str) -> DataFrame:
     return observations.station_days(observations_of(spark, base))
 
 
+def station_day_values(spark: SparkSession, base: str) -> DataFrame:
+    """One row per station and day: each measure the mean of its non-missing stored
+    values (NULL if none), and how many rows the day had. The basis of the daily
+    climatologies; written out, it lets them skip the collapse."""
+    return days_of(spark, base)
+
+
 def parquet_scan(spark: SparkSession, base: str) -> DataFrame:
     """Every stored observation row, unchanged, after the schema check."""
     return observations_of(spark, base)

@@ -103,3 +103,13 @@ def test_fixed_width_catalogue_with_umlauts_and_markers(spark):
     problems = {r.line_no: r.problem for r in records.checked_catalog_lines(lines)
                 .where(F.col("problem").isNotNull()).collect()}
     assert problems == {7: "short_line", 8: "bad_bis", 9: "blank"}
+
+
+def test_catalogue_parsing_can_fail_on_bad_lines(spark):
+    import pytest
+
+    lines = _lines(spark, [_catalog_line(11, "19370101", "20201231", 1, 47.0, 8.0, "A", "B"),
+                           _catalog_line(12, "19370101", "2020123x", 1, 47.0, 8.0, "A", "B")])
+    assert records.fixed_width_to_table(lines).count() == 1
+    with pytest.raises(Exception, match="bad_bis"):
+        records.fixed_width_to_table(lines, on_error="raise").collect()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import observations, records, release
+from stationlake.operators.catalog import bounded_broadcast
 from stationlake.plans.analysis import observations_of, stations_of
 from stationlake.plans.archives import archives_of, problems_from_scan
 from stationlake.plans.catalog import catalog_text_of, release_rows_of
@@ -28,6 +29,10 @@ from stationlake.sources.zip_members import member_lines, zip_lines
 
 log = logging.getLogger(__name__)
 
+# Upper bound on delivered station-days broadcast to every task (two ints a key,
+# tens of MB); above it the history and the deliveries are joined by a shuffle.
+MAX_DELIVERED_KEYS = 5_000_000
+
 
 @dataclass
 class LoadReport:
@@ -115,7 +120,10 @@ def merge_recent(history: DataFrame, parsed: DataFrame, delivered: DataFrame) ->
     latest = lines.groupBy("sid", "date").agg(
         F.max_by(F.struct(*OBSERVATION_COLUMNS), order).alias("r")
     ).select(*[F.col(f"r.{c}").alias(c) for c in OBSERVATION_COLUMNS])
-    kept = history.join(latest.select("sid", "date"), ["sid", "date"], "left_anti")
+    # the delivered keys are broadcast when few enough, so the history is filtered
+    # where it lies and a station-day stored many times never gathers in one task
+    keys = bounded_broadcast(latest.select("sid", "date"), MAX_DELIVERED_KEYS)
+    kept = history.join(keys, ["sid", "date"], "left_anti")
     return kept.select(*OBSERVATION_COLUMNS).unionByName(latest)
 
 

@@ -22,7 +22,7 @@ from stationlake.plans.analysis import observations_of, stations_of
 from stationlake.plans.archives import archives_of, problems_from_scan
 from stationlake.plans.catalog import catalog_text_of, release_rows_of
 from stationlake.schemas import OBSERVATION_COLUMNS, STATION_COLUMNS
-from stationlake.session import work_path
+from stationlake.session import cut_lineage, work_path
 from stationlake.sinks.parquet import WriteReport, append_table, replace_table
 from stationlake.sources.tables import read_table
 from stationlake.sources.zip_members import member_lines, zip_lines
@@ -111,7 +111,8 @@ def merge_recent(history: DataFrame, parsed: DataFrame, delivered: DataFrame) ->
     """History with every delivered station-day replaced by its latest delivered line.
 
     ``parsed``: typed archive rows with path, member and line_no; ``delivered``:
-    path and modificationTime per archive. Per (sid, date) the line of the latest
+    path and modificationTime per archive. The delivered rows are checkpointed
+    (one pass over the archives) when this is called. Per (sid, date) the line of the latest
     archive wins, then the last member, then the last line: one aggregate
     (``max_by``), reduced map-side, so a station-day delivered many times stays cheap.
     """
@@ -120,6 +121,9 @@ def merge_recent(history: DataFrame, parsed: DataFrame, delivered: DataFrame) ->
     latest = lines.groupBy("sid", "date").agg(
         F.max_by(F.struct(*OBSERVATION_COLUMNS), order).alias("r")
     ).select(*[F.col(f"r.{c}").alias(c) for c in OBSERVATION_COLUMNS])
+    # materialised once in the shared folder: the size check below and the union
+    # read it instead of parsing the archives again
+    latest = cut_lineage(latest)
     # the delivered keys are broadcast when few enough, so the history is filtered
     # where it lies and a station-day stored many times never gathers in one task
     keys = bounded_broadcast(latest.select("sid", "date"), MAX_DELIVERED_KEYS)

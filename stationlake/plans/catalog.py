@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.moments import STAT_COLUMNS
 from stationlake.functions.text import trim_ascii
 from stationlake.operators import catalog, records, release, spatial, statistics
+from stationlake.operators.joins import bounded_broadcast
 from stationlake.operators.tables import append_rows as _append_rows
 from stationlake.operators.tables import preview_rows as _preview_rows
 from stationlake.plans.analysis import days_of, observations_of, stations_of
@@ -76,7 +77,7 @@ def station_report(spark: SparkSession, base: str) -> DataFrame:
     broadcast into the join, so the per-sid result is not shuffled again.
     """
     stats = statistics.all_station_statistics(observations_of(spark, base))
-    st = catalog.bounded_broadcast(stations_of(spark, base).select("sid", "wsname"), MAX_STATION_ROWS)
+    st = bounded_broadcast(stations_of(spark, base).select("sid", "wsname"), MAX_STATION_ROWS)
     j = stats.join(st, "sid", "right")
     return j.select(
         "sid", "wsname", "tavg", "tvar", "tskewness", "tkurtosis",
@@ -91,7 +92,7 @@ def _state_of_station(stations: DataFrame) -> DataFrame:
 
 def state_statistics(spark: SparkSession, base: str) -> DataFrame:
     """The five tmk statistics per federal state over its catalogued stations' rows."""
-    states = catalog.bounded_broadcast(_state_of_station(stations_of(spark, base)), MAX_STATION_ROWS)
+    states = bounded_broadcast(_state_of_station(stations_of(spark, base)), MAX_STATION_ROWS)
     obs = observations_of(spark, base).select("sid", "tmk").join(states, "sid")
     return statistics.grouped_statistics(obs, "state").select("state", *STAT_COLUMNS)
 
@@ -119,7 +120,7 @@ def observations_outside_period(spark: SparkSession, base: str) -> DataFrame:
     station-day, and the count expands back into rows at the end.
     """
     per_day = observations_of(spark, base).groupBy("sid", "date").agg(F.count(F.lit(1)).alias("n"))
-    periods = catalog.bounded_broadcast(
+    periods = bounded_broadcast(
         stations_of(spark, base).select("sid", "von", "bis"), MAX_STATION_ROWS
     )
     j = per_day.join(periods, "sid")
@@ -150,7 +151,7 @@ def _neighbour_values(days: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each station-day value sent to every station that lists its station as a
     neighbour: (sid, date, ntmk). The pair table is broadcast after a size check,
     so the station-days are not shuffled for this join."""
-    pairs = catalog.bounded_broadcast(pairs.select("sid", "neighbour_sid"), MAX_NEIGHBOUR_PAIRS)
+    pairs = bounded_broadcast(pairs.select("sid", "neighbour_sid"), MAX_NEIGHBOUR_PAIRS)
     sent = days.select(F.col("sid").alias("neighbour_sid"), "date", F.col("tmk").alias("ntmk"))
     return sent.join(pairs, "neighbour_sid").select("sid", "date", "ntmk", "neighbour_sid")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import climate
-from stationlake.operators.catalog import bounded_broadcast
+from stationlake.operators.joins import bounded_broadcast
 from stationlake.operators.tables import keyed_lookup as _keyed_lookup
 from stationlake.plans.analysis import days_of
 from stationlake.plans.catalog import MAX_STATION_ROWS

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import observations, records, release
-from stationlake.operators.catalog import bounded_broadcast
+from stationlake.operators.joins import bounded_broadcast
 from stationlake.plans.analysis import observations_of, stations_of
 from stationlake.plans.archives import archives_of, problems_from_scan
 from stationlake.plans.catalog import catalog_text_of, release_rows_of

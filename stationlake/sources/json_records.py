@@ -20,11 +20,11 @@ def json_array_elements(docs: DataFrame, text: str = "text", keep=("path",),
     ``schema_of_variant_agg`` over the parsed documents unless ``schema`` gives it as a
     struct DDL. Only that schema string comes back to the Spark driver. A field an
     element lacks is NULL; strings stay as written. ``pos`` is the element's index in
-    its array. ``order`` lists fields to put first; others follow alphabetically.
+    its array. A document that is not a JSON array adds no rows. ``order`` lists fields to put first; others follow alphabetically.
     """
     elements = docs.select(
         *keep,
-        F.posexplode(F.expr(f"cast(parse_json({text}) as array<variant>)")).alias("pos", "elem"),
+        F.posexplode(F.expr(f"try_cast(try_parse_json({text}) as array<variant>)")).alias("pos", "elem"),
     )
     if schema is None:
         inferred = elements.agg(F.expr("schema_of_variant_agg(elem)")).first()[0]

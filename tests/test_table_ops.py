@@ -59,3 +59,9 @@ def test_resolved_settings_first_record_wins(spark):
     assert got["Data"].outPath == "" and got["Data"].pqFile == "o.parquet"
     assert got["Subset"].wsStation == [11, 22]
     assert resolved_settings(docs).where(F.col("object").isNull()).count() == 0
+
+
+def test_documents_that_are_not_arrays_add_nothing(spark):
+    docs = spark.createDataFrame(DOCS + [("/cfg/bad.json", "{not json"), ("/cfg/obj.json", '{"object": "X"}')],
+                                 "path string, text string")
+    assert json_array_elements(docs).count() == 6

@@ -1,0 +1,12 @@
+"""End-to-end jobs over a folder of tables, one function ``job(spark, folder)`` each."""
+
+from stationlake.plans import analysis, archives, catalog, climatology, config, jobs
+
+
+def batch_jobs() -> dict:
+    """Every batch job by name: the function taking (spark, folder of tables)."""
+    out = {}
+    for module in (analysis, archives, catalog, climatology, config, jobs):
+        for name in getattr(module, "JOBS", ()):
+            out[name] = getattr(module, name)
+    return out

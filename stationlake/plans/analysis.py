@@ -210,3 +210,40 @@ def approx_tmk_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def approx_station_days(spark: SparkSession, base: str) -> DataFrame:
     """Per station: estimated distinct days and exact row count."""
     return approx.approx_days(observations_of(spark, base))
+
+
+# Jobs of this module that run on a folder of tables.
+JOBS = [
+    "parquet_scan",
+    "station_filter",
+    "station_statistics",
+    "all_station_statistics",
+    "record_count",
+    "row_mean",
+    "dedupe_observations",
+    "remove_rows",
+    "duplicate_key_report",
+    "sentinel_audit",
+    "missing_value_profile",
+    "range_check_violations",
+    "quality_level_distribution",
+    "station_records",
+    "top_warmest_stations",
+    "hottest_days_per_station",
+    "monthly_station_climate",
+    "annual_station_summary",
+    "threshold_day_counts",
+    "growing_degree_days",
+    "daily_network_summary",
+    "daily_anomaly",
+    "rolling_mean_30d",
+    "station_trend",
+    "station_coverage",
+    "longest_dry_spell",
+    "heat_wave_runs",
+    "tmk_model_from_extremes",
+    "gap_fill_tmk",
+    "approx_tmk_quantiles",
+    "approx_station_days",
+    "station_day_values",
+]

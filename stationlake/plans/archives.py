@@ -85,3 +85,14 @@ def problems_from_scan(scan: DataFrame) -> DataFrame:
 def validate_archives(spark: SparkSession, base: str) -> DataFrame:
     """Every problem that keeps an archive or a line from loading."""
     return problems_from_scan(scan_of(spark, base))
+
+
+# Jobs of this module that run on a folder of tables.
+JOBS = [
+    "zip_member_scan",
+    "delimited_to_table",
+    "clean_int_columns",
+    "clean_double_columns",
+    "parse_date_columns",
+    "validate_archives",
+]

@@ -221,3 +221,24 @@ def station_history_scd(spark: SparkSession, base: str) -> DataFrame:
         (TEXT_RELEASE_DATE, rel),
     ])
 
+
+# Jobs of this module that run on a folder of tables.
+JOBS = [
+    "text_line_scan",
+    "drop_marker_lines",
+    "fixed_width_to_table",
+    "station_columns",
+    "station_listing",
+    "preview_rows",
+    "station_report",
+    "state_statistics",
+    "orphan_observations",
+    "stations_without_observations",
+    "observations_outside_period",
+    "nearest_stations",
+    "neighbour_correlation",
+    "neighbour_consistency",
+    "append_rows",
+    "catalog_release_diff",
+    "station_history_scd",
+]

@@ -68,3 +68,12 @@ def seasonal_station_profile(spark: SparkSession, base: str, job: str = "Season"
     wanted = listed.select(F.col("sid").cast("int").alias("sid")).distinct()
     days = days_of(spark, base).join(bounded_broadcast(wanted, MAX_STATION_ROWS), "sid", "left_semi")
     return climate.seasonal_profile(days)
+
+
+# Jobs of this module that run on a folder of tables.
+JOBS = [
+    "json_multiline_scan",
+    "keyed_lookup",
+    "config_settings",
+    "seasonal_station_profile",
+]

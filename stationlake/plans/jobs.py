@@ -198,3 +198,15 @@ def upsert_station_catalog(spark: SparkSession, base: str) -> DataFrame:
     target = work_path(spark, "stations_updated")
     upsert_stations(stations_of(spark, base), release_rows_of(spark, base), target)
     return read_table(spark, target).select(*STATION_COLUMNS)
+
+
+# Jobs of this module that run on a folder of tables.
+JOBS = [
+    "ingest_observations",
+    "ingest_stations",
+    "clean_history",
+    "parquet_overwrite",
+    "parquet_append",
+    "upsert_recent_observations",
+    "upsert_station_catalog",
+]

@@ -32,3 +32,14 @@ def test_observation_jobs_run_no_python(spark):
 def test_station_days_prune_columns(spark):
     plan = plan_of(analysis.growing_degree_days(spark, f"{data_root()}/sf0.001"))
     assert "ReadSchema: struct<sid:int,date:date,tmk:double>" in plan
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from stationlake.__main__ import main
+    from stationlake.plans import batch_jobs
+    from stationlake.sources.tables import read_table
+
+    assert len(batch_jobs()) == 68
+    out = f"{scratch}/report"
+    assert main(["station_statistics", f"{data_root()}/sf0.001", out]) == 0
+    assert read_table(spark, out).count() == 1

@@ -23,7 +23,7 @@ from stationlake.plans.archives import archives_of, problems_from_scan
 from stationlake.plans.catalog import catalog_text_of, release_rows_of
 from stationlake.schemas import OBSERVATION_COLUMNS, STATION_COLUMNS
 from stationlake.session import cut_lineage, work_path
-from stationlake.sinks.parquet import WriteReport, append_table, replace_table
+from stationlake.sinks.parquet import WriteReport, append_table, observed_rows, replace_table
 from stationlake.sources.tables import read_table
 from stationlake.sources.zip_members import member_lines, zip_lines
 
@@ -102,7 +102,7 @@ def clean_observations(obs: DataFrame, target: str) -> CleanReport:
     counted = obs.observe(seen, F.count(F.lit(1)).alias("rows"))
     cleaned = observations.dedupe(observations.null_markers(counted))
     table = replace_table(cleaned, target, cluster_by=["sid", "date"], sort_by=["sid", "date"])
-    report = CleanReport(int(seen.get["rows"]), table)
+    report = CleanReport(observed_rows(seen), table)
     log.info("clean: %d rows read, %d written", report.rows_read, table.rows_written)
     return report
 

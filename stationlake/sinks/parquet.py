@@ -75,6 +75,16 @@ def latest_commit(spark, target: str) -> tuple[int, dict] | None:
     return None
 
 
+def observed_rows(obs: Observation) -> int:
+    """The row count an ``Observation`` collected; 0 when the plan ran no task at all
+    (an empty input can leave no partitions, and then no metrics are sent)."""
+    try:
+        value = obs.get.get("rows")
+    except Exception:
+        return 0
+    return int(value or 0)
+
+
 def _new_data_dir() -> str:
     return f"_d{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
@@ -123,7 +133,7 @@ def _write_version(df: DataFrame, target: str, mode: str, sort_by, cluster_by, p
         txns[txn[0]] = txn[1]
     _write_commit(spark, target, version,
                   {"dirs": dirs, "mode": mode, "written": data_dir, "txns": txns})
-    return WriteReport(target, version, int(obs.get["rows"]))
+    return WriteReport(target, version, observed_rows(obs))
 
 
 def replace_table(df: DataFrame, target: str, sort_by=None, cluster_by=None,

@@ -28,8 +28,9 @@ def json_array_elements(docs: DataFrame, text: str = "text", keep=("path",),
     )
     if schema is None:
         inferred = elements.agg(F.expr("schema_of_variant_agg(elem)")).first()[0]
-        if inferred is None:
-            return elements.select(*keep, "pos")
+        if inferred is None or inferred == "VOID":
+            # no elements at all: the requested fields, all NULL, and no rows
+            return elements.select(*keep, "pos", *[F.lit(None).cast("string").alias(f) for f in order or []])
         schema = _struct_ddl(inferred)
     rows = elements.select(*keep, "pos", F.expr(f"cast(elem as {schema})").alias("r"))
     fields = rows.schema["r"].dataType.fieldNames()

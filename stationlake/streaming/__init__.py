@@ -6,11 +6,15 @@ from stationlake.streaming.archives import (
     delivery_counts,
     delivery_counts_stream,
     ingest_archive_stream,
+    ingested_observations,
+    late_observations,
     late_observations_stream,
     station_statistics_stream,
+    station_statistics_table,
 )
 
 __all__ = [
     "StreamPaths", "archive_stream", "delivery_counts", "delivery_counts_stream", "ingest_archive_stream",
-    "late_observations_stream", "station_statistics_stream",
+    "ingested_observations", "late_observations", "late_observations_stream",
+    "station_statistics_stream", "station_statistics_table",
 ]

@@ -23,7 +23,8 @@ from stationlake.functions.cleaning import utc_date
 from stationlake.functions.moments import STAT_COLUMNS
 from stationlake.operators import records, statistics
 from stationlake.plans.archives import problems_from_scan
-from stationlake.schemas import OBSERVATION_COLUMNS
+from stationlake.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
+from stationlake.session import hadoop_path
 from stationlake.sinks.parquet import append_table, compact_table, latest_commit, replace_table
 from stationlake.sources.tables import read_table
 from stationlake.sources.zip_members import archive_status, member_lines, zip_lines
@@ -42,6 +43,45 @@ class StreamPaths:
     quarantine: str | None = None
 
 
+INGESTED_SCHEMA = ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in OBSERVATION_SCHEMA.fields
+) + ", path string"
+STATISTICS_SCHEMA = ("sid int, tavg double, tvar double, tskewness double, tkurtosis double, "
+                     "tcount bigint")
+LATE_SCHEMA = ("path string, delivered date, late_lines bigint, timely_lines bigint, "
+               "earliest_date date, latest_date date")
+DELIVERY_SCHEMA = "delivery_day date, archives bigint, bad_archives bigint, lines bigint"
+
+
+def _table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if latest_commit(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return read_table(spark, path).select(*cols)
+
+
+def ingested_observations(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The observation rows an ingest stream has committed so far (with their path)."""
+    return _table_or_empty(spark, paths.table, INGESTED_SCHEMA)
+
+
+def station_statistics_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The station statistics as of the stream's last batch."""
+    return _table_or_empty(spark, paths.table, STATISTICS_SCHEMA)
+
+
+def late_observations(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Late and timely line counts of every archive processed so far."""
+    return _table_or_empty(spark, paths.table, LATE_SCHEMA)
+
+
+def _has_committed_batch(spark: SparkSession, checkpoint: str) -> bool:
+    fs, p = hadoop_path(spark, f"{checkpoint}/commits")
+    return bool(fs.exists(p)) and any(
+        not s.getPath().getName().startswith(".") for s in fs.listStatus(p)
+    )
+
+
 def archive_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
                    relative_to: str | None = None) -> DataFrame:
     """Archives landing under ``landing`` as a stream of (path, modificationTime, content).
@@ -173,6 +213,9 @@ def delivery_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Delivery counts per day: the days the stream has passed (written once each)
     and the days still open, read from the state of the stream's last batch."""
     columns = ["delivery_day", "archives", "bad_archives", "lines"]
+    closed = _table_or_empty(spark, paths.table, DELIVERY_SCHEMA)
+    if not _has_committed_batch(spark, paths.checkpoint):
+        return closed
     state = spark.read.format("statestore").load(paths.checkpoint)
     # the key is the day window; the value holds the three count buffers in the order
     # of the aggregates, all named "count", so they are renamed by position
@@ -182,9 +225,7 @@ def delivery_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
         utc_date(F.col("w").getField("start")).alias("delivery_day"),
         *[F.col("v").getField(c).alias(c) for c in columns[1:]],
     )
-    if latest_commit(spark, paths.table) is None:
-        return open_days
-    return read_table(spark, paths.table).select(*columns).unionByName(open_days)
+    return closed.unionByName(open_days)
 
 
 def late_observations_stream(stream: DataFrame, paths: StreamPaths, run_once: bool = True,

@@ -58,9 +58,9 @@ def test_station_statistics_always_one_row(obs):
     assert len(none) == 1 and tuple(none[0]) == (None, None, None, None, 0)
 
 
-def test_station_statistics_reads_two_columns_with_pushed_filter(spark, tmp_path):
-    spark.createDataFrame([(1, 2.0, 3.0)], "sid int, tmk double, txk double").write.parquet(str(tmp_path / "o"))
-    df = station_statistics(spark.read.parquet(str(tmp_path / "o")), 1)
+def test_station_statistics_reads_two_columns_with_pushed_filter(spark, scratch):
+    spark.createDataFrame([(1, 2.0, 3.0)], "sid int, tmk double, txk double").write.parquet(f"{scratch}/o")
+    df = station_statistics(spark.read.parquet(f"{scratch}/o"), 1)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(sid), EqualTo(sid,1)]" in plan
     assert "ReadSchema: struct<sid:int,tmk:double>" in plan

@@ -22,9 +22,9 @@ from stationlake.plans.analysis import observations_of, stations_of
 from stationlake.plans.archives import archives_of, problems_from_scan
 from stationlake.plans.catalog import catalog_text_of, release_rows_of
 from stationlake.schemas import OBSERVATION_COLUMNS, STATION_COLUMNS
-from stationlake.session import cut_lineage, work_path
+from stationlake.session import cut_lineage, partitions_for, work_path
 from stationlake.sinks.parquet import WriteReport, append_table, observed_rows, replace_table
-from stationlake.sources.tables import read_table
+from stationlake.sources.tables import read_table, table_path
 from stationlake.sources.zip_members import member_lines, zip_lines
 
 log = logging.getLogger(__name__)
@@ -95,13 +95,18 @@ class CleanReport:
     table: WriteReport
 
 
-def clean_observations(obs: DataFrame, target: str) -> CleanReport:
+def clean_observations(obs: DataFrame, target: str, partitions: int | None = None) -> CleanReport:
     """Rewrite observations with markers as NULL and exact repeats collapsed, range
-    clustered and sorted by sid and date so per-station reads skip most files."""
+    clustered and sorted by sid and date so per-station reads skip most files.
+
+    ``partitions`` sets the number of output ranges (files); size it from the input
+    (``session.partitions_for``) so files stay near a fixed size at any scale.
+    """
     seen = Observation("clean_read")
     counted = obs.observe(seen, F.count(F.lit(1)).alias("rows"))
     cleaned = observations.dedupe(observations.null_markers(counted))
-    table = replace_table(cleaned, target, cluster_by=["sid", "date"], sort_by=["sid", "date"])
+    table = replace_table(cleaned, target, cluster_by=["sid", "date"], sort_by=["sid", "date"],
+                          partitions=partitions)
     report = CleanReport(observed_rows(seen), table)
     log.info("clean: %d rows read, %d written", report.rows_read, table.rows_written)
     return report
@@ -166,7 +171,10 @@ def ingest_stations(spark: SparkSession, base: str) -> DataFrame:
 def clean_history(spark: SparkSession, base: str) -> DataFrame:
     """Write the cleaned, de-duplicated, clustered history; returns it read back."""
     target = work_path(spark, "history_clean")
-    clean_observations(observations_of(spark, base), target)
+    source = table_path(base, "obs_history")
+    # files near 256 MB at scale; at least one range per core on small inputs
+    ranges = max(partitions_for(spark, source), spark.sparkContext.defaultParallelism)
+    clean_observations(observations_of(spark, base), target, ranges)
     return read_table(spark, target).select(*OBSERVATION_COLUMNS)
 
 

@@ -49,3 +49,11 @@ def cut_lineage(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def partitions_for(spark: SparkSession, path: str, bytes_per_partition: int = 256 << 20) -> int:
+    """How many partitions keep each near ``bytes_per_partition`` of the data stored
+    at ``path`` (its size on storage, from one file-system summary call)."""
+    fs, p = hadoop_path(spark, path)
+    size = fs.getContentSummary(p).getLength()
+    return max(1, -(-int(size) // bytes_per_partition))

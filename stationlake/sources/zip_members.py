@@ -35,37 +35,40 @@ def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], membe
         import re
         import zipfile
 
+        import numpy as np
         import pyarrow as pa
 
-        line_end = re.compile(rb"\r\n|\r|\n")
-        names = ["path", "kind", "member", "line_no", "value", "problem"]
-        types = [pa.string(), pa.string(), pa.string(), pa.int32(), pa.string(), pa.string()]
+        # CR and LF are single bytes in every charset used here, so decoding a whole
+        # member first and splitting the text gives the same lines as splitting bytes
+        line_end = re.compile(r"\r\n|\r|\n")
+        names = ["path", "kind", "member", "line_no", "value", "problem"] + keep
+
+        def archive_rows(batch, idx, paths, problems):
+            take = pa.array(idx, type=pa.int64())
+            n = len(idx)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(paths, pa.string()), pa.array(["archive"] * n, pa.string()),
+                 pa.nulls(n, pa.string()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.string()),
+                 pa.array(problems, pa.string())] + [batch.column(k).take(take) for k in keep],
+                names=names,
+            )
+
+        def line_rows(batch, i, path, member, lines, first):
+            n = len(lines)
+            take = pa.array(np.full(n, i, dtype=np.int64))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([path] * n, pa.string()), pa.array(["line"] * n, pa.string()),
+                 pa.array([member] * n, pa.string()),
+                 pa.array(np.arange(first, first + n, dtype=np.int32)),
+                 pa.array(lines, pa.string()), pa.nulls(n, pa.string())]
+                + [batch.column(k).take(take) for k in keep],
+                names=names,
+            )
 
         for batch in batches:
-            cols = {n: [] for n in names}
-            rows = []
-
-            def flush():
-                arrays = [pa.array(cols[n], type=t) for n, t in zip(names, types)]
-                idx = pa.array(rows, type=pa.int64())
-                arrays += [batch.column(k).take(idx) for k in keep]
-                out = pa.RecordBatch.from_arrays(arrays, names=names + keep)
-                for v in cols.values():
-                    v.clear()
-                rows.clear()
-                return out
-
-            def add(i, path, kind, member, line_no, value, problem):
-                rows.append(i)
-                cols["path"].append(path)
-                cols["kind"].append(kind)
-                cols["member"].append(member)
-                cols["line_no"].append(line_no)
-                cols["value"].append(value)
-                cols["problem"].append(problem)
-
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
+            status_idx, status_paths, status_problems = [], [], []
             for i, path in enumerate(paths):
                 data = contents[i].as_py()
                 members = []
@@ -84,17 +87,17 @@ def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], membe
                     problem = no_data_member
                 if members_rule == "last":
                     members = members[-1:]
-                add(i, path, "archive", None, None, None, problem)
+                status_idx.append(i)
+                status_paths.append(path)
+                status_problems.append(problem)
                 for name, raw in members:
-                    lines = line_end.split(raw)
-                    if lines and lines[-1] == b"":
+                    lines = line_end.split(raw.decode(charset, errors="replace"))
+                    if lines and lines[-1] == "":
                         lines.pop()
-                    for n, line in enumerate(lines, start=1):
-                        add(i, path, "line", name, n, line.decode(charset, errors="replace"), None)
-                        if len(rows) >= batch_lines:
-                            yield flush()
-            if rows:
-                yield flush()
+                    for start in range(0, len(lines), batch_lines):
+                        yield line_rows(batch, i, path, name, lines[start:start + batch_lines], start + 1)
+            if status_idx:
+                yield archive_rows(batch, status_idx, status_paths, status_problems)
 
     return scan
 

@@ -34,9 +34,10 @@ def approx_days(obs: DataFrame, method: str = "bitmap", rsd: float = 0.01) -> Da
 
 
 def approx_deciles(obs: DataFrame, measure: str = "tmk", probs=(0.1, 0.5, 0.9),
-                   accuracy: int = 10000, marker: int = MISSING_MARKER) -> DataFrame:
-    """Per sid with values: approximate quantiles (rank error about n / accuracy),
-    each an observed value, and the count n."""
+                   accuracy: int = 1000, marker: int = MISSING_MARKER) -> DataFrame:
+    """Per sid with values: approximate quantiles, each an observed value, and the
+    count n. The rank error is at most about n / ``accuracy`` (0.1% by default); the
+    per-station sketch grows with ``accuracy``, not with n."""
     x = null_marker(measure, marker)
     per = obs.groupBy("sid").agg(
         F.percentile_approx(x, list(probs), accuracy).alias("q"),

@@ -86,13 +86,22 @@ def daily_normals(days: DataFrame, first_year: int = 1991, last_year: int = 2020
 
 
 def daily_anomalies(days: DataFrame, first_year: int = 1991, last_year: int = 2020) -> DataFrame:
-    """Each station-day's tmk minus that station's normal for the same calendar day."""
-    normals = daily_normals(days, first_year, last_year)
+    """Each station-day's tmk minus that station's normal for the same calendar day.
+
+    One window per (sid, month, day of month) holds at most one row per year, so it
+    stays small; the normal is the mean over the rows inside the normal period, and
+    the station-days are read once instead of being joined with their own aggregate.
+    """
     d = days.where(F.col("tmk").isNotNull()).select(
         "sid", "date", "tmk", F.month("date").alias("m"), F.dayofmonth("date").alias("d")
     )
-    j = d.join(normals, ["sid", "m", "d"])
-    return j.select("sid", "date", "tmk", "normal", (F.col("tmk") - F.col("normal")).alias("anomaly"))
+    in_period = F.year("date").between(first_year, last_year)
+    w = Window.partitionBy("sid", "m", "d")
+    normal = F.avg(F.when(in_period, F.col("tmk"))).over(w)
+    out = d.select("sid", "date", "tmk", normal.alias("normal"))
+    return out.where(F.col("normal").isNotNull()).select(
+        "sid", "date", "tmk", "normal", (F.col("tmk") - F.col("normal")).alias("anomaly")
+    )
 
 
 def trailing_mean(days: DataFrame, measure: str = "tmk", span_days: int = 30) -> DataFrame:

@@ -41,5 +41,5 @@ def json_array_elements(docs: DataFrame, text: str = "text", keep=("path",),
 
 def read_json_documents(spark: SparkSession, paths) -> DataFrame:
     """JSON files as (path, text) documents, one row per file."""
-    df = spark.read.option("wholetext", "true").text(paths)
+    df = spark.read.text(paths, wholetext=True)
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))

@@ -77,12 +77,6 @@ def network_daily(days: DataFrame) -> DataFrame:
     )
 
 
-def daily_normals(days: DataFrame, first_year: int = 1991, last_year: int = 2020) -> DataFrame:
-    """Per sid and calendar day (month, day of month): mean tmk over the normal period."""
-    d = days.where(F.year("date").between(first_year, last_year) & F.col("tmk").isNotNull())
-    return d.groupBy("sid", F.month("date").alias("m"), F.dayofmonth("date").alias("d")).agg(
-        F.avg("tmk").alias("normal")
-    )
 
 
 def daily_anomalies(days: DataFrame, first_year: int = 1991, last_year: int = 2020) -> DataFrame:

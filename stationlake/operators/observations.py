@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.cleaning import null_marker
-from stationlake.schemas import MEASURE_COLUMNS, MISSING_MARKER, OBSERVATION_COLUMNS
+from stationlake.schemas import MEASURE_COLUMNS, MISSING_MARKER
 
 
 def null_markers(obs: DataFrame, columns=MEASURE_COLUMNS, marker: int = MISSING_MARKER) -> DataFrame:
@@ -37,7 +37,3 @@ def station_days(obs: DataFrame, measures=MEASURE_COLUMNS, marker: int = MISSING
     aggs = [F.avg(null_marker(c, marker).cast("double")).alias(c) for c in measures]
     return obs.groupBy(*keys).agg(*aggs, F.count(F.lit(1)).alias("rows"))
 
-
-def observation_projection(df: DataFrame) -> DataFrame:
-    """The 18 observation columns in table order."""
-    return df.select(*OBSERVATION_COLUMNS)

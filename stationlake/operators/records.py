@@ -27,7 +27,6 @@ from stationlake.schemas import (
     FIELD_SEPARATOR,
     OBSERVATION_FIELD_COUNT,
     OBSERVATION_HEADER_MARKER,
-    STATION_COLUMNS,
     observation_fields,
 )
 
@@ -69,13 +68,6 @@ def _typed_observation(parts: Column, exact_sentinel: bool = False) -> list[Colu
     return cols
 
 
-def observation_columns(value: str = "value") -> list[Column]:
-    """Typed observation columns from a delimited line, in table order.
-
-    sid and date parse strictly; quality codes and measures become NULL when they are
-    the missing marker or not a number of their type.
-    """
-    return _typed_observation(_fields(value))
 
 
 def without_headers(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -203,7 +195,3 @@ def fixed_width_to_table(lines: DataFrame, keep=("line_no",), value: str = "valu
         *keep, *station_columns_from_text(value)
     )
 
-
-def station_rows(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Good catalogue lines as the eight station columns only."""
-    return fixed_width_to_table(lines, keep=(), value=value).select(*STATION_COLUMNS)

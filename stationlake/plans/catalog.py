@@ -204,9 +204,6 @@ def catalog_release_diff(spark: SparkSession, base: str) -> DataFrame:
     return release.release_diff(stations_of(spark, base), rel)
 
 
-def upserted_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """The stored catalogue with the release applied (not written)."""
-    return release.upsert_release(stations_of(spark, base), release_rows_of(spark, base))
 
 
 STORED_RELEASE_DATE = dt.date(2025, 12, 31)

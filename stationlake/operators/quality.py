@@ -59,13 +59,16 @@ def range_violations(obs: DataFrame) -> DataFrame:
     """One row per observation row and broken rule; a rule with a NULL operand
     (after the marker becomes NULL) does not fire."""
     hits = []
+    fires = F.lit(False)
     for name, cond, a, b in _rules():
+        fires = fires | F.coalesce(cond, F.lit(False))
         hits.append(F.when(F.coalesce(cond, F.lit(False)), F.struct(
             F.lit(name).alias("rule"),
             a.cast("double").alias("value_a"),
             (b.cast("double") if b is not None else F.lit(None).cast("double")).alias("value_b"),
         )))
-    fired = obs.select("sid", "date", F.explode(
+    # rows breaking no rule (nearly all) are dropped before any struct is built
+    fired = obs.where(fires).select("sid", "date", F.explode(
         F.filter(F.array(*hits), lambda x: x.isNotNull())
     ).alias("h"))
     return fired.select("sid", "date", "h.rule", "h.value_a", "h.value_b")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.cleaning import null_marker
+from stationlake.operators.joins import bounded_broadcast
 from stationlake.operators.ordering import top_rows
 
 
@@ -38,7 +39,19 @@ def append_rows(df: DataFrame, other: DataFrame) -> DataFrame:
     return df.unionByName(other)
 
 
-def remove_rows(df: DataFrame, other: DataFrame) -> DataFrame:
+def remove_rows(df: DataFrame, other: DataFrame, key=None, max_keys: int = 5_000_000) -> DataFrame:
     """Remove one occurrence per matching row: each distinct row keeps
-    max(0, left count - right count) copies. NULLs compare equal."""
-    return df.exceptAll(other.select(*df.columns))
+    max(0, left count - right count) copies. NULLs compare equal.
+
+    The bag difference shuffles every row it sees. With ``key`` (columns that are
+    never NULL), only left rows whose key occurs on the right take part; the others
+    pass through where they are. The right side's keys are broadcast when at most
+    ``max_keys``, so removing a few rows from a large table moves only those rows.
+    """
+    other = other.select(*df.columns)
+    if not key:
+        return df.exceptAll(other)
+    keys = bounded_broadcast(other.select(*key).distinct(), max_keys)
+    touched = df.join(keys, list(key), "left_semi")
+    untouched = df.join(keys, list(key), "left_anti")
+    return untouched.unionByName(touched.exceptAll(other))

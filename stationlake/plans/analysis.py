@@ -86,7 +86,7 @@ def remove_rows(spark: SparkSession, base: str, sid: int = DEFAULT_SID, year: in
     """The observation table minus one copy per row of one station-year's rows."""
     obs = observations_of(spark, base)
     right = obs.where((F.col("sid") == F.lit(sid)) & (F.year("date") == F.lit(year)))
-    return _remove_rows(obs, right)
+    return _remove_rows(obs, right, key=["sid", "date"])
 
 
 def duplicate_key_report(spark: SparkSession, base: str) -> DataFrame:

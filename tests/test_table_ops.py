@@ -65,3 +65,12 @@ def test_documents_that_are_not_arrays_add_nothing(spark):
     docs = spark.createDataFrame(DOCS + [("/cfg/bad.json", "{not json"), ("/cfg/obj.json", '{"object": "X"}')],
                                  "path string, text string")
     assert json_array_elements(docs).count() == 6
+
+
+def test_remove_rows_with_a_key_matches_the_plain_difference(spark):
+    left = spark.createDataFrame([(1, "a", None), (1, "a", None), (1, "b", 2.0), (2, "a", None), (3, "c", 1.0)],
+                                 "k int, d string, v double")
+    right = spark.createDataFrame([(1, "a", None), (1, "b", 3.0), (9, "z", None)], "k int, d string, v double")
+    plain = sorted(tuple(r) for r in remove_rows(left, right).collect())
+    keyed = sorted(tuple(r) for r in remove_rows(left, right, key=["k", "d"]).collect())
+    assert plain == keyed == [(1, "a", None), (1, "b", 2.0), (2, "a", None), (3, "c", 1.0)]

@@ -116,22 +116,27 @@ def observations_outside_period(spark: SparkSession, base: str) -> DataFrame:
     """Stored rows of catalogued sids dated outside every operating period, with the
     distance in days to the nearest period edge; repeats included.
 
-    Repeated rows are first counted per station-day, periods are joined per
-    station-day, and the count expands back into rows at the end.
+    The periods (checked small) are broadcast, and an anti-join on sid whose
+    condition is the period range keeps only rows outside every period, so the
+    observation table is filtered where it lies, without a shuffle. Only those rows
+    are counted per station-day, measured against the periods and expanded back.
     """
-    per_day = observations_of(spark, base).groupBy("sid", "date").agg(F.count(F.lit(1)).alias("n"))
     periods = bounded_broadcast(
         stations_of(spark, base).select("sid", "von", "bis"), MAX_STATION_ROWS
     )
-    j = per_day.join(periods, "sid")
-    inside = (F.col("date") >= F.col("von")) & (F.col("date") <= F.col("bis"))
+    p = periods.select(F.col("sid").alias("p_sid"), "von", "bis")
+    obs = observations_of(spark, base).select("sid", "date")
+    catalogued = obs.join(periods.select("sid").distinct(), "sid", "left_semi")
+    inside = (F.col("sid") == F.col("p_sid")) & F.col("date").between(F.col("von"), F.col("bis"))
+    outside = catalogued.join(p, inside, "left_anti")
+    per_day = outside.groupBy("sid", "date").agg(F.count(F.lit(1)).alias("n"))
     dist = F.when(F.col("date") < F.col("von"), F.datediff("von", "date")).otherwise(
         F.datediff("date", "bis")
     )
-    per = j.groupBy("sid", "date", "n").agg(
-        F.max(inside.cast("int")).alias("inside"), F.min(F.when(~inside, dist)).alias("days_outside")
-    ).where(F.col("inside") == 0)
-    return per.select(
+    measured = per_day.join(p, F.col("sid") == F.col("p_sid")).groupBy("sid", "date", "n").agg(
+        F.min(dist).alias("days_outside")
+    )
+    return measured.select(
         "sid", "date", F.col("days_outside").cast("int").alias("days_outside"),
         F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one"),
     ).drop("_one")

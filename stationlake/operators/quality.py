@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.cleaning import is_missing, null_marker
+from stationlake.operators.joins import bounded_broadcast
 from stationlake.schemas import MEASURE_COLUMNS, MISSING_MARKER, OBSERVATION_COLUMNS
+from stationlake.session import cut_lineage
 
 
 def _unpivot(df: DataFrame, ids: list[str], groups: dict[str, list], names: list[str],
@@ -83,21 +85,27 @@ def quality_levels(obs: DataFrame, groups=("qn_3", "qn_4"), marker: int = MISSIN
     return long.groupBy("sid", "code_group", "level").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def duplicate_keys(obs: DataFrame, marker: int = MISSING_MARKER) -> DataFrame:
+def duplicate_keys(obs: DataFrame, marker: int = MISSING_MARKER, max_keys: int = 5_000_000) -> DataFrame:
     """Station-days stored more than once: rows, distinct rows, whether they conflict,
     and the range of their tmk values.
 
-    Two aggregations and no collected lists: distinct rows first (with their
-    counts), then station-days over those.
+    Rows per (sid, date) are counted first (a two-column partial aggregate). The
+    repeated keys are checkpointed and, when at most ``max_keys``, broadcast, so only
+    rows of repeated station-days go on to the full-row comparison; rows of days
+    stored once are dropped where they lie. No per-key lists are collected.
     """
-    distinct_rows = obs.groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    counts = obs.groupBy("sid", "date").agg(F.count(F.lit(1)).alias("rows"))
+    repeated = cut_lineage(counts.where(F.col("rows") > 1))
+    keys = bounded_broadcast(repeated.select("sid", "date"), max_keys)
+    candidates = obs.join(keys, ["sid", "date"], "left_semi")
+    distinct_rows = candidates.groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_key = distinct_rows.groupBy("sid", "date").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.min(null_marker("tmk", marker)).alias("tmk_min"),
         F.max(null_marker("tmk", marker)).alias("tmk_max"),
     )
-    return per_key.where(F.col("rows") > 1).select(
+    return per_key.select(
         "sid", "date", "rows", "distinct_rows",
         (F.col("distinct_rows") > 1).alias("conflicting"), "tmk_min", "tmk_max",
     )

@@ -6,13 +6,13 @@ repeated keys.
 
 import pytest
 
-from stationlake.plans import analysis, catalog, jobs
+from stationlake.plans import analysis, catalog, config, jobs
 from stationlake.plans.reference import jobs_with_reference_sql, reference_sql
 from tests.conftest import data_root
 from tests.frames import assert_same_rows, duckdb_result
 
 JOBS = {}
-for module in (analysis, catalog, jobs):
+for module in (analysis, catalog, config, jobs):
     for name in jobs_with_reference_sql():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

@@ -197,3 +197,36 @@ def seasonal_profile(days: DataFrame) -> DataFrame:
         F.avg("rsk").alias("rsk_daily_mean"),
         F.avg("sdk").alias("sdk_daily_mean"),
     )
+
+
+def monthly_normals(days: DataFrame, first_year: int = 1991, last_year: int = 2020) -> DataFrame:
+    """Per sid and calendar month over the normal period: mean daily tmk, the days it
+    rests on, the mean monthly precipitation total and the years contributing."""
+    d = days.where(F.year("date").between(first_year, last_year))
+    per_month = d.groupBy("sid", F.year("date").alias("y"), F.month("date").alias("month")).agg(
+        F.sum("tmk").alias("tmk_sum"), F.count("tmk").alias("tmk_n"), F.sum("rsk").alias("rsk_sum"),
+    )
+    out = per_month.groupBy("sid", "month").agg(
+        (F.sum("tmk_sum") / F.sum("tmk_n")).alias("tmk_normal"),
+        F.sum("tmk_n").alias("tmk_days"),
+        F.avg("rsk_sum").alias("rsk_normal"),
+        F.count(F.when(F.col("tmk_n") > 0, 1)).alias("years"),
+    )
+    return out.where(F.col("tmk_days") > 0).select(
+        "sid", F.col("month").cast("int").alias("month"), "tmk_normal", "tmk_days", "rsk_normal", "years"
+    )
+
+
+def frost_dates(days: DataFrame) -> DataFrame:
+    """Per sid and year with a minimum temperature: the last frost day (tnk < 0) of
+    the first half-year, the first of the second half-year, and the frost-free days
+    between them (NULL when either is missing)."""
+    d = days.where(F.col("tnk").isNotNull())
+    frost = F.col("tnk") < 0
+    per = d.groupBy("sid", F.year("date").alias("year")).agg(
+        F.max(F.when(frost & (F.month("date") <= 6), F.col("date"))).alias("last_spring_frost"),
+        F.min(F.when(frost & (F.month("date") >= 7), F.col("date"))).alias("first_autumn_frost"),
+    )
+    free = F.datediff("first_autumn_frost", "last_spring_frost") - F.lit(1)
+    return per.select("sid", "year", "last_spring_frost", "first_autumn_frost",
+                      free.cast("int").alias("frost_free_days"))

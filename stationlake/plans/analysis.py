@@ -43,6 +43,16 @@ def station_day_values(spark: SparkSession, base: str) -> DataFrame:
     return days_of(spark, base)
 
 
+def monthly_normals(spark: SparkSession, base: str) -> DataFrame:
+    """Per station and calendar month: 1991-2020 normals of tmk and precipitation."""
+    return climate.monthly_normals(days_of(spark, base))
+
+
+def frost_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Per station and year: last spring frost, first autumn frost, frost-free days."""
+    return climate.frost_dates(days_of(spark, base))
+
+
 def parquet_scan(spark: SparkSession, base: str) -> DataFrame:
     """Every stored observation row, unchanged, after the schema check."""
     return observations_of(spark, base)
@@ -246,4 +256,6 @@ JOBS = [
     "approx_tmk_quantiles",
     "approx_station_days",
     "station_day_values",
+    "monthly_normals",
+    "frost_dates",
 ]

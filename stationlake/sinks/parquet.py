@@ -118,21 +118,22 @@ def _write_version(df: DataFrame, target: str, mode: str, sort_by, cluster_by, p
         out = out.sortWithinPartitions(*sort_by)
     obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
+    dirs = [data_dir]
+    if mode == "append" and previous:
+        dirs = list(previous[1]["dirs"]) + dirs
+    if txn is not None:
+        txns[txn[0]] = txn[1]
     try:
         out.write.mode("errorifexists").parquet(f"{target}/{data_dir}")
+        # creating the commit fails if another writer took this version first
+        _write_commit(spark, target, version,
+                      {"dirs": dirs, "mode": mode, "written": data_dir, "txns": txns})
     except Exception:
-        # the data folder was created by this call; it is never referenced by a commit
+        # the data folder was created by this call and no commit references it
         fs, p = hadoop_path(spark, f"{target}/{data_dir}")
         if fs.exists(p):
             fs.delete(p, True)
         raise
-    dirs = [data_dir]
-    if mode == "append" and previous:
-        dirs = list(previous[1]["dirs"]) + dirs
-    if txn is not None:
-        txns[txn[0]] = txn[1]
-    _write_commit(spark, target, version,
-                  {"dirs": dirs, "mode": mode, "written": data_dir, "txns": txns})
     return WriteReport(target, version, observed_rows(obs))
 
 

@@ -63,3 +63,23 @@ def test_compaction_keeps_rows_and_tokens(spark, scratch):
     assert len(commit["dirs"]) == 1 and commit["txns"] == {"w": 2}
     assert read_table(spark, target).count() == 15
     assert append_table(spark.range(5), target, txn=("w", 2)).rows_written == 0
+
+
+def test_losing_a_commit_race_leaves_the_winner(spark, scratch, monkeypatch):
+    import json
+    import os
+
+    from stationlake.sinks import parquet as sink
+
+    target = f"{scratch}/r"
+    replace_table(spark.range(1), target)
+    stale = sink.latest_commit(spark, target)
+    # another writer commits version 2 after this writer looked at the log
+    with open(os.path.join(target, "_commits", f"{2:020d}.json"), "w") as f:
+        json.dump({"dirs": stale[1]["dirs"], "mode": "overwrite"}, f)
+    monkeypatch.setattr(sink, "latest_commit", lambda spark, target: stale)
+    with pytest.raises(Exception):
+        sink.append_table(spark.range(5), target)
+    monkeypatch.undo()
+    assert read_table(spark, target).count() == 1
+    assert len([d for d in os.listdir(target) if d.startswith("_d")]) == 1

@@ -43,3 +43,18 @@ def test_command_line_runs_a_job(spark, scratch):
     out = f"{scratch}/report"
     assert main(["station_statistics", f"{data_root()}/sf0.001", out]) == 0
     assert read_table(spark, out).count() == 1
+
+
+def test_materialised_station_days_give_the_same_climatology(spark, scratch):
+    from stationlake.operators import climate
+    from stationlake.plans import analysis
+    from stationlake.sinks import replace_table
+    from stationlake.sources import read_table
+    from tests.frames import assert_same_rows
+
+    base = f"{data_root()}/odd"
+    replace_table(analysis.station_day_values(spark, base), f"{scratch}/days",
+                  cluster_by=["sid", "date"], sort_by=["sid", "date"])
+    days = read_table(spark, f"{scratch}/days")
+    assert_same_rows(climate.monthly_climate(days).toPandas(),
+                     analysis.monthly_station_climate(spark, base).toPandas())

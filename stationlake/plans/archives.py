@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.cleaning import clean_double_text, clean_int_text, parse_date
 from stationlake.functions.text import trim_ascii
-from stationlake.operators import records
+from stationlake.operators import cleaning, records
 from stationlake.schemas import DOUBLE_COLUMNS, QUALITY_COLUMNS, observation_fields
 from stationlake.sources.tables import read_table, table_path
 from stationlake.sources.zip_members import archive_problems, member_lines, zip_lines
@@ -46,27 +45,25 @@ def delimited_to_table(spark: SparkSession, base: str) -> DataFrame:
     return records.delimited_to_table(zip_member_scan(spark, base))
 
 
+def _field_texts(spark: SparkSession, base: str, columns) -> DataFrame:
+    pos = {n: p for n, p, _ in observation_fields()}
+    return data_lines(spark, base).select(*LINE_KEYS, *[_field(pos[c]).alias(c) for c in columns])
+
+
 def clean_int_columns(spark: SparkSession, base: str) -> DataFrame:
     """Quality-code fields of every full data line as integers (marker and junk NULL)."""
-    pos = {n: p for n, p, _ in observation_fields()}
-    return data_lines(spark, base).select(
-        *LINE_KEYS, *[clean_int_text(_field(pos[c])).alias(c) for c in QUALITY_COLUMNS]
-    )
+    return cleaning.clean_int_columns(_field_texts(spark, base, QUALITY_COLUMNS), QUALITY_COLUMNS)
 
 
 def clean_double_columns(spark: SparkSession, base: str) -> DataFrame:
     """Measure fields of every full data line as doubles (marker and junk NULL)."""
-    pos = {n: p for n, p, _ in observation_fields()}
-    return data_lines(spark, base).select(
-        *LINE_KEYS, *[clean_double_text(_field(pos[c])).alias(c) for c in DOUBLE_COLUMNS]
-    )
+    return cleaning.clean_double_columns(_field_texts(spark, base, DOUBLE_COLUMNS), DOUBLE_COLUMNS)
 
 
 def parse_date_columns(spark: SparkSession, base: str) -> DataFrame:
     """The date field of every full data line: trimmed text and the real date or NULL."""
-    return data_lines(spark, base).select(
-        *LINE_KEYS, trim_ascii(_field(1)).alias("raw"), parse_date(_field(1)).alias("date")
-    )
+    texts = data_lines(spark, base).select(*LINE_KEYS, trim_ascii(_field(1)).alias("raw"))
+    return cleaning.parse_date_columns(texts.withColumn("date", F.col("raw")), ["date"])
 
 
 def problems_from_scan(scan: DataFrame) -> DataFrame:

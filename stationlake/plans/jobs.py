@@ -21,11 +21,12 @@ from stationlake.operators.joins import bounded_broadcast
 from stationlake.plans.analysis import observations_of, stations_of
 from stationlake.plans.archives import archives_of, problems_from_scan
 from stationlake.plans.catalog import catalog_text_of, release_rows_of
-from stationlake.schemas import OBSERVATION_COLUMNS, STATION_COLUMNS
+from stationlake.schemas import LEGACY_CHARSET, OBSERVATION_COLUMNS, STATION_COLUMNS
 from stationlake.session import cut_lineage, partitions_for, work_path
 from stationlake.sinks.parquet import WriteReport, append_table, observed_rows, replace_table
 from stationlake.sources.tables import read_table, table_path
-from stationlake.sources.zip_members import member_lines, zip_lines
+from stationlake.sources.text_lines import read_numbered_lines
+from stationlake.sources.zip_members import member_lines, read_archive_files, zip_lines
 
 log = logging.getLogger(__name__)
 
@@ -152,6 +153,20 @@ def upsert_stations(stored: DataFrame, release_rows: DataFrame, target: str) ->
     return replace_table(release.upsert_release(stored, release_rows), target, sort_by=["sid"])
 
 
+def ingest_archive_files(spark: SparkSession, paths, target: str, quarantine: str) -> LoadReport:
+    """Load observation archives found at ``paths`` (files, folders or globs of ZIP
+    files) as the whole observation table in one write."""
+    return load_observations(read_archive_files(spark, paths), target, quarantine)
+
+
+def ingest_catalog_files(spark: SparkSession, paths, target: str, quarantine: str,
+                         charset: str = LEGACY_CHARSET) -> LoadReport:
+    """Load station catalogue text files at ``paths`` (fixed-width, ``charset``) as
+    the whole station table; bad lines go to the quarantine with their line number."""
+    lines = read_numbered_lines(spark, paths, charset).select("line_no", "value")
+    return load_stations(lines, target, quarantine)
+
+
 # ---- jobs over a folder of tables -------------------------------------------------
 
 def ingest_observations(spark: SparkSession, base: str) -> DataFrame:

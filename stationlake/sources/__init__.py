@@ -9,7 +9,7 @@ from stationlake.sources.tables import (
     read_table,
     table_path,
 )
-from stationlake.sources.text_lines import decode_lines, read_text_lines
+from stationlake.sources.text_lines import decode_lines, read_numbered_lines, read_text_lines
 from stationlake.sources.zip_members import (
     archive_problems,
     archive_status,
@@ -21,6 +21,6 @@ from stationlake.sources.zip_members import (
 __all__ = [
     "SchemaMismatch", "archive_problems", "archive_status", "check_schema", "decode_lines",
     "json_array_elements", "member_lines", "read_archive_files", "read_json_documents",
-    "read_observations", "read_stations", "read_table", "read_text_lines", "table_path",
+    "read_numbered_lines", "read_observations", "read_stations", "read_table", "read_text_lines", "table_path",
     "zip_lines",
 ]

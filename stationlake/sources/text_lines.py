@@ -26,3 +26,22 @@ def read_text_lines(spark: SparkSession, paths, charset: str = LEGACY_CHARSET) -
         F.col("_metadata.file_path").alias("path"),
         decode_bytes(F.col("value").cast("binary"), charset).alias("value"),
     )
+
+
+def read_numbered_lines(spark: SparkSession, paths, charset: str = LEGACY_CHARSET) -> DataFrame:
+    """Lines of text files with their 1-based line numbers: (path, line_no, value).
+
+    Each file is read whole (catalogue files are small), decoded from ``charset`` and
+    split on LF, CRLF or CR in the JVM; a final line ending starts no extra line.
+    """
+    files = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        decode_bytes(F.col("value").cast("binary"), charset).alias("text"),
+    )
+    body = F.regexp_replace("text", "(\r\n|\r|\n)$", "")
+    lines = files.select(
+        "path", F.posexplode(F.split(body, "\r\n|\r|\n", -1)).alias("i", "value"), "text"
+    )
+    return lines.where(F.col("text") != "").select(
+        "path", (F.col("i") + 1).cast("int").alias("line_no"), "value"
+    )

@@ -172,26 +172,30 @@ def catalog_line_problem(value: str = "value", layout=CATALOG_LAYOUT,
 
 
 def checked_catalog_lines(lines: DataFrame, value: str = "value",
-                          markers=CATALOG_MARKERS) -> DataFrame:
+                          markers=CATALOG_MARKERS, layout=CATALOG_LAYOUT,
+                          min_length: int = CATALOG_MIN_LENGTH) -> DataFrame:
     """Catalogue lines without marker lines, with a ``problem`` column."""
     return drop_marker_lines(lines, markers, value).withColumn(
-        "problem", catalog_line_problem(value)
+        "problem", catalog_line_problem(value, layout, min_length)
     )
 
 
 def fixed_width_to_table(lines: DataFrame, keep=("line_no",), value: str = "value",
-                         markers=CATALOG_MARKERS, on_error: str = "drop") -> DataFrame:
-    """Good catalogue lines as typed station rows, with the ``keep`` columns first.
+                         markers=CATALOG_MARKERS, on_error: str = "drop", layout=CATALOG_LAYOUT,
+                         min_length: int = CATALOG_MIN_LENGTH) -> DataFrame:
+    """Good fixed-width lines as typed rows, with the ``keep`` columns first.
 
+    ``layout`` lists (column, start, end, kind) with 0-based, end-exclusive character
+    ranges and kinds int, double, date or str; the default is the station catalogue.
     Bad lines give no row (``on_error="drop"``) or fail the job naming the line
     (``on_error="raise"``).
     """
-    checked = checked_catalog_lines(lines, value, markers)
+    checked = checked_catalog_lines(lines, value, markers, layout, min_length)
     if on_error == "raise":
         checked = fail_on_problem(checked, value)
     elif on_error != "drop":
         raise ValueError(f"on_error must be 'drop' or 'raise', not {on_error!r}")
     return checked.where(F.col("problem").isNull()).select(
-        *keep, *station_columns_from_text(value)
+        *keep, *station_columns_from_text(value, layout)
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.cleaning import null_marker
 from stationlake.functions.moments import five_statistics
+from stationlake.operators.joins import bounded_broadcast
 from stationlake.schemas import MISSING_MARKER
 
 
@@ -50,3 +51,21 @@ def record_counts(tables: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+def station_report(stations: DataFrame, obs: DataFrame, measure: str = "tmk",
+                   marker: int | None = MISSING_MARKER, max_stations: int = 100_000) -> DataFrame:
+    """Every catalogue row (sid, wsname) with the five statistics of its station.
+
+    Statistics are computed once per observed sid (partial aggregation, one shuffle);
+    the catalogue rows are broadcast into the join when at most ``max_stations``, so
+    the per-sid result is not shuffled again. A station without observations has
+    tcount 0 and NULL statistics; observations of uncatalogued sids do not appear.
+    """
+    stats = all_station_statistics(obs, measure, marker)
+    listed = bounded_broadcast(stations.select("sid", "wsname"), max_stations)
+    joined = stats.join(listed, "sid", "right")
+    return joined.select(
+        "sid", "wsname", "tavg", "tvar", "tskewness", "tkurtosis",
+        F.coalesce(F.col("tcount"), F.lit(0).cast("bigint")).alias("tcount"),
+    )

@@ -76,13 +76,8 @@ def station_report(spark: SparkSession, base: str) -> DataFrame:
     Statistics are computed once per observed sid; the catalogue (checked small) is
     broadcast into the join, so the per-sid result is not shuffled again.
     """
-    stats = statistics.all_station_statistics(observations_of(spark, base))
-    st = bounded_broadcast(stations_of(spark, base).select("sid", "wsname"), MAX_STATION_ROWS)
-    j = stats.join(st, "sid", "right")
-    return j.select(
-        "sid", "wsname", "tavg", "tvar", "tskewness", "tkurtosis",
-        F.coalesce(F.col("tcount"), F.lit(0).cast("bigint")).alias("tcount"),
-    )
+    return statistics.station_report(stations_of(spark, base), observations_of(spark, base),
+                                     max_stations=MAX_STATION_ROWS)
 
 
 def _state_of_station(stations: DataFrame) -> DataFrame:

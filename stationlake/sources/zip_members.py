@@ -104,7 +104,8 @@ def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], membe
 
 def zip_lines(archives: DataFrame, prefix: str = DATA_MEMBER_PREFIX,
               charset: str = LEGACY_CHARSET, batch_lines: int = 65536,
-              keep=(), min_partitions: int | None = None, members: str = "all") -> DataFrame:
+              keep=(), min_partitions: int | None = None, members: str = "all",
+              on_error: str = "report") -> DataFrame:
     """Every line of every top-level member named ``prefix*``, and one status row per
     archive.
 
@@ -118,6 +119,9 @@ def zip_lines(archives: DataFrame, prefix: str = DATA_MEMBER_PREFIX,
     ``members="last"`` keeps only the last matching member in archive order (the
     rule of loaders that extracted every match onto one file).
 
+    ``on_error="raise"`` fails the job at the first archive that is not a ZIP or has no
+    data member, naming it; the default reports it as a status row.
+
     With ``min_partitions``, an archive listing held in fewer partitions (say one
     small Parquet file) is spread round-robin first, so inflating and parsing use
     the cluster; a listing already split wider is left as it is, with no shuffle.
@@ -131,9 +135,16 @@ def zip_lines(archives: DataFrame, prefix: str = DATA_MEMBER_PREFIX,
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in archives.schema.fields
                        if f.name in keep)
     schema = SCAN_COLUMNS + (", " + fields if fields else "")
-    return archives.select("path", "content", *keep).mapInArrow(
+    scan = archives.select("path", "content", *keep).mapInArrow(
         _scanner(prefix, charset, batch_lines, keep, members), schema
     )
+    if on_error == "raise":
+        bad = (F.col("kind") == "archive") & F.col("problem").isNotNull()
+        message = F.concat(F.lit("archive "), F.col("path"), F.lit(": "), F.col("problem"))
+        scan = scan.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+    elif on_error != "report":
+        raise ValueError(f"on_error must be 'report' or 'raise', not {on_error!r}")
+    return scan
 
 
 def member_lines(scan: DataFrame, keep=()) -> DataFrame:

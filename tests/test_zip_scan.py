@@ -105,3 +105,10 @@ def test_exact_sentinel_keeps_padded_marker(spark):
     exact = {r.line_no: r.tmk for r in records.delimited_to_table(lines, keep=("line_no",), exact_sentinel=True).collect()}
     assert default == {1: None, 2: None}
     assert exact == {1: -999.0, 2: -999.0}
+
+
+def test_failing_on_unreadable_archives(spark):
+    import pytest
+
+    with pytest.raises(Exception, match="not_zip|no_data_member"):
+        zip_lines(archives(spark), on_error="raise").collect()

@@ -89,3 +89,14 @@ def test_delivery_counts_and_late_lines(spark, scratch):
     assert len(late) == 9 and "/recent/broken.zip" not in late
     old = late["/historical/old.zip"]
     assert (old.late_lines, old.timely_lines) == (2, 0)
+
+
+def test_command_line_ingest_once(spark, scratch):
+    from stationlake.streaming.__main__ import main
+
+    landing = f"{scratch}/cli_landing"
+    for name, content, when in deliveries():
+        land(landing, name, content, when)
+    assert main(["ingest", landing, f"{scratch}/cli_table", "--checkpoint", f"{scratch}/cli_ckpt",
+                 "--quarantine", f"{scratch}/cli_bad", "--once"]) == 0
+    assert read_table(spark, f"{scratch}/cli_table").count() == 82

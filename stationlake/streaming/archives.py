@@ -12,6 +12,7 @@ replayed after a failure is not applied twice.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -103,16 +104,10 @@ def archive_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
     path = F.col("path")
     if relative_to is not None:
         root = relative_to.rstrip("/")
-        path = F.regexp_replace(path, r"^(file:)?" + _regex_escape(root.removeprefix("file:")), "")
+        path = F.regexp_replace(path, r"^(file:)?" + re.escape(root.removeprefix("file:")), "")
     return df.select(path.alias("path"), "modificationTime", "content")
 
 
-def _regex_escape(s: str) -> str:
-    import re
-
-    return re.escape(s)
-
-
 def _good_rows(scan: DataFrame, keep=()) -> DataFrame:
     return records.delimited_to_table(member_lines(scan, keep), keep=("path", *keep))
 
@@ -239,14 +234,18 @@ def late_observations_stream(stream: DataFrame, paths: StreamPaths, run_once: bo
     scan = zip_lines(stream, keep=["modificationTime"])
 
     def write(batch_scan: DataFrame, batch_id: int) -> None:
+        # one row per readable archive (its status) plus one per good line; every row
+        # carries the archive's modification time, so one grouping by path does it all
         s = batch_scan.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            delivered = archive_status(s, ["modificationTime"]).where(F.col("problem").isNull()).select(
-                "path", utc_date("modificationTime").alias("delivered")
-            )
-            rows = _good_rows(s).select("path", "date")
-            late = F.col("date") < F.date_sub(F.col("delivered"), late_after_days)
-            per = delivered.join(rows, "path", "left").groupBy("path", "delivered").agg(
+            readable = archive_status(s, ["modificationTime"]).where(F.col("problem").isNull())
+            facts = readable.select(
+                "path", "modificationTime", F.lit(None).cast("date").alias("date")
+            ).unionByName(_good_rows(s, ["modificationTime"]).select("path", "modificationTime", "date"))
+            delivered = utc_date("modificationTime")
+            late = F.col("date") < F.date_sub(delivered, late_after_days)
+            per = facts.groupBy("path").agg(
+                F.min(delivered).alias("delivered"),
                 F.count(F.when(late, 1)).alias("late_lines"),
                 F.count(F.when(~late, 1)).alias("timely_lines"),
                 F.min("date").alias("earliest_date"),

@@ -70,6 +70,24 @@ def _typed_observation(parts: Column, exact_sentinel: bool = False) -> list[Colu
 
 
 
+def observation_line_problem(value: str = "value") -> Column:
+    """Why a non-header observation line gives no row (blank, too_few_fields,
+    bad_sid, bad_date: the first that applies), or NULL. One expression."""
+    parts = _fields(value)
+    return (
+        F.when(is_blank(value), F.lit(BLANK))
+        .when(F.size(parts) < OBSERVATION_FIELD_COUNT, F.lit(TOO_FEW_FIELDS))
+        .when(parse_int(_field(parts, 0)).isNull(), F.lit(BAD_SID))
+        .when(parse_date(_field(parts, 1)).isNull(), F.lit(BAD_DATE))
+    )
+
+
+def good_observation_line(value: str = "value") -> Column:
+    """True for a non-header line that gives an observation row. One expression, for
+    use in a projection."""
+    return ~F.col(value).contains(OBSERVATION_HEADER_MARKER) & observation_line_problem(value).isNull()
+
+
 def without_headers(lines: DataFrame, value: str = "value") -> DataFrame:
     """Drop observation header lines (those containing the header marker)."""
     return lines.where(~F.col(value).contains(OBSERVATION_HEADER_MARKER))

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.text import trim_ascii
 from stationlake.operators import cleaning, records
-from stationlake.schemas import DOUBLE_COLUMNS, QUALITY_COLUMNS, observation_fields
+from stationlake.schemas import (
+    DOUBLE_COLUMNS,
+    OBSERVATION_HEADER_MARKER,
+    QUALITY_COLUMNS,
+    observation_fields,
+)
 from stationlake.sources.tables import read_table, table_path
-from stationlake.sources.zip_members import archive_problems, member_lines, zip_lines
+from stationlake.sources.zip_members import member_lines, zip_lines
 
 ARCHIVES = "archives"
 LINE_KEYS = ("path", "member", "line_no")
@@ -67,16 +72,18 @@ def parse_date_columns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def problems_from_scan(scan: DataFrame) -> DataFrame:
-    """Archive-level and line-level problems of a scan: path, member, line_no, reason, text."""
-    archive_level = archive_problems(scan).select(
-        "path", F.lit(None).cast("string").alias("member"), F.lit(None).cast("int").alias("line_no"),
-        F.col("problem").alias("reason"), F.lit(None).cast("string").alias("text"),
-    )
-    checked = records.checked_observation_lines(member_lines(scan))
-    line_level = checked.where(F.col("problem").isNotNull()).select(
-        "path", "member", "line_no", F.col("problem").alias("reason"), F.col("value").alias("text")
-    )
-    return archive_level.unionByName(line_level)
+    """Archive-level and line-level problems of a scan: path, member, line_no, reason, text.
+
+    One projection over the scan, so the archives are inflated once even when the
+    scan is not cached.
+    """
+    is_archive = F.col("kind") == "archive"
+    header = F.col("value").contains(OBSERVATION_HEADER_MARKER)
+    reason = F.when(is_archive, F.col("problem")).when(~header, records.observation_line_problem())
+    return scan.select(
+        "path", "member", "line_no", reason.alias("reason"),
+        F.when(~is_archive, F.col("value")).alias("text"),
+    ).where(F.col("reason").isNotNull())
 
 
 def validate_archives(spark: SparkSession, base: str) -> DataFrame:

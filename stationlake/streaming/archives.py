@@ -179,15 +179,16 @@ def delivery_counts_stream(stream: DataFrame, paths: StreamPaths, run_once: bool
     the stream has not passed yet, read from the stream's state.
     """
     scan = zip_lines(stream, keep=["modificationTime"])
-    status = archive_status(scan, ["modificationTime"]).select(
-        "modificationTime", F.lit(1).alias("archive"),
-        F.col("problem").isNotNull().alias("bad"), F.lit(False).alias("line"),
-    )
-    checked = records.checked_observation_lines(member_lines(scan, ["modificationTime"]))
-    good = checked.where(F.col("problem").isNull()).select(
-        "modificationTime", F.lit(0).alias("archive"), F.lit(False).alias("bad"), F.lit(True).alias("line"),
-    )
-    facts = status.unionByName(good).withWatermark("modificationTime", lateness)
+    # one projection over the scan: a streaming plan cannot cache, so a second branch
+    # over the same stream would inflate every archive twice
+    is_archive = F.col("kind") == "archive"
+    is_line = (F.col("kind") == "line") & F.coalesce(records.good_observation_line(), F.lit(False))
+    facts = scan.select(
+        "modificationTime",
+        is_archive.cast("int").alias("archive"),
+        (is_archive & F.col("problem").isNotNull()).alias("bad"),
+        is_line.alias("line"),
+    ).withWatermark("modificationTime", lateness)
     per_day = facts.groupBy(F.window("modificationTime", "1 day")).agg(
         F.count(F.when(F.col("archive") == 1, 1)).alias("archives"),
         F.count(F.when(F.col("bad"), 1)).alias("bad_archives"),

@@ -106,8 +106,8 @@ def nearest_neighbours(points: DataFrame, k: int = 3, start_km: float | None = N
     Ranked by haversine distance, ties by smaller neighbour sid. Exact: see the module
     notes. Each level runs one equi-join for the stations still open; the number of
     levels is at most log2(4 / start chord). Without ``start_km`` the first cell is
-    sized from the station density (about twice the mean spacing), so most stations
-    resolve in the first level.
+    sized from the station density (2 sqrt(k) times the mean spacing, enough to hold
+    about k neighbours), so most stations resolve in the first level.
     """
     results = []
     pending = points.select("sid", "lat", "lon")

@@ -9,7 +9,7 @@ so:
 * a radius search with ``g`` >= the radius' chord is exact in one join;
 * a k-nearest search is exact for every station whose k-th candidate is nearer than
   its block faces. The rest go to the next level with ``g`` doubled, until the
-  block covers the sphere. Dense areas resolve at small cells, sparse ones later, so
+  block covers the sphere (``g`` >= 2, the sphere's diameter). Dense areas resolve at small cells, sparse ones later, so
   the candidate count follows local density and no group meets all others.
 """
 
@@ -105,7 +105,7 @@ def nearest_neighbours(points: DataFrame, k: int = 3, start_km: float | None = N
 
     Ranked by haversine distance, ties by smaller neighbour sid. Exact: see the module
     notes. Each level runs one equi-join for the stations still open; the number of
-    levels is at most log2(4 / start chord). Without ``start_km`` the first cell is
+    levels is at most 1 + log2(2 / start chord). Without ``start_km`` the first cell is
     sized from the station density (2 sqrt(k) times the mean spacing, enough to hold
     about k neighbours), so most stations resolve in the first level.
     """
@@ -115,7 +115,9 @@ def nearest_neighbours(points: DataFrame, k: int = 3, start_km: float | None = N
         start_km = 2.0 * math.sqrt(k) * typical_spacing_km(pending)
     g = chord_of_km(start_km)
     while True:
-        final = g >= 4.0
+        # unit vectors lie in [-1, 1]^3, so with cells of side 2 the block of 27 cells
+        # around any point covers the whole sphere
+        final = g >= 2.0
         cells = _with_cells(points, g)
         centres = _with_cells(pending, g).withColumn("bound", _face_bound(g))
         cand = _candidates(centres, cells)

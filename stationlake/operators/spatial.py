@@ -9,8 +9,9 @@ so:
 * a radius search with ``g`` >= the radius' chord is exact in one join;
 * a k-nearest search is exact for every station whose k-th candidate is nearer than
   its block faces. The rest go to the next level with ``g`` doubled, until the
-  block covers the sphere (``g`` >= 2, the sphere's diameter). Dense areas resolve at small cells, sparse ones later, so
-  the candidate count follows local density and no group meets all others.
+  block covers the sphere (``g`` >= 2, the sphere's diameter). Dense areas resolve
+  at small cells, sparse ones later, so the candidate count follows local density
+  and no group meets all others.
 """
 
 from __future__ import annotations

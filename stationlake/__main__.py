@@ -19,6 +19,7 @@ from stationlake.sinks.parquet import replace_table
 
 
 def main(argv=None) -> int:
+    """Parse the command line, run the job and write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="stationlake", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet inputs")

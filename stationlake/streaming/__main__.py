@@ -29,6 +29,7 @@ JOBS = {
 
 
 def main(argv=None) -> int:
+    """Parse the command line and start the streaming job; returns the exit code."""
     parser = argparse.ArgumentParser(prog="stationlake.streaming", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("landing", help="folder where archives land")

@@ -112,3 +112,18 @@ def test_failing_on_unreadable_archives(spark):
 
     with pytest.raises(Exception, match="not_zip|no_data_member"):
         zip_lines(archives(spark), on_error="raise").collect()
+
+
+def test_header_only_and_blank_only_members(spark):
+    from pyspark.sql import functions as F
+
+    rows = [
+        ("h.zip", make_zip({"produkt_klima_tag_h.txt": text([HEADER])})),
+        ("b.zip", make_zip({"produkt_klima_tag_b.txt": b"\r\n\n"})),
+        ("e.zip", make_zip({"produkt_klima_tag_e.txt": b""})),
+    ]
+    scan = zip_lines(spark.createDataFrame(rows, "path string, content binary"))
+    assert {r.path: r.problem for r in archive_status(scan).collect()} == {"h.zip": None, "b.zip": None, "e.zip": None}
+    assert records.delimited_to_table(member_lines(scan)).count() == 0
+    problems = problems_from_scan(scan).groupBy("path", "reason").agg(F.count(F.lit(1)).alias("n")).collect()
+    assert sorted((r.path, r.reason, r.n) for r in problems) == [("b.zip", "blank", 2)]

@@ -98,10 +98,11 @@ def revealing_terms(docs: DataFrame, generalise: float = 0.7, remove: float = 0.
 
     known = bounded_broadcast(pairs.select(F.col("term").alias("known")).distinct(), broadcast_rows)
     seen = lines.select(F.xxhash64("line").alias("place"), F.explode(terms).alias("term")).join(known, F.col("term") == F.col("known"), "semi")
-    seen = seen.distinct().groupBy("term").agg(F.count("*").alias("n_term"))
+    # A sketch per term, not a row per term and line: frequent terms stand in most lines.
+    seen = seen.groupBy("term").agg(F.approx_count_distinct("place", 0.05).alias("n_term"))
     total = lines.agg(F.approx_count_distinct(F.xxhash64("line"), 0.01)).first()[0]
     information = F.log2(F.greatest(F.lit(total), F.col("n_entity") + 1) / F.col("n_entity"))
-    mutual = F.log2(F.lit(float(total)) * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
+    mutual = F.log2(F.lit(float(total)) * F.col("n_both") / (F.greatest("n_term", "n_both") * F.col("n_entity")))
     share = mutual / information
     action = F.when(share >= remove, "remove").when(share >= generalise, "generalise")
     return pairs.join(seen, "term").select("entity", "term", action.alias("action")).where("action is not null")

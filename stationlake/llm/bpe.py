@@ -138,12 +138,12 @@ class MergeReplay:
 
 
 def encode_texts(docs: DataFrame, vocabulary: list[bytes], id: str = "doc_id", text: str = "text",
-                 pattern: str = PATTERN, remembered: int = 300_000) -> DataFrame:
+                 pattern: str = PATTERN, remembered: int = 150_000) -> DataFrame:
     """One row per document: ``id``, ``ids`` (binary: little-endian unsigned 32-bit token
     ids) and ``decoded`` (binary: the bytes the ids decode to, equal to the text).
 
     A null text is an empty one and has no tokens. Repeated rows give repeated rows; other
-    columns are ignored. No special tokens. Work is done in slices of about 2 MB of text;
+    columns are ignored. No special tokens. Work is done in slices of about 1 MB of text;
     a single longer text is one slice.
     """
     tokens = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -152,7 +152,7 @@ def encode_texts(docs: DataFrame, vocabulary: list[bytes], id: str = "doc_id", t
         replay, split, known = MergeReplay(tokens.value), regex.compile(pattern), {}
         for batch in batches:
             texts = batch.column(1)
-            for a, b in slices(text_bytes(texts)[1]):
+            for a, b in slices(text_bytes(texts)[1], 1 << 20):
                 pieces = [split.findall(t.as_py() or "") for t in texts[a:b]]
                 if len(known) > remembered:
                     known = {}

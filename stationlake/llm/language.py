@@ -189,7 +189,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text", lang_pred: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if model.languages and batch.num_rows:
-                p = np.concatenate([_pool(model, batch.column(position)[a:b]) for a, b in slices(text_bytes(batch.column(position))[1], 1 << 24)])
+                p = np.concatenate([_pool(model, batch.column(position)[a:b]) for a, b in slices(text_bytes(batch.column(position))[1], 1 << 22)])
                 best = np.array(model.languages, object)[p.argmax(1)]
                 found = pa.array(best, pa.string()), pa.array(p.max(1).clip(0, 1), pa.float64())
             else:

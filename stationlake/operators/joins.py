@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a large
-    input; above the bound the join is left to a shuffle. Meant for dimension-sized
+    The count is one partial aggregation: no rows move. Above the bound the join is left to a shuffle. Meant for dimension-sized
     inputs whose plan is cheap to run twice (a catalogue scan, a checkpoint).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

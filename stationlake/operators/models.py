@@ -28,14 +28,17 @@ def fit_tmk_from_extremes(obs: DataFrame, marker: int = MISSING_MARKER) -> DataF
         F.covar_pop("x1", "y").alias("c1y"), F.covar_pop("x2", "y").alias("c2y"),
     )
     det = F.col("v1") * F.col("v2") - F.col("c12") * F.col("c12")
-    b1 = (F.col("c1y") * F.col("v2") - F.col("c2y") * F.col("c12")) / det
-    b2 = (F.col("c2y") * F.col("v1") - F.col("c1y") * F.col("c12")) / det
+    # Extremes that move together, or not at all, leave one predictor, or none: the mean.
+    both = det > 1e-9 * F.col("v1") * F.col("v2")
+    one, two = F.try_divide("c1y", "v1"), F.try_divide("c2y", "v2")
+    b1 = F.when(both, F.try_divide(F.col("c1y") * F.col("v2") - F.col("c2y") * F.col("c12"), det)).otherwise(F.coalesce(one, F.lit(0.0)))
+    b2 = F.when(both, F.try_divide(F.col("c2y") * F.col("v1") - F.col("c1y") * F.col("c12"), det)).when(one.isNull(), F.coalesce(two, F.lit(0.0))).otherwise(0.0)
     solved = m.select("*", b1.alias("b_txk"), b2.alias("b_tnk"))
     return solved.select(
         (F.col("my") - F.col("b_txk") * F.col("m1") - F.col("b_tnk") * F.col("m2")).alias("intercept"),
         "b_txk",
         "b_tnk",
-        ((F.col("b_txk") * F.col("c1y") + F.col("b_tnk") * F.col("c2y")) / F.col("vy")).alias("r2"),
+        F.try_divide(F.col("b_txk") * F.col("c1y") + F.col("b_tnk") * F.col("c2y"), F.col("vy")).alias("r2"),
         "rows",
     )
 

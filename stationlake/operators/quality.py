@@ -48,7 +48,7 @@ def _rules():
     c = {n: null_marker(n) for n in ["txk", "tnk", "tmk", "upm", "rsk", "sdk", "nm", "fx", "fm"]}
     return [
         ("max_below_min", c["txk"] < c["tnk"], c["txk"], c["tnk"]),
-        ("mean_outside_range", (c["tmk"] < c["tnk"]) | (c["tmk"] > c["txk"]), c["tmk"], c["tnk"]),
+        ("mean_outside_range", (c["tmk"] < F.when(c["txk"].isNotNull(), c["tnk"])) | (c["tmk"] > F.when(c["tnk"].isNotNull(), c["txk"])), c["tmk"], c["tnk"]),
         ("humidity_range", (c["upm"] < 0) | (c["upm"] > 100), c["upm"], None),
         ("negative_precipitation", c["rsk"] < 0, c["rsk"], None),
         ("negative_sunshine", (c["sdk"] < 0) | (c["sdk"] > 24), c["sdk"], None),

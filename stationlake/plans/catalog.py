@@ -165,8 +165,10 @@ def neighbour_correlation(spark: SparkSession, base: str, min_days: int = 365) -
     nn = spatial.nearest_neighbours(positions_of(spark, base), 1)
     days = days_of(spark, base).where(F.col("tmk").isNotNull()).select("sid", "date", "tmk")
     j = days.join(_neighbour_values(days, nn), ["sid", "date"])
+    # NULL where one side is constant: ``corr`` would divide by zero and fail the job
+    spread = F.stddev_pop("tmk") * F.stddev_pop("ntmk")
     per = j.groupBy("sid", "neighbour_sid").agg(
-        F.corr("tmk", "ntmk").alias("r"), F.count(F.lit(1)).alias("common_days")
+        F.try_divide(F.covar_pop("tmk", "ntmk"), spread).alias("r"), F.count(F.lit(1)).alias("common_days")
     )
     return per.where(F.col("common_days") >= min_days).select("sid", "neighbour_sid", "r", "common_days")
 

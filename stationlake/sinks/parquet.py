@@ -98,11 +98,36 @@ def _write_commit(spark, target: str, version: int, commit: dict) -> None:
         out.close()
 
 
+def _is_torn(spark, target: str, version: int) -> bool:
+    """Whether a writer died while creating this commit: the file is there but unreadable,
+    and still is after the moment a live writer would need to finish it."""
+    name = f"{version:020d}.json"
+    for pause in (0, 1):
+        time.sleep(pause)
+        if name not in _commit_names(spark, target) or _read_commit(spark, target, name) is not None:
+            return False
+    return True
+
+
+def _has_plain_files(spark, target: str) -> bool:
+    """Whether Parquet files lie in the table's folder itself, outside any commit."""
+    fs, p = hadoop_path(spark, target)
+    return bool(fs.exists(p)) and any(
+        not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p)
+    )
+
+
 def _write_version(df: DataFrame, target: str, mode: str, sort_by, cluster_by, partitions,
                    txn: tuple[str, int] | None = None) -> WriteReport:
     spark = df.sparkSession
     previous = latest_commit(spark, target)
     version = (previous[0] + 1) if previous else 1
+    while _is_torn(spark, target, version):
+        version += 1
+    plain = previous is None and _has_plain_files(spark, target)
+    if plain and mode != "append":
+        raise ValueError(f"{target} is a plain Parquet table: its files would stay visible to "
+                         "other readers; write to a new path")
     txns = dict(previous[1].get("txns", {})) if previous else {}
     if txn is not None and txns.get(txn[0], -1) >= txn[1]:
         # this writer already committed this batch: a replay after a failure
@@ -121,6 +146,8 @@ def _write_version(df: DataFrame, target: str, mode: str, sort_by, cluster_by, p
     dirs = [data_dir]
     if mode == "append" and previous:
         dirs = list(previous[1]["dirs"]) + dirs
+    elif plain:
+        dirs = [".", *dirs]
     if txn is not None:
         txns[txn[0]] = txn[1]
     try:

@@ -32,12 +32,20 @@ def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], membe
 
     def scan(batches):
         import io
+        import lzma
         import re
+        import struct
         import zipfile
+        import zlib
 
         import numpy as np
         import pyarrow as pa
 
+        # what reading a damaged, encrypted or unsupported archive raises; anything else,
+        # such as running out of memory, fails the task
+        unreadable = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError,
+                      NotImplementedError, OSError, RuntimeError, ValueError, struct.error)
+
         # CR and LF are single bytes in every charset used here, so decoding a whole
         # member first and splitting the text gives the same lines as splitting bytes
         line_end = re.compile(r"\r\n|\r|\n")
@@ -80,7 +88,7 @@ def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], membe
                             if info.is_dir() or "/" in name or not name.startswith(prefix):
                                 continue
                             members.append((name, z.read(info)))
-                except Exception:
+                except unreadable:
                     problem = not_zip
                     members = []
                 if problem is None and not members:

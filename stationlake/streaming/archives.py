@@ -25,7 +25,6 @@ from stationlake.functions.moments import STAT_COLUMNS
 from stationlake.operators import records, statistics
 from stationlake.plans.archives import problems_from_scan
 from stationlake.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
-from stationlake.session import hadoop_path
 from stationlake.sinks.parquet import append_table, compact_table, latest_commit, replace_table
 from stationlake.sources.tables import read_table
 from stationlake.sources.zip_members import archive_status, member_lines, zip_lines
@@ -76,13 +75,6 @@ def late_observations(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return _table_or_empty(spark, paths.table, LATE_SCHEMA)
 
 
-def _has_committed_batch(spark: SparkSession, checkpoint: str) -> bool:
-    fs, p = hadoop_path(spark, f"{checkpoint}/commits")
-    return bool(fs.exists(p)) and any(
-        not s.getPath().getName().startswith(".") for s in fs.listStatus(p)
-    )
-
-
 def archive_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
                    relative_to: str | None = None) -> DataFrame:
     """Archives landing under ``landing`` as a stream of (path, modificationTime, content).
@@ -97,6 +89,8 @@ def archive_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
         .option("pathGlobFilter", "*.zip")
         .option("recursiveFileLookup", "true")
         .option("latestFirst", "false")
+        # The default skips files a week older than the newest one seen; backfills are older.
+        .option("maxFileAge", "36500d")
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
@@ -170,58 +164,37 @@ def station_statistics_stream(stream: DataFrame, paths: StreamPaths, run_once: b
 
 
 def delivery_counts_stream(stream: DataFrame, paths: StreamPaths, run_once: bool = True,
-                           lateness: str = "1 day", writer_id: str = "deliveries") -> StreamingQuery:
+                           writer_id: str = "deliveries") -> StreamingQuery:
     """Count archives, unreadable archives and good lines per UTC delivery day.
 
-    A one-day window on the modification time with a watermark, in append mode:
-    each day's counts are written once, when the watermark passes the day, and its
-    state is dropped then, so state stays bounded. ``delivery_counts`` adds the days
-    the stream has not passed yet, read from the stream's state.
+    The state is one row per calendar day, however many archives arrive, so no day is
+    ever closed: a late archive still counts. After each batch the complete result
+    replaces the table.
     """
     scan = zip_lines(stream, keep=["modificationTime"])
     # one projection over the scan: a streaming plan cannot cache, so a second branch
     # over the same stream would inflate every archive twice
     is_archive = F.col("kind") == "archive"
     is_line = (F.col("kind") == "line") & F.coalesce(records.good_observation_line(), F.lit(False))
-    facts = scan.select(
-        "modificationTime",
-        is_archive.cast("int").alias("archive"),
-        (is_archive & F.col("problem").isNotNull()).alias("bad"),
-        is_line.alias("line"),
-    ).withWatermark("modificationTime", lateness)
-    per_day = facts.groupBy(F.window("modificationTime", "1 day")).agg(
-        F.count(F.when(F.col("archive") == 1, 1)).alias("archives"),
-        F.count(F.when(F.col("bad"), 1)).alias("bad_archives"),
-        F.count(F.when(F.col("line"), 1)).alias("lines"),
-    ).select(utc_date("window.start").alias("delivery_day"), "archives", "bad_archives", "lines")
+    per_day = scan.groupBy(utc_date("modificationTime").alias("delivery_day")).agg(
+        F.count(F.when(is_archive, 1)).alias("archives"),
+        F.count(F.when(is_archive & F.col("problem").isNotNull(), 1)).alias("bad_archives"),
+        F.count(F.when(is_line, 1)).alias("lines"),
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_table(batch, paths.table, txn=(writer_id, batch_id))
+        replace_table(batch, paths.table, txn=(writer_id, batch_id))
 
     builder = (
-        per_day.writeStream.outputMode("append").foreachBatch(write)
+        per_day.writeStream.outputMode("complete").foreachBatch(write)
         .option("checkpointLocation", paths.checkpoint)
     )
     return _run(builder, run_once)
 
 
 def delivery_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Delivery counts per day: the days the stream has passed (written once each)
-    and the days still open, read from the state of the stream's last batch."""
-    columns = ["delivery_day", "archives", "bad_archives", "lines"]
-    closed = _table_or_empty(spark, paths.table, DELIVERY_SCHEMA)
-    if not _has_committed_batch(spark, paths.checkpoint):
-        return closed
-    state = spark.read.format("statestore").load(paths.checkpoint)
-    # the key is the day window; the value holds the three count buffers in the order
-    # of the aggregates, all named "count", so they are renamed by position
-    counts = F.col("value").cast("struct<archives: bigint, bad_archives: bigint, lines: bigint>")
-    flat = state.select(F.col("key").getField("window").alias("w"), counts.alias("v"))
-    open_days = flat.select(
-        utc_date(F.col("w").getField("start")).alias("delivery_day"),
-        *[F.col("v").getField(c).alias(c) for c in columns[1:]],
-    )
-    return closed.unionByName(open_days)
+    """Delivery counts per day as of the stream's last batch."""
+    return _table_or_empty(spark, paths.table, DELIVERY_SCHEMA)
 
 
 def late_observations_stream(stream: DataFrame, paths: StreamPaths, run_once: bool = True,

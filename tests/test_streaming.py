@@ -80,10 +80,7 @@ def test_delivery_counts_and_late_lines(spark, scratch):
     total = counts.agg({"archives": "sum", "bad_archives": "sum", "lines": "sum"}).first()
     assert tuple(total) == (10, 1, 82)
     assert counts.count() == counts.select("delivery_day").distinct().count()
-    # days written to the table are final: the stream has passed them
-    closed = read_table(spark, paths.table).collect()
-    last_day = max(counts.collect(), key=lambda r: r.delivery_day).delivery_day
-    assert closed and all(r.delivery_day < last_day for r in closed)
+    assert sorted(read_table(spark, paths.table).collect()) == sorted(counts.collect())
     paths, _ = run_in_two_parts(spark, f"{scratch}/l", S.late_observations_stream)
     late = {r.path: r for r in read_table(spark, paths.table).collect()}
     assert len(late) == 9 and "/recent/broken.zip" not in late

@@ -10,12 +10,10 @@ from stationlake.plans.config import resolved_settings
 from stationlake.sources.json_records import json_array_elements
 
 
-def test_score_table(spark):
-    t = spark.createDataFrame([("a", 2, 5), ("b", 4, 3), ("c", 5, 6)], "name string, test1 int, test2 int")
-    t = remove_rows(t, spark.createDataFrame([("a", 2, 5)], t.schema))
-    t = append_rows(t, spark.createDataFrame([("d", 1, 7), ("e", 3, 4), ("f", None, 1)], t.schema))
-    got = {r.name: r.mean for r in row_mean(t, "test1", "test2", "mean").collect()}
-    assert got == {"b": 3.5, "c": 5.5, "d": 4.0, "e": 3.5, "f": None}
+def test_midrange_after_removing_and_adding_days(spark):
+    days = spark.createDataFrame([(7, 21.0, 9.0), (8, None, 4.0), (9, -2.0, -8.0)], "day int, txk double, tnk double")
+    revised = append_rows(remove_rows(days, days.where("day = 9")), spark.createDataFrame([(9, -1.0, -8.0)], days.schema))
+    assert {r.day: r.mid for r in row_mean(revised, "txk", "tnk", "mid").collect()} == {7: 15.0, 8: None, 9: -4.5}
 
 
 def test_remove_rows_one_occurrence_per_match(spark):

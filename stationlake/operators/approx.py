@@ -19,18 +19,18 @@ def approx_days(obs: DataFrame, method: str = "bitmap", rsd: float = 0.01) -> Da
     off by 10%.
     ``hll``: HyperLogLog++ with relative standard error ``rsd``, for unbounded domains.
     """
-    rows = obs.groupBy("sid").agg(F.count(F.lit(1)).alias("rows"))
+    rows = F.count(F.lit(1)).alias("rows")
     if method == "hll":
-        est = obs.groupBy("sid").agg(F.approx_count_distinct("date", rsd).alias("days_est"))
-    elif method == "bitmap":
-        day = F.unix_date("date").cast("bigint")
-        buckets = obs.groupBy("sid", F.bitmap_bucket_number(day).alias("b")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("bits")
-        )
-        est = buckets.groupBy("sid").agg(F.sum(F.bitmap_count("bits")).alias("days_est"))
-    else:
+        return obs.groupBy("sid").agg(F.approx_count_distinct("date", rsd).alias("days_est"), rows)
+    if method != "bitmap":
         raise ValueError(f"method must be 'bitmap' or 'hll', not {method!r}")
-    return est.join(rows, "sid").select("sid", F.col("days_est").cast("bigint").alias("days_est"), "rows")
+    day = F.unix_date("date").cast("bigint")
+    buckets = obs.groupBy("sid", F.bitmap_bucket_number(day).alias("b")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("bits"), rows
+    )
+    return buckets.groupBy("sid").agg(
+        F.sum(F.bitmap_count("bits")).alias("days_est"), F.sum("rows").alias("rows")
+    )
 
 
 def approx_deciles(obs: DataFrame, measure: str = "tmk", probs=(0.1, 0.5, 0.9),

@@ -7,13 +7,22 @@ whatever the skew of the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.cleaning import null_marker
 from stationlake.operators.ordering import top_rows
 
 
+def in_years(first_year: int | None, last_year: int | None) -> Column:
+    """Whether ``date`` lies in the years given, as date bounds that reach the scan."""
+    low = F.lit(True) if first_year is None else F.col("date") >= F.lit(dt.date(first_year, 1, 1))
+    high = F.lit(True) if last_year is None else F.col("date") <= F.lit(dt.date(last_year, 12, 31))
+    return low & high
+
+
 def _count_if(cond):
     return F.count(F.when(cond, F.lit(1)))
 
@@ -89,7 +98,7 @@ def daily_anomalies(days: DataFrame, first_year: int = 1991, last_year: int = 20
     d = days.where(F.col("tmk").isNotNull()).select(
         "sid", "date", "tmk", F.month("date").alias("m"), F.dayofmonth("date").alias("d")
     )
-    in_period = F.year("date").between(first_year, last_year)
+    in_period = in_years(first_year, last_year)
     w = Window.partitionBy("sid", "m", "d")
     normal = F.avg(F.when(in_period, F.col("tmk"))).over(w)
     out = d.select("sid", "date", "tmk", normal.alias("normal"))
@@ -201,19 +210,19 @@ def seasonal_profile(days: DataFrame) -> DataFrame:
 
 def monthly_normals(days: DataFrame, first_year: int = 1991, last_year: int = 2020) -> DataFrame:
     """Per sid and calendar month over the normal period: mean daily tmk, the days it
-    rests on, the mean monthly precipitation total and the years contributing."""
-    d = days.where(F.year("date").between(first_year, last_year))
-    per_month = d.groupBy("sid", F.year("date").alias("y"), F.month("date").alias("month")).agg(
-        F.sum("tmk").alias("tmk_sum"), F.count("tmk").alias("tmk_n"), F.sum("rsk").alias("rsk_sum"),
-    )
-    out = per_month.groupBy("sid", "month").agg(
-        (F.sum("tmk_sum") / F.sum("tmk_n")).alias("tmk_normal"),
-        F.sum("tmk_n").alias("tmk_days"),
-        F.avg("rsk_sum").alias("rsk_normal"),
-        F.count(F.when(F.col("tmk_n") > 0, 1)).alias("years"),
-    )
-    return out.where(F.col("tmk_days") > 0).select(
-        "sid", F.col("month").cast("int").alias("month"), "tmk_normal", "tmk_days", "rsk_normal", "years"
+    rests on, the normal precipitation total and the years with a value of either.
+
+    The total is the mean daily precipitation times the length of the month, so a month
+    of which few days were reported does not pass for a dry one. A station that measures
+    only one of the two has NULL for the other.
+    """
+    d = days.where(in_years(first_year, last_year) & (F.col("tmk").isNotNull() | F.col("rsk").isNotNull()))
+    month_length = F.when(F.col("rsk").isNotNull(), F.dayofmonth(F.last_day("date")))
+    return d.groupBy("sid", F.month("date").cast("int").alias("month")).agg(
+        F.avg("tmk").alias("tmk_normal"),
+        F.count("tmk").alias("tmk_days"),
+        (F.avg("rsk") * F.avg(month_length)).alias("rsk_normal"),
+        F.size(F.collect_set(F.year("date"))).cast("bigint").alias("years"),
     )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.session import cut_lineage
+
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add 1-based consecutive positions in ``order``, computed in parallel.
@@ -14,15 +16,16 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "pos") -> Dat
     ``monotonically_increasing_id`` (partition id in the upper bits, row index in the
     lower 33) gives each row's index in sorted order, and a table with one row per
     partition (its row count) gives each partition its offset. Only that table, one
-    row per partition, is broadcast. ``order`` must be a total order (end it with
+    row per partition, is broadcast. The numbered rows are checkpointed first, as a second
+    sort could split the ranges differently. ``order`` must be a total order (end it with
     unique columns) for positions to repeat run to run.
     """
     part, local = "__part", "__local"
-    numbered = df.orderBy(*order).select(
+    numbered = cut_lineage(df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias(part),
         (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(1)).alias(local),
-    )
+    ))
     sizes = numbered.groupBy(part).agg(F.max(local).alias("__n"))
     offsets = sizes.select(
         part,

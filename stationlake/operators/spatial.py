@@ -84,21 +84,20 @@ def neighbours_within(points: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
-def typical_spacing_km(points: DataFrame) -> float:
-    """Mean spacing of the points if spread evenly over their bounding box, in km.
+def starting_chord(points: DataFrame, crowd: float) -> float:
+    """The largest cell side, of 2 halved up to 20 times, at which a station shares its
+    cell with fewer than ``crowd`` stations on average.
 
-    One aggregate of five numbers; used to size the first grid level.
+    It follows where the stations are, so one far from all others does not widen the
+    cells of the rest. One aggregate of 21 rows reaches the Spark driver.
     """
-    b = points.agg(
-        F.count(F.lit(1)).alias("n"), F.min("lat").alias("s"), F.max("lat").alias("n_"),
-        F.min("lon").alias("w"), F.max("lon").alias("e"),
-    ).first()
-    if not b["n"]:
-        return 1.0
-    band = abs(math.sin(math.radians(b["n_"])) - math.sin(math.radians(b["s"])))
-    width = math.radians(max(b["e"] - b["w"], 1e-6))
-    area = EARTH_RADIUS_KM ** 2 * max(band, 1e-9) * width
-    return max(math.sqrt(area / b["n"]), 0.001)
+    x, y, z = unit_vector("lat", "lon")
+    sides = F.explode(F.array(*[F.lit(2.0 / 2 ** i) for i in range(21)]))
+    p = points.select(x.alias("x"), y.alias("y"), z.alias("z"), sides.alias("side"))
+    cells = p.groupBy("side", *[F.floor(F.col(a) / F.col("side")).alias(f"c{a}") for a in "xyz"]).count()
+    seen = F.sum(F.col("count") * F.col("count")) / F.sum("count")
+    fits = cells.groupBy("side").agg(seen.alias("seen")).where(F.col("seen") < crowd)
+    return fits.agg(F.max("side")).first()[0] or 2.0 / 2 ** 20
 
 
 def nearest_neighbours(points: DataFrame, k: int = 3, start_km: float | None = None) -> DataFrame:
@@ -106,15 +105,12 @@ def nearest_neighbours(points: DataFrame, k: int = 3, start_km: float | None = N
 
     Ranked by haversine distance, ties by smaller neighbour sid. Exact: see the module
     notes. Each level runs one equi-join for the stations still open; the number of
-    levels is at most 1 + log2(2 / start chord). Without ``start_km`` the first cell is
-    sized from the station density (2 sqrt(k) times the mean spacing, enough to hold
-    about k neighbours), so most stations resolve in the first level.
+    levels is at most 1 + log2(2 / start chord). Without ``start_km`` the first cell holds
+    up to about 4 (k + 1) stations where stations are dense, so most resolve in the first level.
     """
     results = []
     pending = points.select("sid", "lat", "lon")
-    if start_km is None:
-        start_km = 2.0 * math.sqrt(k) * typical_spacing_km(pending)
-    g = chord_of_km(start_km)
+    g = starting_chord(pending, 4.0 * (k + 1)) if start_km is None else chord_of_km(start_km)
     while True:
         # unit vectors lie in [-1, 1]^3, so with cells of side 2 the block of 27 cells
         # around any point covers the whole sphere

@@ -25,9 +25,10 @@ def archives_of(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, table_path(base, ARCHIVES))
 
 
-def scan_of(spark: SparkSession, base: str) -> DataFrame:
+def scan_of(spark: SparkSession, base: str, lone_cr: bool = True) -> DataFrame:
     """Lines and archive problems of every archive (see ``zip_lines``)."""
-    return zip_lines(archives_of(spark, base), min_partitions=spark.sparkContext.defaultParallelism)
+    return zip_lines(archives_of(spark, base), min_partitions=spark.sparkContext.defaultParallelism,
+                     lone_cr=lone_cr)
 
 
 def zip_member_scan(spark: SparkSession, base: str) -> DataFrame:
@@ -88,7 +89,7 @@ def problems_from_scan(scan: DataFrame) -> DataFrame:
 
 def validate_archives(spark: SparkSession, base: str) -> DataFrame:
     """Every problem that keeps an archive or a line from loading."""
-    return problems_from_scan(scan_of(spark, base))
+    return problems_from_scan(scan_of(spark, base, lone_cr=False))
 
 
 # Jobs of this module that run on a folder of tables.

@@ -15,6 +15,7 @@ from stationlake.operators.tables import append_rows as _append_rows
 from stationlake.operators.tables import preview_rows as _preview_rows
 from stationlake.plans.analysis import days_of, observations_of, stations_of
 from stationlake.schemas import ALL_HEADER_MARKERS, STATION_COLUMNS
+from stationlake.session import cut_lineage
 from stationlake.sources.tables import read_table, table_path
 from stationlake.sources.text_lines import decode_lines
 
@@ -111,30 +112,18 @@ def observations_outside_period(spark: SparkSession, base: str) -> DataFrame:
     """Stored rows of catalogued sids dated outside every operating period, with the
     distance in days to the nearest period edge; repeats included.
 
-    The periods (checked small) are broadcast, and an anti-join on sid whose
-    condition is the period range keeps only rows outside every period, so the
-    observation table is filtered where it lies, without a shuffle. Only those rows
-    are counted per station-day, measured against the periods and expanded back.
+    The catalogue becomes one row per sid with its list of periods and, checked small,
+    is broadcast, so every observation is measured where it lies, without a shuffle.
     """
-    periods = bounded_broadcast(
-        stations_of(spark, base).select("sid", "von", "bis"), MAX_STATION_ROWS
-    )
-    p = periods.select(F.col("sid").alias("p_sid"), "von", "bis")
-    obs = observations_of(spark, base).select("sid", "date")
-    catalogued = obs.join(periods.select("sid").distinct(), "sid", "left_semi")
-    inside = (F.col("sid") == F.col("p_sid")) & F.col("date").between(F.col("von"), F.col("bis"))
-    outside = catalogued.join(p, inside, "left_anti")
-    per_day = outside.groupBy("sid", "date").agg(F.count(F.lit(1)).alias("n"))
-    dist = F.when(F.col("date") < F.col("von"), F.datediff("von", "date")).otherwise(
-        F.datediff("date", "bis")
-    )
-    measured = per_day.join(p, F.col("sid") == F.col("p_sid")).groupBy("sid", "date", "n").agg(
-        F.min(dist).alias("days_outside")
-    )
-    return measured.select(
-        "sid", "date", F.col("days_outside").cast("int").alias("days_outside"),
-        F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one"),
-    ).drop("_one")
+    periods = stations_of(spark, base).groupBy("sid").agg(F.collect_set(F.struct("von", "bis")).alias("periods"))
+    rows = observations_of(spark, base).select("sid", "date").join(bounded_broadcast(periods, MAX_STATION_ROWS), "sid")
+
+    def days_off(period):
+        early = F.when(F.col("date") < period["von"], F.datediff(period["von"], "date"))
+        return early.when(F.col("date") > period["bis"], F.datediff("date", period["bis"])).otherwise(0)
+
+    nearest = F.array_min(F.transform("periods", days_off))
+    return rows.select("sid", "date", nearest.alias("days_outside")).where(F.col("days_outside") > 0)
 
 
 def positions_of(spark: SparkSession, base: str) -> DataFrame:
@@ -178,15 +167,18 @@ def neighbour_consistency(spark: SparkSession, base: str, radius_km: float = 50.
     """Station-days whose tmk departs more than 8 degrees from the median of at least
     three neighbours within 50 km reporting that day.
 
-    Neighbour values are joined to the station's own days on (sid, date) and
-    aggregated on the same keys, so no further shuffle follows the join; a group
-    holds at most one value per neighbour.
+    The station-days are shuffled once, by date. Each is then sent to its station and to
+    the neighbours within that partition, where a day's values meet: a group holds at
+    most one value per neighbour.
     """
-    pairs = spatial.neighbours_within(positions_of(spark, base), radius_km)
-    days = days_of(spark, base).where(F.col("tmk").isNotNull()).select("sid", "date", "tmk")
-    j = days.join(_neighbour_values(days, pairs), ["sid", "date"])
-    per = j.groupBy("sid", "date", "tmk").agg(
-        F.median("ntmk").alias("neighbour_median"), F.count(F.lit(1)).cast("int").alias("neighbours")
+    near = cut_lineage(spatial.neighbours_within(positions_of(spark, base), radius_km).select("sid", "neighbour_sid"))
+    itself = near.select("sid", F.col("sid").alias("neighbour_sid")).distinct()
+    days = days_of(spark, base).where(F.col("tmk").isNotNull()).select("sid", "date", "tmk").repartition("date")
+    own = F.col("neighbour_sid") == F.col("sid")
+    per = _neighbour_values(days, near.unionByName(itself)).groupBy("sid", "date").agg(
+        F.max(F.when(own, F.col("ntmk"))).alias("tmk"),
+        F.median(F.when(~own, F.col("ntmk"))).alias("neighbour_median"),
+        F.count(F.when(~own, F.col("ntmk"))).cast("int").alias("neighbours"),
     )
     return per.where(
         (F.col("neighbours") >= min_neighbours)

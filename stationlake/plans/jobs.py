@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,24 +48,22 @@ class LoadReport:
 
 def parsed_archive_rows(scan: DataFrame, keep=("path", "member", "line_no")) -> DataFrame:
     """Typed observation rows of the good lines of a ``zip_lines`` scan."""
-    return records.delimited_to_table(member_lines(scan), keep=keep)
+    carried = [c for c in keep if c not in ("path", "member", "line_no")]
+    return records.delimited_to_table(member_lines(scan, carried), keep=keep)
 
 
 def load_observations(archives: DataFrame, target: str, quarantine: str) -> LoadReport:
     """Replace the observation table with every good line of every archive.
 
-    One scan inflates the archives; it is persisted so the table and the quarantine
-    (bad lines with path, member, line number, reason and text; unreadable archives
-    and archives without a data member) are written without inflating twice.
+    The quarantine takes bad lines with path, member, line number, reason and text,
+    unreadable archives and archives without a data member. The archives are inflated
+    once for each of the two tables: keeping their text would fill the executors' disks.
     """
     spread = archives.sparkSession.sparkContext.defaultParallelism
-    scan = zip_lines(archives, min_partitions=spread).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = parsed_archive_rows(scan, keep=()).select(*OBSERVATION_COLUMNS)
-        table = replace_table(rows, target, sort_by=["sid", "date"])
-        bad = replace_table(problems_from_scan(scan), quarantine)
-    finally:
-        scan.unpersist()
+    scan = zip_lines(archives, min_partitions=spread, lone_cr=False)
+    rows = parsed_archive_rows(scan, keep=()).select(*OBSERVATION_COLUMNS)
+    table = replace_table(rows, target, sort_by=["sid", "date"])
+    bad = replace_table(problems_from_scan(scan), quarantine)
     log.info("observations: %d rows written to %s", table.rows_written, target)
     return LoadReport(table, bad)
 
@@ -113,18 +110,17 @@ def clean_observations(obs: DataFrame, target: str, partitions: int | None = Non
     return report
 
 
-def merge_recent(history: DataFrame, parsed: DataFrame, delivered: DataFrame) -> DataFrame:
+def merge_recent(history: DataFrame, parsed: DataFrame) -> DataFrame:
     """History with every delivered station-day replaced by its latest delivered line.
 
-    ``parsed``: typed archive rows with path, member and line_no; ``delivered``:
-    path and modificationTime per archive. The delivered rows are checkpointed
+    ``parsed``: typed archive rows with member, line_no and the archive's
+    modificationTime. The delivered rows are checkpointed
     (one pass over the archives) when this is called. Per (sid, date) the line of the latest
     archive wins, then the last member, then the last line: one aggregate
     (``max_by``), reduced map-side, so a station-day delivered many times stays cheap.
     """
-    lines = parsed.join(delivered.select("path", "modificationTime"), "path")
     order = F.struct("modificationTime", "member", "line_no")
-    latest = lines.groupBy("sid", "date").agg(
+    latest = parsed.groupBy("sid", "date").agg(
         F.max_by(F.struct(*OBSERVATION_COLUMNS), order).alias("r")
     ).select(*[F.col(f"r.{c}").alias(c) for c in OBSERVATION_COLUMNS])
     # materialised once in the shared folder: the size check below and the union
@@ -143,8 +139,9 @@ def upsert_observations(history: DataFrame, archives: DataFrame, target: str) ->
     ``target`` may be the history's own table: the new version lands in a new data
     folder and becomes current only when its commit is written.
     """
-    scan = zip_lines(archives, min_partitions=archives.sparkSession.sparkContext.defaultParallelism)
-    merged = merge_recent(history, parsed_archive_rows(scan), archives)
+    scan = zip_lines(archives, keep=["modificationTime"],
+                     min_partitions=archives.sparkSession.sparkContext.defaultParallelism)
+    merged = merge_recent(history, parsed_archive_rows(scan, ("member", "line_no", "modificationTime")))
     return replace_table(merged, target, sort_by=["sid", "date"])
 
 

@@ -1,6 +1,5 @@
-WITH sd AS (SELECT sid, date, avg(CAST(CASE WHEN tmk <> -999 THEN tmk END AS DOUBLE)) AS tmk, avg(CAST(CASE WHEN tnk <> -999 THEN tnk END AS DOUBLE)) AS tnk, avg(CAST(CASE WHEN rsk <> -999 THEN rsk END AS DOUBLE)) AS rsk FROM obs_history GROUP BY sid, date),
-pm AS (SELECT sid, year(date) AS y, month(date) AS month, sum(tmk) AS tmk_sum, count(tmk) AS tmk_n, sum(rsk) AS rsk_sum
-       FROM sd WHERE year(date) BETWEEN 1991 AND 2020 GROUP BY ALL)
-SELECT sid, CAST(month AS INTEGER) AS month, sum(tmk_sum) / sum(tmk_n) AS tmk_normal, CAST(sum(tmk_n) AS BIGINT) AS tmk_days,
-  avg(rsk_sum) AS rsk_normal, count(*) FILTER (WHERE tmk_n > 0) AS years
-FROM pm GROUP BY sid, month HAVING sum(tmk_n) > 0
+WITH sd AS (SELECT sid, date, avg(CAST(CASE WHEN tmk <> -999 THEN tmk END AS DOUBLE)) AS tmk, avg(CAST(CASE WHEN rsk <> -999 THEN rsk END AS DOUBLE)) AS rsk FROM obs_history GROUP BY sid, date)
+SELECT sid, CAST(month(date) AS INTEGER) AS month, avg(tmk) AS tmk_normal, count(tmk) AS tmk_days,
+  avg(rsk) * avg(CASE WHEN rsk IS NOT NULL THEN day(last_day(date)) END) AS rsk_normal, count(DISTINCT year(date)) AS years
+FROM sd WHERE year(date) BETWEEN 1991 AND 2020 AND (tmk IS NOT NULL OR rsk IS NOT NULL)
+GROUP BY sid, month(date)

@@ -27,7 +27,8 @@ NOT_ZIP = "not_zip"
 NO_DATA_MEMBER = "no_data_member"
 
 
-def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], members_rule: str):
+def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], members_rule: str,
+             lone_cr: bool):
     not_zip, no_data_member = NOT_ZIP, NO_DATA_MEMBER
 
     def scan(batches):
@@ -48,7 +49,7 @@ def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], membe
 
         # CR and LF are single bytes in every charset used here, so decoding a whole
         # member first and splitting the text gives the same lines as splitting bytes
-        line_end = re.compile(r"\r\n|\r|\n")
+        line_end = re.compile(r"\r\n|\r|\n" if lone_cr else r"\r?\n")
         names = ["path", "kind", "member", "line_no", "value", "problem"] + keep
 
         def archive_rows(batch, idx, paths, problems):
@@ -113,14 +114,14 @@ def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], membe
 def zip_lines(archives: DataFrame, prefix: str = DATA_MEMBER_PREFIX,
               charset: str = LEGACY_CHARSET, batch_lines: int = 65536,
               keep=(), min_partitions: int | None = None, members: str = "all",
-              on_error: str = "report") -> DataFrame:
+              on_error: str = "report", lone_cr: bool = True) -> DataFrame:
     """Every line of every top-level member named ``prefix*``, and one status row per
     archive.
 
     Input: a DataFrame with ``path`` and ``content`` (ZIP bytes), such as the archive
     listing table or ``spark.read.format("binaryFile")``, batch or streaming. Line rows
     (kind ``line``) carry ``member``, ``line_no`` (from 1 within the member) and
-    ``value`` (decoded; lines end at LF, CRLF or CR and the ending is dropped).
+    ``value`` (decoded; lines end at LF, CRLF or, unless ``lone_cr`` is off, CR; the ending is dropped).
     Archive rows (kind ``archive``) carry ``problem``: NULL, ``not_zip`` or
     ``no_data_member``. Columns named in ``keep`` are copied from the archive row.
 
@@ -144,7 +145,7 @@ def zip_lines(archives: DataFrame, prefix: str = DATA_MEMBER_PREFIX,
                        if f.name in keep)
     schema = SCAN_COLUMNS + (", " + fields if fields else "")
     scan = archives.select("path", "content", *keep).mapInArrow(
-        _scanner(prefix, charset, batch_lines, keep, members), schema
+        _scanner(prefix, charset, batch_lines, keep, members, lone_cr), schema
     )
     if on_error == "raise":
         bad = (F.col("kind") == "archive") & F.col("problem").isNotNull()

@@ -127,14 +127,11 @@ def ingest_archive_stream(stream: DataFrame, paths: StreamPaths, run_once: bool
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spread = batch.sparkSession.sparkContext.defaultParallelism
-        scan = zip_lines(batch, min_partitions=spread).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = _good_rows(scan).select(*OBSERVATION_COLUMNS, "path")
-            append_table(rows, paths.table, txn=(writer_id, batch_id))
-            if paths.quarantine:
-                append_table(problems_from_scan(scan), paths.quarantine, txn=(writer_id, batch_id))
-        finally:
-            scan.unpersist()
+        scan = zip_lines(batch, min_partitions=spread, lone_cr=False)
+        rows = _good_rows(scan).select(*OBSERVATION_COLUMNS, "path")
+        append_table(rows, paths.table, txn=(writer_id, batch_id))
+        if paths.quarantine:
+            append_table(problems_from_scan(scan), paths.quarantine, txn=(writer_id, batch_id))
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_table(batch.sparkSession, paths.table)
 

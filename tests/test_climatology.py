@@ -1,8 +1,11 @@
 """Singular values against numpy; climate types on separable made-up profiles."""
 
+import datetime as dt
+
 import numpy as np
 
-from stationlake.operators.climatology import climate_types, leading_singular_values
+from stationlake.operators.climate import monthly_normals
+from stationlake.operators.climatology import climate_types, leading_singular_values, monthly_profile
 
 COLS = [f"m{m}" for m in range(1, 13)]
 
@@ -25,6 +28,30 @@ def test_rank_one_matrix_gives_one_component(spark):
     assert leading_singular_values(spark, df, COLS, 3).count() == 1
 
 
+def test_similar_stations_give_no_spurious_components(spark):
+    rows = [(i, *[1e3 + 1e-3 * i * (m + 1) for m in range(12)]) for i in range(40)]
+    df = spark.createDataFrame(rows, ["sid", *COLS])
+    assert leading_singular_values(spark, df, COLS, 3).count() == 1
+    same = spark.createDataFrame([(i, *[0.1 * m for m in range(12)]) for i in range(7)], ["sid", *COLS])
+    assert leading_singular_values(spark, same, COLS, 3).count() == 0
+
+
+def test_profile_needs_every_month_and_averages_monthly_totals(spark):
+    days = [(1, dt.date(y, m, d), float(m + d), 2.0) for y in (2000, 2001) for m in range(1, 13) for d in (1, 3)]
+    days += [(2, dt.date(2000, 1, 1), 5.0, 1.0)]
+    df = spark.createDataFrame(days, "sid int, date date, tmk double, rsk double")
+    got = monthly_profile(df, ["tmk"], ["rsk"], first_year=2000, last_year=2000).collect()
+    assert [(r.sid, r.tmk_m1, r.tmk_m12, r.rsk_m6) for r in got] == [(1, 3.0, 14.0, 4.0)]
+
+
+def test_normals_of_rain_only_stations_and_short_months(spark):
+    days = [(1, dt.date(2000, 6, 1), None, 3.0), (1, dt.date(2001, 6, 2), None, 1.0), (2, dt.date(2000, 6, 1), 7.0, None),
+            (3, dt.date(1990, 6, 1), 7.0, 1.0)]
+    df = spark.createDataFrame(days, "sid int, date date, tmk double, rsk double")
+    got = sorted(tuple(r) for r in monthly_normals(df).collect())
+    assert got == [(1, 6, None, 0, 60.0, 2), (2, 6, 7.0, 1, None, 1)]
+
+
 def test_climate_types_separate_clear_groups(spark):
     rnd = np.random.default_rng(4)
     centres = [np.full(12, -5.0), np.full(12, 10.0), np.full(12, 25.0)]

@@ -68,3 +68,15 @@ def test_positions_follow_the_order_across_partitions(spark):
     got = with_positions(df, [F.col("k").asc(), F.col("id").asc()]).collect()
     assert sorted(r.pos for r in got) == list(range(1, 5001))
     assert all(r.pos == r.k + 1 for r in got)
+
+
+def test_positions_are_consecutive_with_other_columns_in_many_ranges(spark):
+    from stationlake.operators.ordering import with_positions
+
+    df = spark.range(0, 600_000, numPartitions=6).selectExpr("id", "hash(id) AS k", "repeat(md5(string(id)), 4) AS text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = with_positions(df, [F.col("k").asc(), F.col("id").asc()])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got.agg(F.min("pos"), F.max("pos"), F.count_distinct("pos")).first()[:] == (1, 600_000, 600_000)

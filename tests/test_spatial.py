@@ -3,7 +3,7 @@
 import math
 import random
 
-from stationlake.operators.spatial import nearest_neighbours, neighbours_within
+from stationlake.operators.spatial import nearest_neighbours, neighbours_within, starting_chord
 
 
 def hav(a, b):
@@ -40,6 +40,14 @@ def test_nearest_matches_brute_force(spark):
     assert len(got) == 3 * len(pts)
 
 
+def test_one_distant_station_does_not_widen_the_cells(spark):
+    rnd = random.Random(3)
+    near = [(i, 50 + rnd.uniform(-2, 2), 10 + rnd.uniform(-3, 3)) for i in range(1000)]
+    schema = "sid int, lat double, lon double"
+    alone = starting_chord(spark.createDataFrame(near, schema), 16.0)
+    assert starting_chord(spark.createDataFrame([*near, (1000, -40.0, -170.0)], schema), 16.0) == alone < 0.05
+
+
 def test_within_radius_matches_brute_force(spark):
     pts = points()
     df = spark.createDataFrame([(s, la, lo) for s, (la, lo) in pts.items()], "sid int, lat double, lon double")

@@ -41,10 +41,14 @@ def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each SimHash class keep the document with the smallest id."""
+    """Of each SimHash class keep the document with the smallest id, once if its row is
+    repeated. Documents without an id stay."""
     prints = stored(simhash.fingerprints(docs, shingle=4), "simhash")
-    classes = simhash.near_duplicates(prints, max_bits=4).where("doc_id = component_id").select("doc_id")
-    return docs.join(classes, "doc_id", "semi").select(*docs.columns)
+    classes = stored(simhash.near_duplicates(prints, max_bits=4).groupBy("doc_id", "component_id").count(), "classes")
+    kept = docs.join(classes.where("doc_id != component_id"), "doc_id", "anti")
+    repeated = classes.where("doc_id = component_id and count > 1")
+    once = kept.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "anti").unionByName(once).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -169,6 +169,7 @@ def _compare(edits: int):
         waiting = None
         for frame in frames:
             frame = frame if waiting is None else pd.concat([waiting, frame], ignore_index=True)
+            frame = frame.drop_duplicates(["key", "block", "id", "line"], ignore_index=True)  # from repeated rows
             keys = frame[["key", "block"]].to_numpy()
             starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)])) if len(frame) else np.zeros(1, np.int64)
             waiting = frame.iloc[starts[-1] :]
@@ -186,9 +187,11 @@ def kept_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", max_edit
 
     Lines end at a newline. Lines without a visible character are never duplicates and are
     not listed. Lines under ``min_chars`` characters are duplicates only if equal. Null and
-    empty texts have no lines. ``id`` is unique and not null; other columns are ignored.
+    empty texts have no lines. Rows of equal id and text are one document. Documents without
+    an id are not compared and not listed; ``drop_lines`` keeps them whole. Other columns
+    are ignored.
     """
-    docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     lines = docs.mapInArrow(_lines(max_edits, min_chars), "digest binary, id long, line int, keys array<long>")
     first = stored(lines.groupBy("digest").agg(F.min(F.struct("id", "line", "keys")).alias("first")).select("first.*"), "lines")
     keys = first.select("id", "line", F.posexplode("keys").alias("n", "key"))
@@ -207,15 +210,19 @@ def kept_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", max_edit
 
 def drop_lines(docs: DataFrame, kept: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with only the lines that ``kept`` lists, and lines without a visible
-    character between them. Documents without a line left go."""
+    character between them. Documents without a line left go, those without an id stay whole."""
     names = docs.columns
     at = names.index(text)
-    docs = docs.join(kept.select(F.col(id).alias("__of"), F.col("kept").alias("__kept")), F.col(id) == F.col("__of")).select(*names, "__kept")
+    docs = docs.join(kept.select(F.col(id).alias("__of"), F.col("kept").alias("__kept")), F.col(id) == F.col("__of"), "left")
+    docs = docs.where(F.col(id).isNull() | F.col("__of").isNotNull()).select(*names, "__kept")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for value, stay in zip(batch.column(at), batch.column(len(names)), strict=True):
+                if not stay.is_valid:
+                    out.append(value.as_py())
+                    continue
                 stay = set(stay.as_py())
                 out.append("\n".join(x for n, x in enumerate(value.as_py().split("\n")) if n in stay or not x or x.encode().isspace()))
             columns = [*batch.columns[:at], pa.array(out, pa.string()), *batch.columns[at + 1 : len(names)]]

@@ -72,7 +72,7 @@ def plan_mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: st
 
     ``weights`` go to the sources by code point, repeating; a null source comes last and
     is a source of its own. A null text has size 0 and is never drawn, nor is an empty one.
-    ``id`` is unique and not null. Other columns are ignored.
+    Repeated rows count each. Other columns are ignored.
     """
     spark = docs.sparkSession
     spread = F.xxhash64(F.col(id), F.lit(seed))
@@ -108,9 +108,11 @@ def plan_mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: st
 def draw_mix(docs: DataFrame, plan: DataFrame, id: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
     """The mixed documents: a row per draw with the columns of ``docs``, one partition and
     shuffled order per shard. A document drawn for fewer words than it has is cut after
-    that many, its words joined by one space."""
-    draws = plan.select(F.col(id).alias("__id"), F.col("size").alias("__size"), F.posexplode("draws").alias("__copy", "__draw"))
-    drawn = docs.join(draws, F.col(id) == F.col("__id"))
+    that many, its words joined by one space. Rows that share an id, or have none, are drawn
+    alike: as the one of them that the plan takes most of."""
+    most = plan.groupBy(F.col(id).alias("__id")).agg(F.max(F.struct("taken", "size", "draws")).alias("most"))
+    draws = most.select("__id", F.col("most.size").alias("__size"), F.posexplode("most.draws").alias("__copy", "__draw"))
+    drawn = docs.join(draws, F.col(id).eqNullSafe(F.col("__id")))
     part = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), F.col("__draw.words").cast("int")), " ")
     drawn = drawn.withColumn(text, F.when(F.col("__draw.words") < F.col("__size"), part).otherwise(F.col(text)))
     drawn = drawn.repartition(F.col("__draw.shard")).sortWithinPartitions("__draw.shard", F.xxhash64("__id", "__copy", F.lit(seed)))

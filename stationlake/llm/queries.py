@@ -66,13 +66,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its lines with a visible character and the numbers of those that stay
-    when lines within two edits of an earlier one go."""
+    when lines within two edits of an earlier one go. Documents without an id keep all."""
     docs = _table(spark, folder, "documents")
     visible = F.filter(F.split("text", "\n"), lambda x: F.translate(x, quality.SPACES, "") != "")
     kept = line_dedup.kept_lines(docs).withColumnRenamed("doc_id", "of")
-    lines = docs.select("doc_id", F.coalesce(F.size(visible), F.lit(0)).cast("long").alias("n_lines"))
+    places = F.filter(F.transform(F.split("text", "\n"), lambda x, n: F.when(F.translate(x, quality.SPACES, "") != "", n)), F.isnotnull)
+    lines = docs.select("doc_id", F.coalesce(F.size(visible), F.lit(0)).cast("long").alias("n_lines"), F.when(F.col("doc_id").isNull(), places).alias("all"))
     lines = lines.join(kept, F.col("doc_id") == F.col("of"), "left")
-    kept = F.coalesce("kept", F.array().cast("array<int>"))
+    kept = F.coalesce("kept", "all", F.array().cast("array<int>"))
     return lines.select("doc_id", "n_lines", (F.col("n_lines") - F.size(kept)).alias("n_removed"), kept.alias("kept_lines"))
 
 

@@ -162,7 +162,8 @@ def near_duplicates(prints: DataFrame, id: str = "doc_id", max_bits: int = 4, bl
     """``id``, ``fingerprint`` and ``component_id``: the smallest id reachable over links
     between fingerprints that differ in at most ``max_bits`` bits, the document included.
 
-    ``prints`` has unique ids and fingerprints as ``fingerprints`` returns them; it is read
+    A document without an id has no component and links with nothing; rows that share an id
+    stay as many rows. ``prints`` has fingerprints as ``fingerprints`` returns them; it is read
     several times, so pass a stored table. The shards' boundaries come from at most
     ``sample`` fingerprints, which bounds the number of shards too; every fingerprint is
     searched exactly. Documents of equal fingerprint are one point of the search.
@@ -171,7 +172,7 @@ def near_duplicates(prints: DataFrame, id: str = "doc_id", max_bits: int = 4, bl
     masks = [np.uint64((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:], strict=False)]
     reach = max_bits // blocks
     prints = prints.select(F.col(id).cast("long").alias("id"), "fingerprint")
-    points = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "fingerprints")
+    points = stored(prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("first")), "fingerprints")
     picked = points.orderBy(F.xxhash64("fingerprint")).select("fingerprint").limit(sample).toPandas()
     levels = max(0, int(np.ceil(np.log2(max(1, points.count() / per_shard)))))
     levels = min(levels, int(np.log2(max(1, len(picked) / 8))))
@@ -181,5 +182,5 @@ def near_duplicates(prints: DataFrame, id: str = "doc_id", max_bits: int = 4, bl
     classes = components(found)
     points = points.join(classes, F.col("first") == F.col("node"), "left").select(
         F.col("fingerprint").alias("point"), F.coalesce("component", "first").alias("component_id"))
-    return prints.join(points, F.col("fingerprint") == F.col("point")).select(
-        F.col("id").alias(id), "fingerprint", "component_id")
+    return prints.join(points, F.col("fingerprint") == F.col("point"), "left").select(
+        F.col("id").alias(id), "fingerprint", F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"))

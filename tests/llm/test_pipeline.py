@@ -25,3 +25,17 @@ def test_all_stages_run_on_stored_and_on_empty_tables(spark, scratch):
     assert corpus_pipeline.run(spark, folder).count() > 100
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_rows_without_id_and_repeated_rows(spark):
+    """Documents without an id keep their text; a repeated row stays once after deduplication."""
+    text = "a line of text that is long enough to compare\nanother line of text, also long enough"
+    rows = [(None, text), (None, None), (5, text), (5, text), (9, text.replace("compare", "compere")), (None, text)]
+    docs = spark.createDataFrame([(*r, "en", "web", 0, "x", 1) for r in rows], SCHEMA)
+    stages = dict(corpus_pipeline.STAGES)
+    found = lambda df: sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
+    cut = found(stages["line dedup"](spark, docs, ""))
+    assert cut == sorted([r for r in rows if r[0] != 9], key=str)
+    assert found(stages["SimHash near-dedup"](spark, docs.where("doc_id is null or doc_id = 5"), "")) == sorted([rows[0], rows[1], rows[2], rows[5]], key=str)
+    mixed = found(stages["mixing sources to target weights"](spark, docs, ""))
+    assert {r[0] for r in mixed} == {None, 5, 9} and len(mixed) <= 2 * len(rows)

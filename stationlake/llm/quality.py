@@ -1,13 +1,13 @@
 """Quality rules with risk-controlled cutoffs, in DataFrame functions only.
 
-Each rule scores a document (higher is worse) on a grid of a hundred steps. Labelled
-documents, which no rule was fitted to, decide per stratum and rule the strictest cutoff
-that still keeps good documents: going from lenient to strict, a cutoff passes while the
-exact binomial test rejects "it loses at least ``risk`` of the good ones". Testing in that
-fixed order needs no correction; the error budget is divided over strata and rules
-(Bonferroni), the risk over the rules of a stratum. With confidence ``1 - error`` every
-stratum loses less than ``risk`` of its good documents. A stratum with too few labels
-gets no cutoff and keeps all.
+Each rule scores a document (higher is worse) on a grid of a hundred steps. The scales are
+fixed beforehand, so the highest of the rule scores is one score with one cutoff per stratum.
+Labelled documents decide on the strictest cutoff that still keeps good documents: going from
+lenient to strict, a cutoff passes while the exact binomial test rejects "it loses at least
+``risk`` of the good ones". Testing in that fixed order needs no correction; the error budget
+is divided over the strata (Bonferroni). With confidence ``1 - error`` every stratum loses
+less than ``risk`` of its good documents. A stratum with fewer than
+``log(error / strata) / log(1 - risk)`` good labels gets no cutoff and keeps all.
 """
 
 from __future__ import annotations
@@ -81,22 +81,21 @@ def allowed_losses(n: Column, risk: float, error: float | Column) -> Column:
 
 
 def select_cutoffs(labelled: DataFrame, stratum: str, good: str, risk: float = 0.01, error: float = 0.05) -> DataFrame:
-    """``stratum``, ``rule``, ``cutoff``: scores above the cutoff may be rejected.
+    """``stratum``, ``cutoff``: documents with a rule score above the cutoff may be rejected.
 
     ``labelled`` holds the measures of labelled documents and a boolean ``good`` (null: not
-    used). Rules without a safe cutoff have no row.
+    used). Strata without a safe cutoff have no row.
     """
-    rules = rule_scores()
-    scored = labelled.where(F.col(good)).select(F.col(stratum).alias("stratum"), F.explode(F.create_map(*[x for k, v in rules.items() for x in (F.lit(k), v)])).alias("rule", "score"))
-    steps = scored.groupBy("stratum", "rule", "score").agg(F.count("*").alias("n"))
-    group = Window.partitionBy("stratum", "rule")
-    steps = steps.select("stratum", "rule", "score", F.sum("n").over(group).alias("n"),
+    scored = labelled.where(F.col(good)).select(F.col(stratum).alias("stratum"), F.greatest(*rule_scores().values()).alias("score"))
+    steps = scored.groupBy("stratum", "score").agg(F.count("*").alias("n"))
+    group = Window.partitionBy("stratum")
+    steps = steps.select("stratum", "score", F.sum("n").over(group).alias("n"),
                          (F.sum("n").over(group.orderBy(F.desc("score"))) - F.col("n")).alias("lost"))
-    totals = steps.groupBy("stratum", "rule").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("score", "lost"))).alias("steps"))
-    tests = F.count("*").over(Window.partitionBy(F.lit(0)))  # at most one row per stratum and rule
-    totals = totals.withColumn("error", error / tests).withColumn("allowed", allowed_losses(F.col("n"), risk / len(rules), F.col("error")))
+    totals = steps.groupBy("stratum").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("score", "lost"))).alias("steps"))
+    tests = F.count("*").over(Window.partitionBy(F.lit(0)))  # at most one row per stratum
+    totals = totals.withColumn("error", error / tests).withColumn("allowed", allowed_losses(F.col("n"), risk, F.col("error")))
     safe = F.filter("steps", lambda s: s["lost"] <= F.col("allowed"))
-    return totals.select(F.col("stratum").alias(stratum), "rule", F.get(safe, F.lit(0))["score"].alias("cutoff")).where("cutoff is not null")
+    return totals.select(F.col("stratum").alias(stratum), F.get(safe, F.lit(0))["score"].alias("cutoff")).where("cutoff is not null")
 
 
 def judge(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", stratum: str = "lang",
@@ -113,10 +112,9 @@ def judge(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     measured = measured.withColumn("base_failed", base_failed)
     good = labels.select(F.col(id).alias("of"), (F.col(quality) == 1).alias("good"))
     labelled = measured.where("not base_failed").join(good, F.col("id") == F.col("of"))
-    cutoffs = select_cutoffs(labelled, "stratum", "good", risk, error)
-    cutoffs = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")).withColumnRenamed("stratum", "in")
+    cutoffs = select_cutoffs(labelled, "stratum", "good", risk, error).withColumnRenamed("stratum", "in")
     judged = measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("in")), "left")
-    failed = F.array_compact(F.array(*[F.when(x > F.col("cutoffs")[k], F.lit(k)) for k, x in rule_scores().items()]))
+    failed = F.array_compact(F.array(*[F.when(x > F.col("cutoff"), F.lit(k)) for k, x in rule_scores().items()]))
     judged = judged.withColumn("failed_rules", failed)
     return judged.select(F.col("id").alias(id), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "failed_rules", (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept"))

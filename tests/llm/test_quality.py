@@ -56,3 +56,13 @@ def test_rules_reject_junk_but_spare_good_documents_of_each_stratum(spark):
     unlabelled = quality.judge(docs, labels.where("false"))
     assert unlabelled.where("kept").count() == 4100
     assert quality.judge(docs.where("false"), labels).count() == 0
+
+
+def test_five_hundred_good_labels_per_stratum_suffice_to_reject_junk(spark):
+    """Made-up texts in four strata, a tenth of each full of symbols."""
+    rows = [(i, " ".join(f"word{i}x{k}" for k in range(60)) + "#" * (200 if i % 10 == 0 else 0), "abcd"[i // 560]) for i in range(2240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 10 != 0)) for i in range(2240)], "doc_id long, quality int")
+    judged = {r["doc_id"]: r for r in quality.judge(docs, labels).collect()}
+    assert all(judged[i]["kept"] == (i % 10 != 0) for i in range(2240))
+    assert "symbols" in judged[0]["failed_rules"]

@@ -5,8 +5,9 @@ found is a protected entity. How much a term reveals about an entity is estimate
 the whole corpus: the pointwise mutual information of term and entity over all distinct
 lines, as a share of the entity's own information. Terms above one threshold are
 generalised to their first letter, above a higher one removed, in every document that
-holds the entity. A pair needs ``support`` distinct lines, so that one line copied to many
-documents is one observation.
+holds the entity. Most personal data stands in a single line, so no pair is too rare to
+count; instead each term is given one more line, in which the entity is as likely as
+anywhere. A line copied to many documents is one observation.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ def in_order(spans: Column) -> Column:
     return F.transform(F.sort_array(ranked), lambda r: r["span"])
 
 
-def revealing_terms(docs: DataFrame, generalise: float = 0.7, remove: float = 0.9, support: int = 3, broadcast_rows: int = 1_000_000) -> DataFrame:
+def revealing_terms(docs: DataFrame, generalise: float = 0.7, remove: float = 0.9) -> DataFrame:
     """``entity``, ``term`` and ``action`` (``generalise`` or ``remove``) for the terms of
     ``docs`` (``id``, ``text``) that reveal an entity. Terms are runs of four or more
     letters in lower case."""
@@ -91,19 +92,17 @@ def revealing_terms(docs: DataFrame, generalise: float = 0.7, remove: float = 0.
     entities = F.array_distinct(F.transform("spans", lambda s: F.substring(F.col("line"), s["start"] + 1, s["end"] - s["start"])))
     holding = holding.select(F.explode(entities).alias("entity"), F.xxhash64("line").alias("place"), "line").dropDuplicates(["entity", "place"])
     holding = stored(holding, "entity-lines")
-    often = holding.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= support)
+    entities = holding.groupBy("entity").agg(F.count("*").alias("n_entity"))
     terms = F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(TERM), F.lit(0)))
-    pairs = holding.join(often, "entity").select("entity", "n_entity", F.explode(terms).alias("term")).where(~F.contains(F.lower("entity"), F.col("term")))
-    pairs = stored(pairs.groupBy("entity", "term", "n_entity").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support), "pairs")
-
-    known = bounded_broadcast(pairs.select(F.col("term").alias("known")).distinct(), broadcast_rows)
-    seen = lines.select(F.xxhash64("line").alias("place"), F.explode(terms).alias("term")).join(known, F.col("term") == F.col("known"), "semi")
-    # A sketch per term, not a row per term and line: frequent terms stand in most lines.
-    seen = seen.groupBy("term").agg(F.approx_count_distinct("place", 0.05).alias("n_term"))
-    total = lines.agg(F.approx_count_distinct(F.xxhash64("line"), 0.01)).first()[0]
-    information = F.log2(F.greatest(F.lit(total), F.col("n_entity") + 1) / F.col("n_entity"))
-    mutual = F.log2(F.lit(float(total)) * F.col("n_both") / (F.greatest("n_term", "n_both") * F.col("n_entity")))
-    share = mutual / information
+    pairs = holding.join(entities, "entity").select("entity", "n_entity", F.explode(terms).alias("term")).where(~F.contains(F.lower("entity"), F.col("term")))
+    pairs = pairs.groupBy("entity", "term", "n_entity").agg(F.count("*").alias("n_both"))
+
+    # The empty term stands for the line itself: its count is the number of distinct lines.
+    seen = lines.select("line").distinct().select(F.explode(F.concat(F.array(F.lit("")), terms)).alias("term"))
+    seen = stored(seen.groupBy("term").agg(F.count("*").alias("n_term")), "term-lines")
+    total = (seen.where("term = ''").first() or [None, 1])[1]
+    likely = F.col("n_entity") / F.greatest(F.lit(total), F.col("n_entity") + 1)
+    share = 1 - F.log2((F.col("n_both") + likely) / (F.col("n_term") + 1)) / F.log2(likely)
     action = F.when(share >= remove, "remove").when(share >= generalise, "generalise")
     return pairs.join(seen, "term").select("entity", "term", action.alias("action")).where("action is not null")
 
@@ -120,8 +119,12 @@ def sanitise(docs: DataFrame, id: str = "doc_id", text: str = "text", broadcast_
     entities = F.array_distinct(F.transform("base", lambda s: F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])))
     found = stored(found.select("id", in_order(F.col("base")).alias("base"), entities.alias("entities")), "personal-data")
 
-    terms = revealing_terms(docs, broadcast_rows=broadcast_rows, **thresholds).withColumnRenamed("entity", "of_entity")
-    terms = found.select(F.col("id").alias("of"), F.explode("entities").alias("entity")).join(terms, F.col("entity") == F.col("of_entity"))
+    # Only terms that a document has are looked up: a frequent entity has many in all.
+    revealing = stored(revealing_terms(docs, **thresholds), "revealing-terms")
+    holders = stored(found.where(F.size("entities") > 0).select(F.col("id").alias("of"), "entities").join(docs, F.col("of") == F.col("id")), "holders")
+    own = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    terms = holders.select("of", F.explode(own).alias("term")).join(revealing, "term")
+    terms = terms.join(holders.select("of", F.explode("entities").alias("entity")), ["of", "entity"], "semi")
     terms = terms.groupBy("of").agg(*[F.collect_set(F.when(F.col("action") == a, F.col("term"))).alias(a) for a in TERMS])
     terms = docs.join(bounded_broadcast(stored(terms, "document-terms"), broadcast_rows), F.col("id") == F.col("of"))
     listed = [find_spans(F.col("text"), kind, TERM, lambda m, a=a: F.array_contains(F.col(a), F.lower(m))) for a, kind in TERMS.items()]

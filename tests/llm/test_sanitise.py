@@ -51,3 +51,11 @@ def test_terms_that_reveal_an_entity_are_found_and_replaced(spark):
     clean = {r["doc_id"]: r["text"] for r in sanitise.redact(docs, found).collect()}
     assert clean[302] in ("<email> met ", "<email> met G*") and clean[300] == "Grendel alone" and clean[301] is None
     assert "about weather\nnothing" in clean[200]
+
+
+def test_a_term_beside_an_entity_of_a_single_line_is_found(spark):
+    """Made-up lines: an address and a rare name that stand together once, among common words."""
+    rows = [(i, f"common words about weather {'abcdefghij'[i % 10] * 4}") for i in range(400)]
+    rows = [(i, f"{text}\nnumber {i}") for i, text in rows] + [(900, "common words by Grendel kim.2@mail.example.com about weather\nGrendel")]
+    found = sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).where("size(spans) > 0").collect()
+    assert [(r["doc_id"], [tuple(s)[:2] for s in r["spans"]]) for r in found] == [(900, [(16, 23), (24, 46), (61, 68)])]

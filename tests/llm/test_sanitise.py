@@ -1,3 +1,4 @@
+import math
 import re
 
 from stationlake.llm import sanitise
@@ -59,3 +60,14 @@ def test_a_term_beside_an_entity_of_a_single_line_is_found(spark):
     rows = [(i, f"{text}\nnumber {i}") for i, text in rows] + [(900, "common words by Grendel kim.2@mail.example.com about weather\nGrendel")]
     found = sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).where("size(spans) > 0").collect()
     assert [(r["doc_id"], [tuple(s)[:2] for s in r["spans"]]) for r in found] == [(900, [(16, 23), (24, 46), (61, 68)])]
+
+
+def test_lines_with_a_term_are_counted_exactly(spark):
+    """Made-up lines: the term stands in as many lines as just keep it below the threshold, each
+    copied to several documents."""
+    letters = lambda i: "".join("abcdefghij"[int(d)] for d in f"{i:04}")
+    lines = ["Grendel kim.3@mail.example.com"] + [f"Grendel {letters(i)}" for i in range(299)] + [letters(i) for i in range(700)]
+    docs = spark.createDataFrame([(3 * i + k, line) for i, line in enumerate(lines) for k in range(3)], "id long, text string")
+    share = 1 - math.log2((1 + 1 / 1000) / 301) / math.log2(1 / 1000)
+    for threshold, found in ((share - 1e-6, 1), (share + 1e-6, 0)):
+        assert sanitise.revealing_terms(docs, generalise=threshold, remove=2.0).count() == found

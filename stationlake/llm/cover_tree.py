@@ -3,8 +3,9 @@
 Unit vectors have cosine at least ``c`` when they lie within ``sqrt(2 - 2 c)`` of each
 other. The upper levels of a cover tree, built from a bounded sample per label, are the
 cells: every vector lives in the cell of its nearest centre and is compared in each cell
-whose covering radius plus that distance reaches it. Cells beyond a size are dealt by hash
-to several tasks. In a task both sides get a cover tree (nested levels, radii halved) and
+whose covering radius plus that distance reaches it. The members of a cell and the vectors
+compared with them are both dealt by hash to parts of bounded size, and each pair of parts
+is a task. In a task both sides get a cover tree (nested levels, radii halved) and
 pairs of nodes are followed down: too far apart by their covering radii, they are dropped;
 near enough for all their members, they are counted whole; leaves are compared in double
 precision. Links leave a task as a count per vector and a star around the smallest id.
@@ -79,11 +80,11 @@ def _link(cosine: float):
     reach = float(np.sqrt(2 - 2 * cosine))
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        home = frame[frame["home"]]
+        home, frame = frame[frame["home"]], frame[~frame["home"]]
         asked, x, y = frame["first"].to_numpy(), _unit(frame["vector"]), _unit(home["vector"])
         homes, copies = home["first"].to_numpy(), home["copies"].to_numpy()
         links, edges = np.zeros(len(asked), np.int64), []
-        if len(homes):
+        if len(homes) and len(asked):
             trees = Node(x, np.arange(len(x)), 0, 2.0), Node(y, np.arange(len(y)), 0, 2.0)
             for a, b, whole in _traverse(*trees, reach):
                 if whole:
@@ -158,18 +159,33 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddin
     bounds = {(k, c): (radius, -(-n // (2 * per_cell))) for k, c, radius, n in found}
     reach = float(np.sqrt(2 - 2 * cosine)) + SLACK
 
+    def asking(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for k, _, away, _ in cells(frame):
+                radii = np.array([bounds.get((k, c), (-np.inf,))[0] for c in range(away.shape[1])])
+                yield pd.DataFrame({"label": k, "cell": np.arange(len(radii)), "n": (away <= radii + reach).sum(0)})
+
+    near = points.mapInPandas(asking, "label string, cell long, n long").groupBy("label", "cell").agg(F.sum("n")).collect()
+    blocks = {(k, c): -(-n // (2 * per_cell)) for k, c, n in near}
+
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for k, group, away, own in cells(frame):
+                dealt = pd.util.hash_array(group["first"].to_numpy()).astype(np.int64) & (2**62 - 1)
                 for c in range(away.shape[1]):
-                    radius, parts = bounds.get((k, c), (0.0, 0))
-                    near = group[away[:, c] <= radius + reach]
-                    mine = own[away[:, c] <= radius + reach] == c
-                    for part in range(parts):
-                        yield near.assign(cell=c, part=part, home=mine & (near["first"].to_numpy() % parts == part))
-
-    visits = points.mapInPandas(visit, "label string, vector array<double>, first long, copies long, cell long, part long, home boolean")
-    linked = stored(visits.groupBy("label", "cell", "part").applyInPandas(_link(cosine), "a long, b long, links long"), "links")
+                    if (k, c) not in bounds:
+                        continue
+                    radius, parts = bounds[k, c]
+                    sides = (True, own == c, parts, blocks[k, c]), (False, away[:, c] <= radius + reach, blocks[k, c], parts)
+                    for home, chosen, mine, others in sides:
+                        rows, step = np.flatnonzero(chosen), max(1, 10_000 // others)
+                        for at in range(0, len(rows), step):
+                            row = np.repeat(rows[at : at + step], others)
+                            place, other = dealt[row] % mine, np.arange(len(row)) % others
+                            yield group.iloc[row].assign(cell=c, part=place if home else other, block=other if home else place, home=home)
+
+    visits = points.mapInPandas(visit, "label string, vector array<double>, first long, copies long, cell long, part long, block long, home boolean")
+    linked = stored(visits.groupBy("label", "cell", "part", "block").applyInPandas(_link(cosine), "a long, b long, links long"), "links")
     classes = components(linked.where("links = 0"))
     counts = linked.groupBy("a").agg(F.sum("links").alias("links"))
     points = points.join(counts, F.col("first") == F.col("a"), "left").join(classes, F.col("first") == F.col("node"), "left")

@@ -1,5 +1,6 @@
 import numpy as np
 
+from stationlake.llm import cover_tree
 from stationlake.llm.cover_tree import near_vectors
 
 
@@ -36,3 +37,23 @@ def test_links_and_classes_match_all_pairs(spark):
         assert found.pop(9008) == (1, 9008) and found.pop(9009) == (1, 9008)  # lengths do not matter
         assert found == expected
     assert near_vectors(df.where("false")).count() == 0
+
+
+def test_both_sides_of_a_comparison_are_bounded(spark, monkeypatch):
+    """Scattered vectors of one label, all within reach of every cell."""
+    link = cover_tree._link
+
+    def bounded(cosine):
+        run = link(cosine)
+
+        def checked(frame):
+            assert len(frame) <= 200, len(frame)
+            return run(frame)
+
+        return checked
+
+    monkeypatch.setattr(cover_tree, "_link", bounded)
+    vectors = np.random.default_rng(4).standard_normal((1000, 32))
+    df = spark.createDataFrame([(i, [float(x) for x in v], 1) for i, v in enumerate([*vectors, vectors[0] + 0.01])], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(df, per_cell=30).collect()}
+    assert found == {i: (int(i in (0, 1000)), i % 1000) for i in range(1001)}

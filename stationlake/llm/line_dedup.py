@@ -8,8 +8,9 @@ line, at a place that both lengths bound. Each line so has one index key per seg
 few probe keys per shorter length; only lines that share a key are compared, by a banded
 bit-parallel edit distance.
 
-Keys are sorted, not joined: a run of equal keys is passed on as its lines, in blocks of a
-fixed size, never as all their pairs.
+Keys are sorted, not joined: a run of equal keys is passed on as its lines, never as all their
+pairs. Its lines are numbered into blocks of a fixed size, and each pair of blocks is compared
+by itself, so a segment that very many lines share is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -118,31 +119,51 @@ def _lines(edits: int, min_chars: int):
     return run
 
 
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_keys(size: int):
     """Of rows (key, probe, id, line) sorted in that order, those whose key a line's own
-    segment and another line have, once for each block of own segments they are due in."""
-    last, key, own = None, None, 0
-    names = ["key", "block", "home", "id", "line"]
-    for batch in batches:
-        rows = batch if last is None else pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-        keys = rows.column(0).to_numpy()
-        last = rows.slice(len(keys) - 1)
-        pair = keys[1:] == keys[:-1]
-        # The last row waits for the next batch: its key may go on there.
-        keep = np.flatnonzero((pair | np.concatenate([[keys[0] == key], pair[:-1]])) if len(pair) else [])
-        out = []
-        for k, probe, doc, line in zip(*(c.to_pylist() for c in rows.take(pa.array(keep, pa.int64())).columns), strict=True):
-            if k != key:
-                key, own = k, 0
-            blocks = own // BLOCK + 1 if not probe else -(-own // BLOCK)
-            out += [(k, b, not probe and b == blocks - 1, doc, line) for b in range(blocks)]
-            own += not probe
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*out, strict=True)) or [[]] * 5, (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int32()), strict=True)], names=names)
-    if last is not None and last.num_rows and last.column(0)[0].as_py() == key and own:
-        k, probe, doc, line = (c[0].as_py() for c in last.columns)
-        blocks = own // BLOCK + 1 if not probe else -(-own // BLOCK)
-        out = [(k, b, not probe and b == blocks - 1, doc, line) for b in range(blocks)]
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int32()), strict=True)], names=names)
+    segment and another line have, with the block of ``size`` lines of the key they are in."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, key, own, n = None, None, False, 0
+        names, types = ["key", "block", "own", "id", "line"], (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int32())
+
+        def numbered(rows: list[tuple]) -> pa.RecordBatch:
+            nonlocal key, own, n
+            out = []
+            for k, probe, doc, line in rows:
+                if k != key:
+                    key, own, n = k, False, 0
+                own |= not probe
+                if own:
+                    out.append((k, n // size, not probe, doc, line))
+                    n += 1
+            return pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*out, strict=True)) or [[]] * 5, types, strict=True)], names=names)
+
+        for batch in batches:
+            rows = batch if last is None else pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+            keys = rows.column(0).to_numpy()
+            last = rows.slice(len(keys) - 1)
+            pair = keys[1:] == keys[:-1]
+            # The last row waits for the next batch: its key may go on there.
+            keep = np.flatnonzero((pair | np.concatenate([[keys[0] == key], pair[:-1]])) if len(pair) else [])
+            yield numbered(list(zip(*(c.to_pylist() for c in rows.take(pa.array(keep, pa.int64())).columns), strict=True)))
+        if last is not None and last.num_rows and last.column(0)[0].as_py() == key:
+            yield numbered([tuple(c[0].as_py() for c in last.columns)])
+
+    return run
+
+
+def _block_pairs(rows: DataFrame, shared: DataFrame, broadcast_rows: int) -> DataFrame:
+    """``rows`` once for each pair (``low``, ``high``) of blocks of their key that has their
+    own block and, in ``low``, a line's own segment."""
+    long = shared.groupBy(F.col("key").alias("of")).agg(F.max("block").alias("last"), F.max(F.when(F.col("own"), F.col("block"))).alias("last_own"))
+    long = bounded_broadcast(stored(long.where("last > 0"), "long-keys"), broadcast_rows)
+    zero = F.lit(0).cast("long")
+    rows = rows.join(long, F.col("key") == F.col("of"), "left")
+    other = F.explode(F.sequence(zero, F.coalesce("last", zero))).alias("other")
+    rows = rows.select("key", "block", "own", "id", "line", "text", "last_own", other)
+    rows = rows.where(F.least("block", "other") <= F.coalesce("last_own", zero))
+    return rows.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "own", "id", "line", "text")
 
 
 def _letters(line: str) -> int:
@@ -152,16 +173,18 @@ def _letters(line: str) -> int:
 
 
 def _compare(edits: int):
-    """Lines of one key and block, in order: those within reach of an earlier one."""
+    """Lines of one key and pair of blocks, in order: those within reach of an earlier one.
+    Lines of the same block are compared only where it is paired with itself."""
 
     def later(group: pd.DataFrame) -> list[bool]:
-        text, home = group["text"].tolist(), group["home"].to_numpy()
+        text, own, block = group["text"].tolist(), group["own"].to_numpy(), group["block"].to_numpy()
+        alone = group["low"].iloc[0] == group["high"].iloc[0]
         if len(text) < 9:
-            return [any((home[i] or home[j]) and within(text[j], text[i], edits) for j in range(i)) for i in range(len(text))]
+            return [any((own[i] or own[j]) and (alone or block[i] != block[j]) and within(text[j], text[i], edits) for j in range(i)) for i in range(len(text))]
         length, letters = np.array([len(t) for t in text]), np.array([_letters(t) for t in text], np.uint64)
         gone = []
         for i, t in enumerate(text):
-            near = (np.abs(length[:i] - length[i]) <= edits) & (np.bitwise_count(letters[:i] ^ letters[i]) <= 2 * edits) & (home[:i] | home[i])
+            near = (np.abs(length[:i] - length[i]) <= edits) & (np.bitwise_count(letters[:i] ^ letters[i]) <= 2 * edits) & (own[:i] | own[i]) & (alone | (block[:i] != block[i]))
             gone.append(any(within(text[j], t, edits) for j in np.flatnonzero(near)))
         return gone
 
@@ -169,8 +192,8 @@ def _compare(edits: int):
         waiting = None
         for frame in frames:
             frame = frame if waiting is None else pd.concat([waiting, frame], ignore_index=True)
-            frame = frame.drop_duplicates(["key", "block", "id", "line"], ignore_index=True)  # from repeated rows
-            keys = frame[["key", "block"]].to_numpy()
+            frame = frame.drop_duplicates(["key", "low", "high", "id", "line"], ignore_index=True)  # from repeated rows
+            keys = frame[["key", "low", "high"]].to_numpy()
             starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)])) if len(frame) else np.zeros(1, np.int64)
             waiting = frame.iloc[starts[-1] :]
             gone = [g for a, b in zip(starts, starts[1:], strict=False) for g in later(frame.iloc[a:b])]
@@ -196,13 +219,13 @@ def kept_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", max_edit
     first = stored(lines.groupBy("digest").agg(F.min(F.struct("id", "line", "keys")).alias("first")).select("first.*"), "lines")
     keys = first.select("id", "line", F.posexplode("keys").alias("n", "key"))
     keys = keys.select("key", (F.col("n") > max_edits).alias("probe"), "id", "line").repartition("key").sortWithinPartitions("key", "probe", "id", "line")
-    shared = stored(keys.mapInArrow(_shared_keys, "key long, block long, home boolean, id long, line int"), "shared-keys")
+    shared = stored(keys.mapInArrow(_shared_keys(BLOCK), "key long, block long, own boolean, id long, line int"), "shared-keys")
 
     wanted = shared.groupBy(F.col("id").alias("of")).agg(F.collect_set("line").alias("wanted"))
     found = docs.join(bounded_broadcast(wanted, broadcast_rows), F.col("id") == F.col("of"))
     found = found.select("id", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.array_contains("wanted", F.col("line"))).drop("wanted")
-    rows = shared.join(found, ["id", "line"]).select("key", "block", "home", "id", "line", "text")
-    rows = rows.repartition("key", "block").sortWithinPartitions("key", "block", "id", "line")
+    rows = _block_pairs(shared.join(found, ["id", "line"]), shared, broadcast_rows)
+    rows = rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "id", "line")
     near = rows.mapInPandas(_compare(max_edits), "id long, line int").distinct()
     kept = first.join(near, ["id", "line"], "anti").groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("kept"))
     return kept.withColumnRenamed("id", id)

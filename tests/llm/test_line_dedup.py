@@ -61,3 +61,25 @@ def test_kept_lines_match_a_comparison_with_all_earlier_lines(spark, monkeypatch
     assert set(left) == set(expected) and left[2000] == "same\n\n "
     assert line_dedup.kept_lines(docs.where("false")).count() == 0
     assert spark.createDataFrame(documents(6), SCHEMA).transform(line_dedup.kept_lines).count() > 0
+
+
+def test_lines_that_share_a_segment_are_compared_in_bounded_groups(spark, monkeypatch):
+    """Made-up lines with one beginning and differing ends; the last is near the first."""
+    compare = line_dedup._compare
+
+    def bounded(edits):
+        run = compare(edits)
+
+        def checked(frames):
+            for frame in frames:
+                assert (frame.groupby(["key", "low", "high"]).size() <= 40).all()
+                yield from run(iter([frame]))
+
+        return checked
+
+    monkeypatch.setattr(line_dedup, "BLOCK", 20)
+    monkeypatch.setattr(line_dedup, "_compare", bounded)
+    rng = random.Random(7)
+    lines = ["the same beginning of a line " + "".join(rng.choices("abcdefghijklmnop", k=30)) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate([*lines, lines[0][:-1] + "z"])), "doc_id long, text string")
+    assert {r["doc_id"] for r in line_dedup.kept_lines(docs).collect()} == set(range(150))

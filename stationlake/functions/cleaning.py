@@ -54,6 +54,12 @@ def null_marker(c, marker: int = MISSING_MARKER) -> Column:
     return F.when(col != F.lit(marker), col)
 
 
+def measured(c, marker: int = MISSING_MARKER) -> Column:
+    """NULL where a stored double is the missing marker or NaN."""
+    col = _col(c)
+    return F.when((col != F.lit(marker)) & ~F.isnan(col), col)
+
+
 def clean_int_text(text, marker: int = MISSING_MARKER, exact_sentinel: bool = False) -> Column:
     """Quality-code field: parse_int, then the missing marker becomes NULL.
 

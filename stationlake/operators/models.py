@@ -43,19 +43,11 @@ def fit_tmk_from_extremes(obs: DataFrame, marker: int = MISSING_MARKER) -> DataF
     )
 
 
-def fill_tmk(obs: DataFrame, model: dict, marker: int = MISSING_MARKER,
-             skip_marked_extremes: bool = False) -> DataFrame:
-    """Rows whose tmk is missing (NULL or the marker) but whose txk and tnk are not
-    NULL, with tmk_filled from the fitted coefficients (three numbers).
-
-    txk and tnk are taken as stored; ``skip_marked_extremes`` also leaves out rows
-    whose txk or tnk holds the missing marker, which would give meaningless fills.
-    """
-    tmk = null_marker("tmk", marker)
-    txk, tnk = F.col("txk"), F.col("tnk")
-    if skip_marked_extremes:
-        txk, tnk = null_marker("txk", marker), null_marker("tnk", marker)
+def fill_tmk(obs: DataFrame, model: dict, marker: int = MISSING_MARKER) -> DataFrame:
+    """Rows whose tmk is missing (NULL or the marker) but whose txk and tnk are not, with
+    tmk_filled from the fitted coefficients (three numbers; NULL ones give NULL)."""
+    tmk, txk, tnk = (null_marker(c, marker) for c in ("tmk", "txk", "tnk"))
     rows = obs.where(tmk.isNull() & txk.isNotNull() & tnk.isNotNull())
     filled = (F.lit(model["intercept"]) + F.lit(model["b_txk"]) * F.col("txk")
               + F.lit(model["b_tnk"]) * F.col("tnk"))
-    return rows.select("sid", "date", "txk", "tnk", filled.alias("tmk_filled"))
+    return rows.select("sid", "date", "txk", "tnk", filled.cast("double").alias("tmk_filled"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import approx, climate, models, observations, quality, runs, statistics
+from stationlake.operators import approx, climate, models, observations, quality, rainfall, runs, statistics
 from stationlake.operators.tables import remove_rows as _remove_rows
 from stationlake.operators.tables import row_mean as _row_mean
 from stationlake.sources.tables import read_observations, read_stations, table_path
@@ -222,6 +222,16 @@ def approx_station_days(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_days(observations_of(spark, base))
 
 
+def drought_index(spark: SparkSession, base: str) -> DataFrame:
+    """Three-month Standardised Precipitation Index of every station and month."""
+    return rainfall.precipitation_index(rainfall.monthly_rain(observations_of(spark, base)))
+
+
+def rain_return_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Daily rain each station must expect once in 10, 50 and 100 years."""
+    return rainfall.return_levels(rainfall.rain_days(observations_of(spark, base)))
+
+
 # Jobs of this module that run on a folder of tables.
 JOBS = [
     "parquet_scan",
@@ -258,4 +268,6 @@ JOBS = [
     "station_day_values",
     "monthly_normals",
     "frost_dates",
+    "drought_index",
+    "rain_return_levels",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.moments import STAT_COLUMNS
 from stationlake.functions.text import trim_ascii
-from stationlake.operators import catalog, records, release, spatial, statistics
+from stationlake.operators import catalog, homogeneity, records, release, spatial, statistics
 from stationlake.operators.joins import bounded_broadcast
 from stationlake.operators.tables import append_rows as _append_rows
 from stationlake.operators.tables import preview_rows as _preview_rows
@@ -186,6 +186,20 @@ def neighbour_consistency(spark: SparkSession, base: str, radius_km: float = 50.
     ).select("sid", "date", "tmk", "neighbour_median", "neighbours")
 
 
+def station_homogeneity(spark: SparkSession, base: str, radius_km: float = 100.0) -> DataFrame:
+    """Where each station's monthly temperature jumps against that of the neighbour within
+    100 km with which it shares the most months."""
+    months = cut_lineage(homogeneity.monthly_means(observations_of(spark, base)))
+    near = spatial.neighbours_within(positions_of(spark, base), radius_km).select("sid", "neighbour_sid")
+    return homogeneity.breaks(months, cut_lineage(homogeneity.best_partners(months, near)), max_stations=MAX_STATION_ROWS)
+
+
+def national_temperature_series(spark: SparkSession, base: str) -> DataFrame:
+    """Nationwide temperature change from year to year, free of changes in the network."""
+    return homogeneity.national_series(homogeneity.monthly_means(observations_of(spark, base)), positions_of(spark, base),
+                                       max_stations=MAX_STATION_ROWS)
+
+
 def append_rows(spark: SparkSession, base: str) -> DataFrame:
     """Stored catalogue rows plus the parsed release rows, duplicates kept."""
     rel = release_rows_of(spark, base).select(*STATION_COLUMNS)
@@ -232,4 +246,6 @@ JOBS = [
     "append_rows",
     "catalog_release_diff",
     "station_history_scd",
+    "station_homogeneity",
+    "national_temperature_series",
 ]

@@ -5,4 +5,4 @@ m AS (SELECT count(*) AS rows, avg(y) AS my, avg(x1) AS m1, avg(x2) AS m2, var_p
 b AS (SELECT *, (c1y * v2 - c2y * c12) / (v1 * v2 - c12 * c12) AS b_txk, (c2y * v1 - c1y * c12) / (v1 * v2 - c12 * c12) AS b_tnk FROM m),
 f AS (SELECT my - b_txk * m1 - b_tnk * m2 AS intercept, b_txk, b_tnk, (b_txk * c1y + b_tnk * c2y) / vy AS r2, rows FROM b)
 SELECT o.sid, o.date, o.txk, o.tnk, f.intercept + f.b_txk * o.txk + f.b_tnk * o.tnk AS tmk_filled
-FROM obs_history o, f WHERE (o.tmk IS NULL OR o.tmk = -999) AND o.txk IS NOT NULL AND o.tnk IS NOT NULL
+FROM obs_history o, f WHERE (o.tmk IS NULL OR o.tmk = -999) AND o.txk <> -999 AND o.tnk <> -999

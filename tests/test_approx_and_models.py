@@ -49,5 +49,5 @@ def test_regression_matches_numpy_and_fill(spark):
     r2 = 1 - (resid @ resid) / ((tmk - tmk.mean()) @ (tmk - tmk.mean()))
     assert np.allclose([fit["intercept"], fit["b_txk"], fit["b_tnk"], fit["r2"]], [*beta, r2], rtol=1e-9)
     assert fit["rows"] == 500
-    assert len(fill_tmk(df, fit).collect()) == 3
-    assert len(fill_tmk(df, fit, skip_marked_extremes=True).collect()) == 2
+    # a marked extreme is no value to estimate from
+    assert sorted(r.txk for r in fill_tmk(df, fit).collect()) == [20.0, 22.0]

@@ -36,7 +36,7 @@ def main(argv=None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"stationlake {args.job}").getOrCreate()
     report = replace_table(jobs[args.job](spark, args.folder), args.output)
-    print(f"{args.job}: {report.rows_written} rows written to {report.path} (version {report.version})")
+    print(f"{args.job}: {report.rows_written} rows written to {report.path}")
     return 0
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.cleaning import null_marker
 from stationlake.functions.moments import five_statistics
+from stationlake.functions.text import trim_ascii
+from stationlake.operators.catalog import current_rows
 from stationlake.operators.joins import bounded_broadcast
 from stationlake.schemas import MISSING_MARKER
 
@@ -69,3 +71,14 @@ def station_report(stations: DataFrame, obs: DataFrame, measure: str = "tmk",
         "sid", "wsname", "tavg", "tvar", "tskewness", "tkurtosis",
         F.coalesce(F.col("tcount"), F.lit(0).cast("bigint")).alias("tcount"),
     )
+
+
+def station_overview(stations: DataFrame, obs: DataFrame, max_stations: int = 100_000) -> DataFrame:
+    """One row per catalogued sid: name and state of its current catalogue row, the date of
+    its last observation and the five tmk statistics (tcount 0 if it has none)."""
+    names = stations.withColumns({"wsname": trim_ascii("wsname"), "state": trim_ascii("state")})
+    listed = bounded_broadcast(current_rows(names, ("wsname", "state")).select("sid", "wsname", "state"), max_stations)
+    found = obs.groupBy("sid").agg(F.max("date").alias("last_date"), *five_statistics(_measure("tmk", MISSING_MARKER)))
+    joined = found.join(listed, "sid", "right")
+    return joined.select("sid", "wsname", "state", "last_date", "tavg", "tvar", "tskewness", "tkurtosis",
+                         F.coalesce("tcount", F.lit(0).cast("bigint")).alias("tcount"))

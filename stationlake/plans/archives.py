@@ -9,6 +9,7 @@ from stationlake.functions.text import trim_ascii
 from stationlake.operators import cleaning, records
 from stationlake.schemas import (
     DOUBLE_COLUMNS,
+    OBSERVATION_COLUMNS,
     OBSERVATION_HEADER_MARKER,
     QUALITY_COLUMNS,
     observation_fields,
@@ -87,6 +88,17 @@ def problems_from_scan(scan: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def checked_scan(scan: DataFrame, keep=()) -> DataFrame:
+    """Everything a scan found, once: typed observation columns, ``path``, ``member``,
+    ``line_no``, the ``keep`` columns, and for what gives no row its ``reason`` and ``text``."""
+    found = scan.where((F.col("kind") == "line") | F.col("problem").isNotNull()).select(
+        *LINE_KEYS, *keep, F.col("problem").alias("unreadable"), F.coalesce("value", F.lit("")).alias("value"))
+    checked = records.checked_observation_lines(found)
+    reason = F.coalesce("unreadable", "problem")
+    text = F.when(F.col("problem").isNotNull() & F.col("unreadable").isNull(), F.col("value"))
+    return checked.select(*OBSERVATION_COLUMNS, *LINE_KEYS, *keep, reason.alias("reason"), text.alias("text"))
+
+
 def validate_archives(spark: SparkSession, base: str) -> DataFrame:
     """Every problem that keeps an archive or a line from loading."""
     return problems_from_scan(scan_of(spark, base, lone_cr=False))

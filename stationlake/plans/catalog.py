@@ -169,17 +169,21 @@ def neighbour_consistency(spark: SparkSession, base: str, radius_km: float = 50.
 
     The station-days are shuffled once, by date. Each is then sent to its station and to
     the neighbours within that partition, where a day's values meet: a group holds at
-    most one value per neighbour.
+    most one value per neighbour and is sorted as a small array. The number of partitions
+    is given, as the work lies in the values sent and not in the bytes shuffled.
     """
     near = cut_lineage(spatial.neighbours_within(positions_of(spark, base), radius_km).select("sid", "neighbour_sid"))
     itself = near.select("sid", F.col("sid").alias("neighbour_sid")).distinct()
-    days = days_of(spark, base).where(F.col("tmk").isNotNull()).select("sid", "date", "tmk").repartition("date")
+    days = days_of(spark, base).where(F.col("tmk").isNotNull()).select("sid", "date", "tmk")
+    days = days.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "date")
     own = F.col("neighbour_sid") == F.col("sid")
     per = _neighbour_values(days, near.unionByName(itself)).groupBy("sid", "date").agg(
         F.max(F.when(own, F.col("ntmk"))).alias("tmk"),
-        F.median(F.when(~own, F.col("ntmk"))).alias("neighbour_median"),
-        F.count(F.when(~own, F.col("ntmk"))).cast("int").alias("neighbours"),
+        F.sort_array(F.collect_list(F.when(~own, F.col("ntmk")))).alias("near"),
     )
+    n = F.size("near")
+    middle = (F.get("near", F.floor((n - 1) / 2).cast("int")) + F.get("near", F.floor(n / 2).cast("int"))) / 2
+    per = per.select("sid", "date", "tmk", middle.alias("neighbour_median"), n.alias("neighbours"))
     return per.where(
         (F.col("neighbours") >= min_neighbours)
         & (F.abs(F.col("tmk") - F.col("neighbour_median")) > max_departure)

@@ -1,11 +1,5 @@
 """Table writers."""
 
-from stationlake.sinks.parquet import (
-    WriteReport,
-    append_table,
-    compact_table,
-    latest_commit,
-    replace_table,
-)
+from stationlake.sinks.parquet import WriteReport, append_table, publish, replace_table, table_folders, write_data
 
-__all__ = ["WriteReport", "append_table", "compact_table", "latest_commit", "replace_table"]
+__all__ = ["WriteReport", "append_table", "publish", "replace_table", "table_folders", "write_data"]

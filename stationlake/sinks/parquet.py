@@ -1,198 +1,140 @@
-"""Parquet table writes that readers never see half done.
+"""Parquet tables that readers never see half written.
 
-A table written here is a folder holding data folders and a ``_commits`` log:
+Spark writes every load into a new folder inside the table's folder. Which folders make up
+the table is said by one small pointer file, ``_current``: it is written beside and then
+renamed into place once the data is complete. Readers (``sources.tables.read_table``) see
+the old table or the new one, and a run that fails leaves the old pointer. Several tables
+can be written first and published together.
 
-    target/_commits/00000000000000000001.json   {"dirs": ["_d...-a1b2"], "mode": ...}
-    target/_d20270109T101500-a1b2/part-....parquet
-
-Each write first lands its Parquet files in a new data folder, and only then creates
-the next commit file, which names every data folder of the new table version. The
-commit file is created exclusively, so two writers cannot both claim one version.
-Readers (``sources.tables.read_table``) take the latest commit, so they see the old
-table or the new one, never a partial write: a run that fails before its commit
-leaves the previous version as the current one. Data folders start with ``_``, which
-Spark's file listing skips, so a plain Parquet read of the folder finds no stray rows.
-
-Commits also record, per writer id, the last batch number applied, which makes
-replayed streaming batches idempotent.
-
-Old versions stay on storage; nothing here deletes a path that came from a caller.
+Data folders start with ``_``, which Spark's file listing skips. Earlier data stays on
+storage. One job at a time may write a table.
 """
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.session import hadoop_path
 
-COMMIT_DIR = "_commits"
+POINTER = "_current"
 
 
 @dataclass
 class WriteReport:
-    """What a write did: the table path, its new version and the rows written."""
+    """What a write did: the table path, the folder its rows went to and their number."""
 
     path: str
-    version: int
+    folder: str
     rows_written: int
 
 
-def _commit_names(spark, target: str) -> list[str]:
-    fs, p = hadoop_path(spark, f"{target}/{COMMIT_DIR}")
+def table_folders(spark: SparkSession, target: str) -> list[str] | None:
+    """The data folders of the table at ``target``, or None if nothing was published there."""
+    fs, p = hadoop_path(spark, f"{target}/{POINTER}")
     if not fs.exists(p):
-        return []
-    return sorted(
-        s.getPath().getName()
-        for s in fs.listStatus(p)
-        if s.getPath().getName().endswith(".json")
-    )
-
-
-def _read_commit(spark, target: str, name: str) -> dict | None:
-    fs, p = hadoop_path(spark, f"{target}/{COMMIT_DIR}/{name}")
+        return None
     stream = fs.open(p)
     try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        return json.loads(text)
-    except ValueError:
-        return None
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
     finally:
         stream.close()
 
 
-def latest_commit(spark, target: str) -> tuple[int, dict] | None:
-    """(version, commit) of the newest readable commit of a table, or None."""
-    for name in reversed(_commit_names(spark, target)):
-        commit = _read_commit(spark, target, name)
-        if commit is not None:
-            return int(name.split(".")[0]), commit
-    return None
+def publish(spark: SparkSession, target: str, folders: list[str]) -> None:
+    """Make ``folders`` the content of the table at ``target``, in one rename."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs, aside = hadoop_path(spark, f"{target}/{POINTER}.{uuid.uuid4().hex}")
+    out = fs.create(aside, False)
+    try:
+        out.write(bytearray("\n".join(folders).encode()))
+    finally:
+        out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(aside.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(aside, hadoop_path(spark, f"{target}/{POINTER}")[1], options)
 
 
-def observed_rows(obs: Observation) -> int:
-    """The row count an ``Observation`` collected; 0 when the plan ran no task at all
-    (an empty input can leave no partitions, and then no metrics are sent)."""
+def observed_rows(obs: Observation, name: str = "rows") -> int:
+    """A count that an ``Observation`` collected; 0 when the plan ran no task at all (an
+    empty input can leave no partitions, and then no metrics are sent)."""
     try:
-        value = obs.get.get("rows")
+        value = obs.get.get(name)
     except Exception:
         return 0
     return int(value or 0)
 
 
-def _new_data_dir() -> str:
-    return f"_d{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-
-
-def _write_commit(spark, target: str, version: int, commit: dict) -> None:
-    fs, p = hadoop_path(spark, f"{target}/{COMMIT_DIR}/{version:020d}.json")
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(json.dumps(commit).encode("utf-8")))
-    finally:
-        out.close()
+def new_folder(label: str = "d") -> str:
+    """A fresh name for a data folder."""
+    return f"_{label}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
-def _is_torn(spark, target: str, version: int) -> bool:
-    """Whether a writer died while creating this commit: the file is there but unreadable,
-    and still is after the moment a live writer would need to finish it."""
-    name = f"{version:020d}.json"
-    for pause in (0, 1):
-        time.sleep(pause)
-        if name not in _commit_names(spark, target) or _read_commit(spark, target, name) is not None:
-            return False
-    return True
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a data folder that the calling job has made in this run."""
+    fs, p = hadoop_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
 
 
-def _has_plain_files(spark, target: str) -> bool:
-    """Whether Parquet files lie in the table's folder itself, outside any commit."""
-    fs, p = hadoop_path(spark, target)
-    return bool(fs.exists(p)) and any(
-        not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p)
-    )
+def write_data(df: DataFrame, target: str, sort_by=None, cluster_by=None, partitions: int | None = None,
+               label: str = "d") -> WriteReport:
+    """Write ``df`` into a new data folder of ``target`` that no reader sees until it is
+    published. A failed write removes its folder.
 
-
-def _write_version(df: DataFrame, target: str, mode: str, sort_by, cluster_by, partitions,
-                   txn: tuple[str, int] | None = None) -> WriteReport:
-    spark = df.sparkSession
-    previous = latest_commit(spark, target)
-    version = (previous[0] + 1) if previous else 1
-    while _is_torn(spark, target, version):
-        version += 1
-    plain = previous is None and _has_plain_files(spark, target)
-    if plain and mode != "append":
-        raise ValueError(f"{target} is a plain Parquet table: its files would stay visible to "
-                         "other readers; write to a new path")
-    txns = dict(previous[1].get("txns", {})) if previous else {}
-    if txn is not None and txns.get(txn[0], -1) >= txn[1]:
-        # this writer already committed this batch: a replay after a failure
-        return WriteReport(target, previous[0], 0)
-    data_dir = _new_data_dir()
-    out = df
+    ``cluster_by`` range-partitions the rows on those keys, so each file has a narrow key
+    range and a hot key spreads over several files; ``sort_by`` sorts within files.
+    """
+    folder, out = new_folder(label), df
     if cluster_by:
-        # Range partitioning on the clustering keys gives each file a narrow key range;
-        # a hot key spreads over several files because later keys break it up.
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *cluster_by)
+        out = out.repartitionByRange(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cluster_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
-    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    dirs = [data_dir]
-    if mode == "append" and previous:
-        dirs = list(previous[1]["dirs"]) + dirs
-    elif plain:
-        dirs = [".", *dirs]
-    if txn is not None:
-        txns[txn[0]] = txn[1]
+    seen = Observation(f"write_{uuid.uuid4().hex[:8]}")
     try:
-        out.write.mode("errorifexists").parquet(f"{target}/{data_dir}")
-        # creating the commit fails if another writer took this version first
-        _write_commit(spark, target, version,
-                      {"dirs": dirs, "mode": mode, "written": data_dir, "txns": txns})
+        out.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{target}/{folder}")
     except Exception:
-        # the data folder was created by this call and no commit references it
-        fs, p = hadoop_path(spark, f"{target}/{data_dir}")
-        if fs.exists(p):
-            fs.delete(p, True)
+        remove_folder(df.sparkSession, f"{target}/{folder}")
         raise
-    return WriteReport(target, version, observed_rows(obs))
-
+    return WriteReport(target, folder, observed_rows(seen))
 
-def replace_table(df: DataFrame, target: str, sort_by=None, cluster_by=None,
-                  partitions: int | None = None, txn: tuple[str, int] | None = None) -> WriteReport:
-    """Make ``df`` the whole content of the table at ``target``.
-
-    ``cluster_by`` range-partitions the rows on those keys and ``sort_by`` sorts
-    within files, so Parquet row-group statistics let key filters skip data.
-    """
-    return _write_version(df, target, "overwrite", sort_by, cluster_by, partitions, txn)
 
+def _has_plain_files(spark: SparkSession, target: str) -> bool:
+    fs, p = hadoop_path(spark, target)
+    return bool(fs.exists(p)) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
-def append_table(df: DataFrame, target: str, txn: tuple[str, int] | None = None) -> WriteReport:
-    """Add ``df``'s rows to the table at ``target``; existing rows and duplicates stay.
 
-    ``txn`` = (writer id, batch number) makes the append idempotent: a batch number
-    the writer already committed is skipped, so a replayed stream batch is not
-    applied twice.
-    """
-    return _write_version(df, target, "append", None, None, None, txn)
+def replace_table(df: DataFrame, target: str, sort_by=None, cluster_by=None, partitions: int | None = None) -> WriteReport:
+    """Make ``df`` the whole content of the table at ``target``; see ``write_data``."""
+    if _has_plain_files(df.sparkSession, target):
+        raise ValueError(f"{target} is a plain Parquet table: its files would stay visible to "
+                         "other readers; write to a new path")
+    report = write_data(df, target, sort_by, cluster_by, partitions)
+    publish(df.sparkSession, target, [report.folder])
+    return report
 
 
-def compact_table(spark, target: str, sort_by=None) -> WriteReport:
-    """Rewrite the current version of a table as a single data folder.
+def append_table(df: DataFrame, target: str, txn: tuple[str, int] | None = None) -> WriteReport:
+    """Add ``df``'s rows to the table at ``target``; existing rows and duplicates stay. The
+    files of a plain Parquet table become part of it.
 
-    Appends add one data folder each; compacting keeps reads of a long-lived table
-    (say a stream's output) to a few files. The rewrite is itself a new version, so
-    readers see the table before or after, and idempotency tokens carry over.
+    ``txn`` = (writer, batch number) names the data folder after the batch; a batch the table
+    already has is skipped, so a replayed stream batch is not applied twice.
     """
-    current = latest_commit(spark, target)
-    if current is None:
-        raise FileNotFoundError(f"no committed table at {target}")
-    df = spark.read.parquet(*[f"{target}/{d}" for d in current[1]["dirs"]])
-    return _write_version(df, target, "overwrite", sort_by, None, None)
+    spark = df.sparkSession
+    folders = table_folders(spark, target)
+    if folders is None:
+        folders = ["."] if _has_plain_files(spark, target) else []
+    label = f"{txn[0]}-{txn[1]}" if txn else "d"
+    done = [f for f in folders if txn and f.startswith(f"_{label}-")]
+    if done:
+        return WriteReport(target, done[0], 0)
+    report = write_data(df, target, label=label)
+    publish(spark, target, [*folders, report.folder])
+    return report

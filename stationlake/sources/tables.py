@@ -1,4 +1,4 @@
-"""Stored tables: committed-table reads and schema-checked scans."""
+"""Stored tables: published tables and schema-checked scans."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stationlake.schemas import OBSERVATION_SCHEMA, STATION_SCHEMA
-from stationlake.sinks.parquet import latest_commit
+from stationlake.sinks.parquet import table_folders
 
 
 class SchemaMismatch(ValueError):
@@ -19,11 +19,11 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by ``sinks`` (its latest commit) or any plain Parquet path."""
-    commit = latest_commit(spark, path)
-    if commit is None:
+    """Read a table written by ``sinks`` (what its pointer names) or any plain Parquet path."""
+    folders = table_folders(spark, path)
+    if folders is None:
         return spark.read.parquet(path)
-    return spark.read.parquet(*[f"{path}/{d}" for d in commit[1]["dirs"]])
+    return spark.read.parquet(*[f"{path}/{f}" for f in folders])
 
 
 def check_schema(df: DataFrame, declared: T.StructType, table: str = "table") -> DataFrame:

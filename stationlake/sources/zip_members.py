@@ -3,9 +3,10 @@
 An archive cannot be split, so parallelism comes from the number of archives: the
 archive rows (``path``, ``content``) stay in the partitions the file scan made, and
 each task inflates its own archives with ``mapInArrow``. Nothing passes through the
-Spark driver. Output batches are bounded in lines, and a member's lines are only
-emitted after the whole archive read cleanly, so a truncated archive yields a
-problem row and no lines.
+Spark driver. A member's lines are only emitted after the whole archive read cleanly, so
+a truncated archive yields a problem row and no lines. Members that inflate to more than
+``HELD_BYTES`` are not kept for that: they are inflated once to check them and again,
+piece by piece, to give their lines, so memory does not grow with a member's size.
 
 The function shipped to the Python workers is built inside ``zip_lines`` and uses
 only the standard library and PyArrow, so workers need not import this package.
@@ -26,12 +27,18 @@ SCAN_COLUMNS = "path string, kind string, member string, line_no int, value stri
 NOT_ZIP = "not_zip"
 NO_DATA_MEMBER = "no_data_member"
 
+# Inflated bytes of one archive kept while the rest of it is checked, and bytes turned into
+# lines at a time.
+HELD_BYTES = 64 << 20
+PIECE_BYTES = 4 << 20
+
 
 def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], members_rule: str,
-             lone_cr: bool):
+             lone_cr: bool, held_bytes: int = HELD_BYTES, piece_bytes: int = PIECE_BYTES):
     not_zip, no_data_member = NOT_ZIP, NO_DATA_MEMBER
 
     def scan(batches):
+        import codecs
         import io
         import lzma
         import re
@@ -47,8 +54,6 @@ def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], membe
         unreadable = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError,
                       NotImplementedError, OSError, RuntimeError, ValueError, struct.error)
 
-        # CR and LF are single bytes in every charset used here, so decoding a whole
-        # member first and splitting the text gives the same lines as splitting bytes
         line_end = re.compile(r"\r\n|\r|\n" if lone_cr else r"\r?\n")
         names = ["path", "kind", "member", "line_no", "value", "problem"] + keep
 
@@ -74,21 +79,44 @@ def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], membe
                 names=names,
             )
 
+        def pieces(z, info, raw):
+            """A member's bytes piece by piece, from memory if they were kept."""
+            with io.BytesIO(raw) if raw is not None else z.open(info) as member:
+                while piece := member.read(piece_bytes):
+                    yield piece
+
+        def line_lists(parts):
+            """The lines of a member, a list for each piece."""
+            decoder, rest = codecs.getincrementaldecoder(charset)(errors="replace"), ""
+            for part in parts:
+                text = rest + decoder.decode(part)
+                # a CR at the end may belong to the LF that starts the next piece
+                end = len(text) - text.endswith("\r")
+                lines = line_end.split(text[:end])
+                rest = lines.pop() + text[end:]
+                yield lines
+            lines = line_end.split(rest + decoder.decode(b"", True))
+            yield lines[:-1] if lines[-1] == "" else lines
+
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             status_idx, status_paths, status_problems = [], [], []
             for i, path in enumerate(paths):
-                data = contents[i].as_py()
-                members = []
-                problem = None
+                members, problem, archive, room = [], None, None, held_bytes
                 try:
-                    with zipfile.ZipFile(io.BytesIO(data or b"")) as z:
-                        for info in z.infolist():
-                            name = info.filename
-                            if info.is_dir() or "/" in name or not name.startswith(prefix):
-                                continue
-                            members.append((name, z.read(info)))
+                    archive = zipfile.ZipFile(pa.BufferReader(contents[i].as_buffer() or b""))
+                    for info in archive.infolist():
+                        name = info.filename
+                        if info.is_dir() or "/" in name or not name.startswith(prefix):
+                            continue
+                        raw = archive.read(info) if info.file_size <= room else None
+                        if raw is None:
+                            for _ in pieces(archive, info, None):
+                                pass
+                        else:
+                            room -= len(raw)
+                        members.append((info, raw))
                 except unreadable:
                     problem = not_zip
                     members = []
@@ -99,12 +127,13 @@ def _scanner(prefix: str, charset: str, batch_lines: int, keep: list[str], membe
                 status_idx.append(i)
                 status_paths.append(path)
                 status_problems.append(problem)
-                for name, raw in members:
-                    lines = line_end.split(raw.decode(charset, errors="replace"))
-                    if lines and lines[-1] == "":
-                        lines.pop()
-                    for start in range(0, len(lines), batch_lines):
-                        yield line_rows(batch, i, path, name, lines[start:start + batch_lines], start + 1)
+                for info, raw in members:
+                    first = 1
+                    for lines in line_lists(pieces(archive, info, raw)):
+                        for start in range(0, len(lines), batch_lines):
+                            part = lines[start:start + batch_lines]
+                            yield line_rows(batch, i, path, info.filename, part, first)
+                            first += len(part)
             if status_idx:
                 yield archive_rows(batch, status_idx, status_paths, status_problems)
 

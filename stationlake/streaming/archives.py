@@ -25,7 +25,7 @@ from stationlake.functions.moments import STAT_COLUMNS
 from stationlake.operators import records, statistics
 from stationlake.plans.archives import problems_from_scan
 from stationlake.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
-from stationlake.sinks.parquet import append_table, compact_table, latest_commit, replace_table
+from stationlake.sinks.parquet import append_table, replace_table, table_folders
 from stationlake.sources.tables import read_table
 from stationlake.sources.zip_members import archive_status, member_lines, zip_lines
 
@@ -54,7 +54,7 @@ DELIVERY_SCHEMA = "delivery_day date, archives bigint, bad_archives bigint, line
 
 
 def _table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if latest_commit(spark, path) is None:
+    if table_folders(spark, path) is None:
         return spark.createDataFrame([], schema)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     return read_table(spark, path).select(*cols)
@@ -115,14 +115,12 @@ def _run(query_builder, trigger_once: bool) -> StreamingQuery:
 
 
 def ingest_archive_stream(stream: DataFrame, paths: StreamPaths, run_once: bool = True,
-                          writer_id: str = "ingest", compact_every: int | None = None) -> StreamingQuery:
+                          writer_id: str = "ingest") -> StreamingQuery:
     """Append the parsed rows of each batch of archives to the observation table.
 
     Per batch: good lines become rows (with the archive path) appended to
     ``paths.table``; bad lines and unreadable archives are appended to
     ``paths.quarantine``. Both appends carry the batch id, so a replay is skipped.
-    With ``compact_every``, the table is rewritten as one data folder every that
-    many batches.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -132,26 +130,22 @@ def ingest_archive_stream(stream: DataFrame, paths: StreamPaths, run_once: bool
         append_table(rows, paths.table, txn=(writer_id, batch_id))
         if paths.quarantine:
             append_table(problems_from_scan(scan), paths.quarantine, txn=(writer_id, batch_id))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_table(batch.sparkSession, paths.table)
 
     builder = stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
     return _run(builder, run_once)
 
 
-def station_statistics_stream(stream: DataFrame, paths: StreamPaths, run_once: bool = True,
-                              writer_id: str = "stats") -> StreamingQuery:
+def station_statistics_stream(stream: DataFrame, paths: StreamPaths, run_once: bool = True) -> StreamingQuery:
     """Keep per-station tmk statistics up to date as archives arrive.
 
     A streaming aggregation holds each station's moment buffers in the state store;
     after each batch the complete result (one row per station) replaces the table.
     """
-    scan = zip_lines(stream)
-    rows = _good_rows(scan)
+    rows = _good_rows(zip_lines(stream, lone_cr=False))
     stats = statistics.all_station_statistics(rows, marker=None)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch.select("sid", *STAT_COLUMNS), paths.table, txn=(writer_id, batch_id))
+        replace_table(batch.select("sid", *STAT_COLUMNS), paths.table)
 
     builder = (
         stats.writeStream.outputMode("complete").foreachBatch(write)
@@ -160,15 +154,14 @@ def station_statistics_stream(stream: DataFrame, paths: StreamPaths, run_once: b
     return _run(builder, run_once)
 
 
-def delivery_counts_stream(stream: DataFrame, paths: StreamPaths, run_once: bool = True,
-                           writer_id: str = "deliveries") -> StreamingQuery:
+def delivery_counts_stream(stream: DataFrame, paths: StreamPaths, run_once: bool = True) -> StreamingQuery:
     """Count archives, unreadable archives and good lines per UTC delivery day.
 
     The state is one row per calendar day, however many archives arrive, so no day is
     ever closed: a late archive still counts. After each batch the complete result
     replaces the table.
     """
-    scan = zip_lines(stream, keep=["modificationTime"])
+    scan = zip_lines(stream, keep=["modificationTime"], lone_cr=False)
     # one projection over the scan: a streaming plan cannot cache, so a second branch
     # over the same stream would inflate every archive twice
     is_archive = F.col("kind") == "archive"
@@ -180,7 +173,7 @@ def delivery_counts_stream(stream: DataFrame, paths: StreamPaths, run_once: bool
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, paths.table, txn=(writer_id, batch_id))
+        replace_table(batch, paths.table)
 
     builder = (
         per_day.writeStream.outputMode("complete").foreachBatch(write)
@@ -202,7 +195,7 @@ def late_observations_stream(stream: DataFrame, paths: StreamPaths, run_once: bo
     An archive never spans batches, so each batch aggregates its own archives and
     appends them; no state is needed.
     """
-    scan = zip_lines(stream, keep=["modificationTime"])
+    scan = zip_lines(stream, keep=["modificationTime"], lone_cr=False)
 
     def write(batch_scan: DataFrame, batch_id: int) -> None:
         # one row per readable archive (its status) plus one per good line; every row

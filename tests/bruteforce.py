@@ -230,14 +230,60 @@ def problems(folder):
     return out
 
 
-def upsert_observations(folder):
+def delivered_last(folder):
+    """(sid, date) -> ((arrival, path, member, line), row) of the line delivered last."""
     mtime = {r["path"]: r["modificationTime"] for r in table(folder, "archives")}
     latest = {}
     for r in archive_rows(folder):
         key = (r[3], r[4])
-        order = (mtime[r[0]], r[1], r[2])
+        order = (mtime[r[0]], r[0], r[1], r[2])
         if key not in latest or order > latest[key][0]:
             latest[key] = (order, r[3:])
+    return latest
+
+
+def revisions(folder):
+    stored = {}
+    for r in table(folder, "obs_history"):
+        stored.setdefault((r["sid"], r["date"]), set()).add(tuple(unmark(r[c]) for c in OBS[2:]))
+    out = []
+    for key, (order, row) in delivered_last(folder).items():
+        rows, change, measures = stored.get(key), "revised", ()
+        if not rows:
+            change = "new"
+        elif row[2:] in rows:
+            change = "same"
+        else:
+            measures = tuple(sorted(c for i, c in enumerate(OBS[2:]) if row[2 + i] not in {r[i] for r in rows}))
+        out.append((*key, change, measures, order[1]))
+    return out
+
+
+def overview(folder):
+    """The station report of a refreshed store."""
+    values, last = {}, {}
+    for r in upsert_observations(folder):
+        last[r[0]] = max(last.get(r[0], r[1]), r[1])
+        if unmark(r[OBS.index("tmk")]) is not None:
+            values.setdefault(r[0], []).append(r[OBS.index("tmk")])
+    best = {}
+    for r in upsert_catalog(folder):
+        name, state = r[6].strip(BLANKS), r[7].strip(BLANKS)
+        key = (-r[2].toordinal(), -r[1].toordinal(), name, state)
+        if r[0] not in best or key < best[r[0]]:
+            best[r[0]] = key
+    out = []
+    for sid, (_, _, name, state) in best.items():
+        x = values.get(sid, [])
+        n, m = len(x), sum(x) / len(x) if x else None
+        m2, m3, m4 = (sum((v - m) ** k for v in x) for k in (2, 3, 4)) if x else (0, 0, 0)
+        out.append((sid, name, state, last.get(sid), m, m2 / (n - 1) if n > 1 else None,
+                    n ** 0.5 * m3 / m2 ** 1.5 if m2 else None, n * m4 / m2 ** 2 - 3 if m2 else None, n))
+    return out
+
+
+def upsert_observations(folder):
+    latest = delivered_last(folder)
     hist = [tuple(r[c] for c in OBS) for r in table(folder, "obs_history") if (r["sid"], r["date"]) not in latest]
     return hist + [v for _, v in latest.values()]
 

@@ -79,6 +79,15 @@ def test_upsert_observations(spark, folder):
                      frame(B.upsert_observations(base), B.OBS))
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_revisions_and_refresh(spark, folder):
+    base = f"{data_root()}/{folder}"
+    assert_same_rows(jobs.observation_revisions(spark, base).toPandas(),
+                     frame(B.revisions(base), ["sid", "date", "change", "measures", "path"]))
+    assert_same_rows(jobs.refresh_climate_store(spark, base).toPandas(),
+                     frame(B.overview(base), ["sid", "wsname", "state", "last_date", "tavg", "tvar", "tskewness", "tkurtosis", "tcount"]))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_configuration_jobs(spark, folder):
     base = f"{data_root()}/{folder}"

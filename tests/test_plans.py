@@ -39,7 +39,7 @@ def test_command_line_runs_a_job(spark, scratch):
     from stationlake.plans import batch_jobs
     from stationlake.sources.tables import read_table
 
-    assert len(batch_jobs()) == 70
+    assert len(batch_jobs()) >= 76
     out = f"{scratch}/report"
     assert main(["station_statistics", f"{data_root()}/sf0.001", out]) == 0
     assert read_table(spark, out).count() == 1

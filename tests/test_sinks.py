@@ -1,4 +1,4 @@
-"""Table replace and append through the commit log, including a failed write."""
+"""Table replace and append through the pointer file, including a failed write."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ def test_replace_then_failed_replace_keeps_previous(spark, scratch):
     target = f"{scratch}/t"
     first = spark.range(10).withColumnRenamed("id", "x")
     rep = replace_table(first, target)
-    assert rep.rows_written == 10 and rep.version == 1
+    assert rep.rows_written == 10
     second = spark.range(3).withColumnRenamed("id", "x")
     replace_table(second, target)
     assert sorted(r.x for r in read_table(spark, target).collect()) == [0, 1, 2]
@@ -52,34 +52,14 @@ def test_failed_write_leaves_no_data_folder(spark, scratch):
     assert len(data) == 1
 
 
-def test_compaction_keeps_rows_and_tokens(spark, scratch):
-    from stationlake.sinks.parquet import compact_table, latest_commit
+def test_data_is_seen_only_once_published(spark, scratch):
+    from stationlake.sinks.parquet import publish, table_folders, write_data
 
-    target = f"{scratch}/c"
-    for i in range(3):
-        append_table(spark.range(5), target, txn=("w", i))
-    compact_table(spark, target)
-    version, commit = latest_commit(spark, target)
-    assert len(commit["dirs"]) == 1 and commit["txns"] == {"w": 2}
-    assert read_table(spark, target).count() == 15
-    assert append_table(spark.range(5), target, txn=("w", 2)).rows_written == 0
-
-
-def test_losing_a_commit_race_leaves_the_winner(spark, scratch, monkeypatch):
-    import json
-    import os
-
-    from stationlake.sinks import parquet as sink
-
-    target = f"{scratch}/r"
-    replace_table(spark.range(1), target)
-    stale = sink.latest_commit(spark, target)
-    # another writer commits version 2 after this writer looked at the log
-    with open(os.path.join(target, "_commits", f"{2:020d}.json"), "w") as f:
-        json.dump({"dirs": stale[1]["dirs"], "mode": "overwrite"}, f)
-    monkeypatch.setattr(sink, "latest_commit", lambda spark, target: stale)
-    with pytest.raises(Exception):
-        sink.append_table(spark.range(5), target)
-    monkeypatch.undo()
-    assert read_table(spark, target).count() == 1
-    assert len([d for d in os.listdir(target) if d.startswith("_d")]) == 1
+    one, two = f"{scratch}/one", f"{scratch}/two"
+    replace_table(spark.range(1), one)
+    assert table_folders(spark, two) is None
+    written = [write_data(spark.range(5), one), write_data(spark.range(6), two)]
+    assert read_table(spark, one).count() == 1 and table_folders(spark, two) is None
+    for done in written:
+        publish(spark, done.path, [done.folder])
+    assert [read_table(spark, t).count() for t in (one, two)] == [5, 6]

@@ -45,11 +45,11 @@ def test_appending_to_a_plain_table_keeps_its_rows(spark, scratch):
         replace_table(spark.range(1), f"{scratch}/plain")
 
 
-def test_a_torn_commit_does_not_block_later_writes(spark, scratch):
+def test_a_pointer_left_half_written_does_no_harm(spark, scratch):
     target = f"{scratch}/t"
     replace_table(spark.range(2), target)
-    with open(f"{target}/_commits/{2:020d}.json", "w") as torn:
-        torn.write('{"dirs": [')
+    with open(f"{target}/_current.0123", "w") as torn:
+        torn.write("_d-")
     append_table(spark.range(2, 4), target)
     assert read_table(spark, target).count() == 4
 

@@ -97,16 +97,3 @@ def test_command_line_ingest_once(spark, scratch):
     assert main(["ingest", landing, f"{scratch}/cli_table", "--checkpoint", f"{scratch}/cli_ckpt",
                  "--quarantine", f"{scratch}/cli_bad", "--once"]) == 0
     assert read_table(spark, f"{scratch}/cli_table").count() == 82
-
-
-def test_ingest_stream_compaction_keeps_rows(spark, scratch):
-    from stationlake.sinks.parquet import latest_commit
-
-    landing = f"{scratch}/compact_landing"
-    for name, content, when in deliveries():
-        land(landing, name, content, when)
-    paths = S.StreamPaths(f"{scratch}/compact_ckpt", f"{scratch}/compact_table")
-    S.ingest_archive_stream(S.archive_stream(spark, landing, files_per_batch=2, relative_to=landing),
-                            paths, compact_every=2)
-    assert read_table(spark, paths.table).count() == 82
-    assert len(latest_commit(spark, paths.table)[1]["dirs"]) <= 2

@@ -127,3 +127,40 @@ def test_header_only_and_blank_only_members(spark):
     assert records.delimited_to_table(member_lines(scan)).count() == 0
     problems = problems_from_scan(scan).groupBy("path", "reason").agg(F.count(F.lit(1)).alias("n")).collect()
     assert sorted((r.path, r.reason, r.n) for r in problems) == [("b.zip", "blank", 2)]
+
+
+def test_lines_do_not_depend_on_how_a_member_is_read():
+    import pyarrow as pa
+
+    from stationlake.sources.zip_members import _scanner
+
+    body = "a;ü\r\nb\n\rc\r\r\n\nlast".encode("iso-8859-1")
+    batch = pa.record_batch({"path": ["x.zip"], "content": [make_zip({"produkt_klima_tag_1.txt": body, "produkt_klima_tag_2.txt": b"z\n"})]})
+    for lone_cr, want in [(True, ["a;ü", "b", "", "c", "", "", "last"]), (False, ["a;ü", "b", "\rc\r", "", "last"])]:
+        for held, piece in [(1 << 20, 1 << 20), (0, 1), (0, 3), (len(body), 2)]:
+            scan = _scanner("produkt_klima_tag_", "ISO-8859-1", 2, [], "all", lone_cr, held, piece)
+            rows = [r for b in scan([batch]) for r in b.to_pylist() if r["kind"] == "line"]
+            assert [r["value"] for r in rows if r["member"].endswith("1.txt")] == want
+            assert [r["line_no"] for r in rows] == [*range(1, len(want) + 1), 1]
+
+
+def test_a_large_member_is_read_in_bounded_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from stationlake.sources.zip_members import _scanner
+
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z, z.open("produkt_klima_tag_1.txt", "w") as member:
+        for _ in range(200):
+            member.write(b"0123456789012345678901234567890\n" * (1 << 15))
+    content = packed.getvalue()
+    for data, lines in [(content, 200 << 15), (content[:-5000] + b"x" * 5000, 0)]:
+        batch, seen = pa.record_batch({"path": ["x.zip"], "content": [data]}), 0
+        tracemalloc.start()
+        for rows in _scanner("produkt_klima_tag_", "ISO-8859-1", 65536, [], "all", True, 1 << 20, 1 << 20)([batch]):
+            seen += rows.column("value").drop_null().__len__()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert seen == lines and peak < 40 << 20  # of 200 MB

@@ -5,7 +5,8 @@ the corpus are laid end to end with an inverted index from mergeable token pair
 places where it stands. Merges are then replayed in rank order: each takes the places of
 its pair, joins them and looks only at the two neighbours of each place. A piece is so
 encoded once per slice, however often it occurs; which slice it lies in never changes
-its tokens. Frequent pieces are kept from slice to slice, up to a fixed number.
+its tokens. Pieces are kept from slice to slice in two generations of bounded size: when
+the younger one is full it becomes the older one, and what is not used again goes.
 """
 
 from __future__ import annotations
@@ -138,25 +139,31 @@ class MergeReplay:
 
 
 def encode_texts(docs: DataFrame, vocabulary: list[bytes], id: str = "doc_id", text: str = "text",
-                 pattern: str = PATTERN, remembered: int = 150_000) -> DataFrame:
+                 pattern: str = PATTERN, remembered: int = 64 << 20) -> DataFrame:
     """One row per document: ``id``, ``ids`` (binary: little-endian unsigned 32-bit token
     ids) and ``decoded`` (binary: the bytes the ids decode to, equal to the text).
 
     A null text is an empty one and has no tokens. Repeated rows give repeated rows; other
     columns are ignored. No special tokens. Work is done in slices of about 1 MB of text;
-    a single longer text is one slice.
+    a single longer text is one slice. ``remembered`` bounds the bytes of either generation
+    of known pieces, a piece counting as its length and 200 more.
     """
     tokens = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay, split, known = MergeReplay(tokens.value), regex.compile(pattern), {}
+        replay, split = MergeReplay(tokens.value), regex.compile(pattern)
+        known, older, size = {}, {}, 0
         for batch in batches:
             texts = batch.column(1)
             for a, b in slices(text_bytes(texts)[1], 1 << 20):
                 pieces = [split.findall(t.as_py() or "") for t in texts[a:b]]
-                if len(known) > remembered:
-                    known = {}
-                known |= replay.encode(set().union(*pieces).difference(known))
+                if size > remembered:
+                    known, older, size = {}, known, 0
+                missing = set().union(*pieces).difference(known)
+                again = {p: older[p] for p in missing if p in older}
+                known |= again
+                known |= replay.encode(missing.difference(again))
+                size += sum(map(len, missing)) + 200 * len(missing)
                 ids = [b"".join(map(known.__getitem__, p)) for p in pieces]
                 yield pa.record_batch([batch.column(0)[a:b], pa.array(ids, pa.binary()),
                                        pa.array(map(replay.decode, ids), pa.binary())], names=["id", "ids", "decoded"])

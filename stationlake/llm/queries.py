@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import bpe, cover_tree, language, line_dedup, mixing, quality, sanitise, simhash, substring
+from stationlake.llm import bpe, cover_tree, credentials, language, line_dedup, mixing, phrases, quality, sanitise, simhash, substring
 from stationlake.llm.storage import stored
 from stationlake.sources.tables import table_path
 
@@ -77,12 +77,27 @@ def line_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("doc_id", "n_lines", (F.col("n_lines") - F.size(kept)).alias("n_removed"), kept.alias("kept_lines"))
 
 
-def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document, with the terms that reveal it."""
-    found = sanitise.sanitise(_table(spark, folder, "documents"))
+def _with_digests(found: DataFrame, kinds) -> DataFrame:
+    """Spans counted by kind, joined as kind:start:end, and the digest of the basic ones."""
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     joined = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select("doc_id", *map(count, sanitise.PATTERNS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return found.select("doc_id", *map(count, kinds), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, with the terms that reveal it."""
+    return _with_digests(sanitise.sanitise(_table(spark, folder, "documents")), sanitise.PATTERNS)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, with the parts that complete them to credentials."""
+    return _with_digests(credentials.find_credentials(_table(spark, folder, "documents")), credentials.STRONG)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most closely tied phrases of two and three words in each language."""
+    docs = _table(spark, folder, "documents")
+    return phrases.collocations(docs.select("text", F.coalesce("lang", F.lit(language.UNDETERMINED)).alias("lang")))
 
 
 def vector_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,10 +76,10 @@ def slices(offsets: np.ndarray, limit: int = 1 << 21) -> Iterator[tuple[int, int
         first = last
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of the texts in ``data``, in order."""
+def words_of(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> Words:
+    """The words of the texts in ``data``, in order; ``gaps`` tells which bytes separate them."""
     space = np.ones(len(data) + 2, bool)
-    space[1:-1] = SPACE[data]
+    space[1:-1] = gaps[data]
     filled = offsets[:-1][offsets[1:] > offsets[:-1]]
     starts, ends = ~space[1:-1] & space[:-2], ~space[1:-1] & space[2:]
     starts[filled] = ~space[1:-1][filled]
@@ -88,6 +88,15 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, start, end, np.searchsorted(offsets, start, "right") - 1)
 
 
+def word_texts(words: Words, which: np.ndarray) -> pa.Array:
+    """The chosen words as an Arrow array of strings."""
+    start, size = words.start[which], words.end[which] - words.start[which]
+    ends = np.cumsum(size)
+    at = np.repeat(start - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(size), pa.py_buffer(offsets), pa.py_buffer(words.data[at]))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

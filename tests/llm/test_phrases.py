@@ -50,6 +50,8 @@ def test_phrases_and_scores(spark, most):
     docs = spark.createDataFrame([(t, g, "x", 1) for t, g in rows], "text string, lang string, phrase string, n int")
     counts, sizes = plain_counts(rows, most)
     found = {(r["lang"], tuple(r["phrase"].split(" ")) if r["words"] else ()): r["n"] for r in count_phrases(docs, max_words=most, min_count=3).collect()}
+    crowded = count_phrases(docs, max_words=most, min_count=3, bits=1 << 15).count()
+    assert crowded == len(found)
     assert found == {k: n for k, n in counts.items() if n >= 3} | {(g, ()): n for g, n in sizes.items()}
     got = collocations(docs, max_words=most, min_count=3, top=40).collect()
     assert sorted(map(tuple, got), key=str) == plain_collocations(rows, most, 3, 50, 40)
@@ -60,7 +62,7 @@ def test_long_phrases_of_many_words():
     rng = np.random.default_rng(1)
     ids = rng.integers(0, 4, 400) * 20_000
     want = Counter(tuple(ids[i : i + 5]) for i in range(396) if all(ids[i : i + 5]))
-    *_, (phrases, counts) = enumerate_phrases(ids, 60_001, 5)
+    phrases, counts = enumerate_phrases(ids, 60_001, 5)
     assert {tuple(p): n for p, n in zip(phrases, counts, strict=True)} == want
 
 

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.llm.quality import SPACES
 from stationlake.llm.storage import stored
 from stationlake.operators.joins import bounded_broadcast
 
@@ -231,13 +232,22 @@ def kept_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", max_edit
     return kept.withColumnRenamed("id", id)
 
 
-def drop_lines(docs: DataFrame, kept: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_lines(docs: DataFrame, kept: DataFrame, id: str = "doc_id", text: str = "text", broadcast_rows: int = 1_000_000) -> DataFrame:
     """``docs`` with only the lines that ``kept`` lists, and lines without a visible
-    character between them. Documents without a line left go, those without an id stay whole."""
+    character between them. Documents without a line left go, those without an id stay whole.
+
+    Only the numbers of the documents that lose a line are joined with the texts, by broadcast
+    up to ``broadcast_rows`` of them.
+    """
     names = docs.columns
     at = names.index(text)
-    docs = docs.join(kept.select(F.col(id).alias("__of"), F.col("kept").alias("__kept")), F.col(id) == F.col("__of"), "left")
-    docs = docs.where(F.col(id).isNull() | F.col("__of").isNotNull()).select(*names, "__kept")
+    visible = F.size(F.filter(F.split(text, "\n"), lambda x: F.translate(x, SPACES, "") != ""))
+    lines = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("__of"), F.coalesce(visible, F.lit(0)).alias("__lines"))
+    stay = kept.select(F.col(id).alias("__id"), F.col("kept").alias("__kept"))
+    changed = lines.join(stay, F.col("__of") == F.col("__id"), "left").withColumn("__kept", F.coalesce("__kept", F.array().cast("array<int>")))
+    changed = changed.where((F.size("__kept") < F.col("__lines")) | (F.size("__kept") == 0)).select("__of", "__kept").dropDuplicates(["__of"])
+    docs = docs.join(bounded_broadcast(stored(changed, "changed-documents"), broadcast_rows), F.col(id) == F.col("__of"), "left")
+    docs = docs.where(F.col("__of").isNull() | (F.size("__kept") > 0)).select(*names, "__kept")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

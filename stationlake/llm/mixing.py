@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.llm.storage import stored
+from stationlake.operators.joins import bounded_broadcast
 
 BLOCKS = 1024
 WORD = r"[^\x20\x09-\x0D]+"
@@ -62,13 +63,18 @@ def _between(low: int, x: Column, high: Column) -> Column:
     return F.greatest(F.lit(low), F.least(x, high))
 
 
+def _block_of(id: str, seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(id), F.lit(seed)), F.lit(BLOCKS))
+
+
 def plan_mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[float, ...] = (5, 2, 1),
              volume: float = 1.5, most: float = 2.0, shards: int = 64, seed: int = 0) -> DataFrame:
     """What the mix takes of every document.
 
     Returns ``id``, ``source``, ``size`` (words), ``source_size``, ``target`` (words the
     source should give), ``taken`` (words it takes of this document, repeats counted) and
-    ``draws`` (array of ``shard``, ``words``: one entry per time the document is used).
+    ``draws`` (array of ``shard``, ``words``: one entry per time the document is used), and
+    for ``draw_mix`` the document's ``block`` and whether the target ends inside it (``cut``).
 
     ``weights`` go to the sources by code point, repeating; a null source comes last and
     is a source of its own. A null text has size 0 and is never drawn, nor is an empty one.
@@ -77,7 +83,7 @@ def plan_mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: st
     spark = docs.sparkSession
     spread = F.xxhash64(F.col(id), F.lit(seed))
     sizes = stored(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                               spread.alias("place"), F.pmod(spread, F.lit(BLOCKS)).alias("block")), "sizes")
+                               spread.alias("place"), _block_of(id, seed).alias("block")), "sizes")
     blocks = sizes.groupBy("source", "block").agg(F.sum("size").alias("words"))
     found = blocks.groupBy("source").agg(F.sum("words").alias("words"), F.count("*").alias("blocks")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"]))
@@ -87,12 +93,12 @@ def plan_mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: st
     plan = plan.withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long"))
 
     order = Window.partitionBy("source").orderBy(F.xxhash64("block", F.lit(seed + 1)), "block")
-    blocks = blocks.select("source", "block", (F.row_number().over(order) - 1).alias("at"), (F.sum("words").over(order) - F.col("words")).alias("ahead"))
+    blocks = blocks.select("source", "block", "words", (F.row_number().over(order) - 1).alias("at"), (F.sum("words").over(order) - F.col("words")).alias("ahead"))
     blocks = blocks.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     touched = {r["source"]: r["n"] for r in blocks.groupBy("source").agg(F.sum(F.col("passes") + (F.col("ahead") < F.col("rest")).cast("long")).alias("n")).collect()}
     ends = split_quotas([touched[r["source"]] for r in found], shards, seed).cumsum(0).T.tolist()
     ends = spark.createDataFrame([(r["source"], e) for r, e in zip(found, ends, strict=True)], "of string, ends array<long>")
-    blocks = blocks.join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumnsRenamed({"source": "of", "block": "of_block"})
+    blocks = blocks.join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumnsRenamed({"source": "of", "block": "of_block", "words": "block_words"})
 
     inside = Window.partitionBy("source", "block").orderBy("place", "id")
     rows = sizes.withColumn("before", F.sum("size").over(inside) - F.col("size"))
@@ -101,19 +107,35 @@ def plan_mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: st
     words = F.concat(F.array_repeat("size", F.col("passes").cast("int")), F.array(last))
     shard = lambda k: F.size(F.filter("ends", lambda e: e <= k * F.col("n_blocks") + F.col("at")))
     draws = F.filter(F.transform(words, lambda w, k: F.struct(shard(k).alias("shard"), w.alias("words"))), lambda d: d["words"] > 0)
+    open_ = F.col("rest") - F.col("ahead")
     return rows.select(F.col("id").alias(id), F.col("source").alias(source), "size", "source_size", "target",
-                       (F.col("passes") * F.col("size") + last).alias("taken"), draws.alias("draws"))
+                       (F.col("passes") * F.col("size") + last).alias("taken"), draws.alias("draws"),
+                       "block", ((open_ > 0) & (open_ < F.col("block_words"))).alias("cut"))
 
 
-def draw_mix(docs: DataFrame, plan: DataFrame, id: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
+def draw_mix(docs: DataFrame, plan: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", seed: int = 0,
+             broadcast_rows: int = 1_000_000) -> DataFrame:
     """The mixed documents: a row per draw with the columns of ``docs``, one partition and
     shuffled order per shard. A document drawn for fewer words than it has is cut after
-    that many, its words joined by one space. Rows that share an id, or have none, are drawn
-    alike: as the one of them that the plan takes most of."""
-    most = plan.groupBy(F.col(id).alias("__id")).agg(F.max(F.struct("taken", "size", "draws")).alias("most"))
-    draws = most.select("__id", F.col("most.size").alias("__size"), F.posexplode("most.draws").alias("__copy", "__draw"))
-    drawn = docs.join(draws, F.col(id).eqNullSafe(F.col("__id")))
+    that many, its words joined by one space.
+
+    A block's documents are all drawn alike, but for the block in which a source's target ends.
+    So the texts meet a short list of blocks, and only those of the last kind the plan's own
+    rows; there, rows that share an id, or have none, are drawn as the one of them that the
+    plan takes most of. ``seed`` is that of the plan.
+    """
+    names = docs.columns
+    plan = stored(plan.select(F.col(id).alias("__id"), F.col(source).alias("__source"), F.col("block").alias("__block"), "cut", "size", "taken", "draws"), "mix-plan")
+    blocks = plan.where("size > 0").groupBy("__source", "__block").agg(F.first("cut").alias("__cut"), F.first("draws.shard").alias("__shards"))
+    here = F.col(source).eqNullSafe(F.col("__source")) & (_block_of(id, seed) == F.col("__block"))
+    placed = docs.where(F.col(text).rlike(WORD)).join(bounded_broadcast(blocks, broadcast_rows), here)
+    whole = placed.where("not __cut").select(*names, F.posexplode("__shards").alias("__copy", "__shard"))
+
+    most = plan.where("cut and size > 0").groupBy(F.col("__id").alias("__of")).agg(F.max(F.struct("taken", "size", "draws")).alias("most"))
+    draws = most.select("__of", F.col("most.size").alias("__size"), F.posexplode("most.draws").alias("__copy", "__draw"))
+    partly = placed.where("__cut").join(bounded_broadcast(draws, broadcast_rows), F.col(id).eqNullSafe(F.col("__of")))
     part = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), F.col("__draw.words").cast("int")), " ")
-    drawn = drawn.withColumn(text, F.when(F.col("__draw.words") < F.col("__size"), part).otherwise(F.col(text)))
-    drawn = drawn.repartition(F.col("__draw.shard")).sortWithinPartitions("__draw.shard", F.xxhash64("__id", "__copy", F.lit(seed)))
-    return drawn.select(*docs.columns)
+    partly = partly.withColumn(text, F.when(F.col("__draw.words") < F.col("__size"), part).otherwise(F.col(text)))
+    drawn = whole.unionByName(partly.select(*names, "__copy", F.col("__draw.shard").alias("__shard")))
+    drawn = drawn.repartition("__shard").sortWithinPartitions("__shard", F.xxhash64(id, "__copy", F.lit(seed)))
+    return drawn.select(*names)

@@ -54,9 +54,10 @@ def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix of the sources at weights 5, 2, 1 takes."""
+    """How many words of every document a mix of the sources at weights 5, 2, 1 takes, and
+    for which output shards."""
     plan = mixing.plan_mix(_table(spark, folder, "documents"))
-    return plan.select("doc_id", "source", "size", "source_size", "target", "taken")
+    return plan.select("doc_id", "source", "size", "source_size", "target", "taken", "draws")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from stationlake.llm import bpe, language, line_dedup, mixing, simhash
 from stationlake.llm.queries import held_out
 from stationlake.llm.storage import stored
+from stationlake.operators.joins import bounded_broadcast
 from stationlake.sources.tables import table_path
 
 MIN_SCORE = 0.5
+# Up to so many document numbers are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,10 +48,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
     repeated. Documents without an id stay."""
     prints = stored(simhash.fingerprints(docs, shingle=4), "simhash")
     classes = stored(simhash.near_duplicates(prints, max_bits=4).groupBy("doc_id", "component_id").count(), "classes")
-    kept = docs.join(classes.where("doc_id != component_id"), "doc_id", "anti")
-    repeated = classes.where("doc_id = component_id and count > 1")
-    once = kept.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "anti").unionByName(once).select(*docs.columns)
+    # only documents that go or are repeated meet the texts; the rest stay where they are
+    touched = classes.where("doc_id != component_id or count > 1")
+    touched = touched.select(F.col("doc_id").alias("__of"), (F.col("doc_id") == F.col("component_id")).alias("__first"))
+    marked = docs.join(bounded_broadcast(touched, BROADCAST_ROWS), F.col("doc_id") == F.col("__of"), "left")
+    once = marked.where("__first").dropDuplicates(["doc_id"])
+    return marked.where("__first is null").unionByName(once).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

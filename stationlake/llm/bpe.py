@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm.tokens import slices, text_bytes
+from stationlake.llm.tokens import release_memory, slices, text_bytes
 
 # The split pattern of the public 50k byte-level BPE vocabularies; white space is the
 # Unicode property, which ``\s`` stands for in them.
@@ -154,6 +154,7 @@ def encode_texts(docs: DataFrame, vocabulary: list[bytes], id: str = "doc_id", t
         replay, split = MergeReplay(tokens.value), regex.compile(pattern)
         known, older, size = {}, {}, 0
         for batch in batches:
+            release_memory()
             texts = batch.column(1)
             for a, b in slices(text_bytes(texts)[1], 1 << 20):
                 pieces = [split.findall(t.as_py() or "") for t in texts[a:b]]

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationlake.llm.tokens import Words, slices, text_bytes, word_hashes, words_of
+from stationlake.llm.tokens import Words, release_memory, slices, text_bytes, word_hashes, words_of
 
 MAX_BYTES = 32
 UNDETERMINED = "und"
@@ -195,6 +195,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text", lang_pred: str =
             else:
                 found = pa.nulls(batch.num_rows, pa.string()), pa.nulls(batch.num_rows, pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, lang_pred, score])
+            release_memory()
 
     schema = T.StructType([*docs.schema.fields, T.StructField(lang_pred, T.StringType()), T.StructField(score, T.DoubleType())])
     found = docs.mapInArrow(run, schema)

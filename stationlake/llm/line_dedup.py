@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.quality import SPACES
 from stationlake.llm.storage import stored
+from stationlake.llm.tokens import release_memory
 from stationlake.operators.joins import bounded_broadcast
 
 BLOCK = 10_000
@@ -116,6 +117,8 @@ def _lines(edits: int, min_chars: int):
             yield pa.record_batch([pa.array(first, pa.binary()), pa.array([f[0] for f in found], pa.int64()),
                                    pa.array([f[1] for f in found], pa.int32()), pa.array([f[2] for f in found], pa.list_(pa.int64()))],
                                   names=["digest", "id", "line", "keys"])
+            del first, found
+            release_memory()
 
     return run
 

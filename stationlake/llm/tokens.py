@@ -48,6 +48,12 @@ class Powers:
 _BYTES = Powers(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Hand back memory that Arrow has freed but keeps for itself. Spark reuses its Python
+    workers, so it would otherwise add to what the next job needs."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column laid end to end, and the texts' offsets.
     Null texts are empty."""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.operators.joins import bounded_broadcast
+
 
 def day_runs(days: DataFrame, condition: Column, value: str | None = None) -> DataFrame:
     """Maximal runs of consecutive present days meeting ``condition``, per sid:
@@ -59,3 +61,27 @@ def coverage(obs: DataFrame) -> DataFrame:
         (F.col("rows") - F.col("days")).alias("repeat_rows"),
         "longest_gap",
     )
+
+
+def missing_periods(expected: DataFrame, held: DataFrame, max_periods: int = 1_000_000) -> DataFrame:
+    """The unbroken runs of expected days that are not held: (sid, first_date, last_date, days).
+
+    ``expected``: periods (sid, von, bis), both days included; overlapping and adjoining ones
+    count as one, and one that ends before it begins expects nothing. ``held``: days (sid,
+    date), repeats allowed. Held days are matched with the few periods where they lie and
+    reduced to one row per day; a station's days are then read in order.
+    """
+    by_start = Window.partitionBy("sid").orderBy("von", "bis")
+    reached = F.max("bis").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    marked = expected.where("bis >= von").withColumn("new", (F.coalesce(F.datediff("von", reached), F.lit(2)) > 1).cast("int"))
+    periods = marked.withColumn("period", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0))).groupBy("sid", "period").agg(
+        F.min("von").alias("von"), F.max("bis").alias("bis"))
+    near = bounded_broadcast(periods.withColumnRenamed("sid", "of"), max_periods)
+    inside = (F.col("sid") == F.col("of")) & F.col("date").between(F.col("von"), F.col("bis"))
+    days = held.join(near, inside).select("sid", "period", "date").distinct()
+    # the days around a period close the gaps at its ends
+    ends = periods.select("sid", "period", F.explode(F.array(F.date_sub("von", 1), F.date_add("bis", 1))).alias("date"))
+    following = F.lead("date").over(Window.partitionBy("sid", "period").orderBy("date"))
+    gaps = days.unionByName(ends).withColumn("next", following).where(F.datediff("next", "date") > 1)
+    return gaps.select("sid", F.date_add("date", 1).alias("first_date"), F.date_sub("next", 1).alias("last_date"),
+                       (F.datediff("next", "date") - 1).cast("bigint").alias("days"))

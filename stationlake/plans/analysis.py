@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import approx, climate, models, observations, quality, rainfall, runs, statistics
+from stationlake.operators import approx, climate, models, observations, quality, rainfall, runs, soil, statistics
 from stationlake.operators.tables import remove_rows as _remove_rows
 from stationlake.operators.tables import row_mean as _row_mean
 from stationlake.sources.tables import read_observations, read_stations, table_path
@@ -232,6 +232,11 @@ def rain_return_levels(spark: SparkSession, base: str) -> DataFrame:
     return rainfall.return_levels(rainfall.rain_days(observations_of(spark, base)))
 
 
+def soil_water_deficit(spark: SparkSession, base: str) -> DataFrame:
+    """How far and how long each station's soil dried out in every year."""
+    return soil.yearly_deficit(soil.water_balance(observations_of(spark, base)))
+
+
 # Jobs of this module that run on a folder of tables.
 JOBS = [
     "parquet_scan",
@@ -270,4 +275,5 @@ JOBS = [
     "frost_dates",
     "drought_index",
     "rain_return_levels",
+    "soil_water_deficit",
 ]

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import records, release, statistics
+from stationlake.operators.catalog import current_rows
 from stationlake.operators.joins import bounded_broadcast
 from stationlake.operators.observations import dedupe, null_markers
+from stationlake.operators.runs import missing_periods
 from stationlake.plans.analysis import observations_of, stations_of
 from stationlake.plans.archives import archives_of, checked_scan
 from stationlake.plans.catalog import catalog_text_of, release_rows_of
@@ -341,6 +343,16 @@ def observation_revisions(spark: SparkSession, base: str) -> DataFrame:
     return revisions(observations_of(spark, base), _parsed_lines(archives_of(spark, base)))
 
 
+def redelivery_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Periods that a station of the new catalogue should have reported, but that neither the
+    history nor an archive holds, with the station's name."""
+    listed = release_rows_of(spark, base)
+    held = observations_of(spark, base).select("sid", "date").unionByName(_parsed_lines(archives_of(spark, base)).select("sid", "date"))
+    names = current_rows(listed, ("wsname",)).select("sid", "wsname")
+    gaps = missing_periods(listed.select("sid", "von", "bis"), held)
+    return gaps.join(names, "sid").select("sid", "first_date", "last_date", "days", "wsname")
+
+
 def refresh_climate_store(spark: SparkSession, base: str) -> DataFrame:
     """Refresh both tables from the deliveries into new ones; returns every station of the
     new catalogue with its last day and the five tmk statistics."""
@@ -369,4 +381,5 @@ JOBS = [
     "upsert_station_catalog",
     "observation_revisions",
     "refresh_climate_store",
+    "redelivery_requests",
 ]

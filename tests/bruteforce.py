@@ -288,6 +288,41 @@ def upsert_observations(folder):
     return hist + [v for _, v in latest.values()]
 
 
+def redelivery(folder):
+    held, expected = {}, {}
+    for r in table(folder, "obs_history"):
+        held.setdefault(r["sid"], set()).add(r["date"].toordinal())
+    for r in archive_rows(folder):
+        held.setdefault(r[3], set()).add(r[4].toordinal())
+    rows = [r[1:] for r in release_rows(folder)]
+    for sid, von, bis, *_ in rows:
+        expected.setdefault(sid, set()).update(range(von.toordinal(), bis.toordinal() + 1))
+    names, out = current(rows, "wsname"), []
+    for sid, days in expected.items():
+        missing = sorted(days - held.get(sid, set()))
+        starts = [i for i, d in enumerate(missing) if i == 0 or d > missing[i - 1] + 1]
+        for a, b in zip(starts, [*starts[1:], len(missing)]):
+            out.append((sid, dt.date.fromordinal(missing[a]), dt.date.fromordinal(missing[b - 1]), b - a, names[sid][6]))
+    return out
+
+
+def soil_water(folder):
+    days = {}
+    for r in table(folder, "obs_history"):
+        for c in ("tmk", "upm", "rsk"):
+            v = unmark(r[c])
+            if v is not None and v == v and not (c == "rsk" and v < 0):
+                days.setdefault((r["sid"], r["date"]), {}).setdefault(c, []).append(v)
+    deficit, years = {}, {}
+    for (sid, date), values in sorted(days.items()):
+        if len(values) == 3:
+            t, u, r = (sum(values[c]) / len(values[c]) for c in ("tmk", "upm", "rsk"))
+            d = deficit[sid] = min(100.0, max(0.0, deficit.get(sid, 0.0) + 0.000036 * (25 + t) ** 2 * (100 - u) - r))
+            years.setdefault((sid, date.year), []).append((date, d))
+    return [(*key, len(v), max(d for _, d in v), next(t for t, d in v if d >= max(d for _, d in v) - 1e-6), sum(d >= 50 for _, d in v), v[-1][1])
+            for key, v in years.items()]
+
+
 # ---- configuration ----------------------------------------------------------------
 
 def config_elements(folder):

@@ -4,7 +4,7 @@ real tables."""
 import pandas as pd
 import pytest
 
-from stationlake.plans import archives, catalog, config, jobs
+from stationlake.plans import analysis, archives, catalog, config, jobs
 from tests import bruteforce as B
 from tests.conftest import data_root
 from tests.frames import assert_same_rows
@@ -88,6 +88,15 @@ def test_revisions_and_refresh(spark, folder):
                      frame(B.overview(base), ["sid", "wsname", "state", "last_date", "tavg", "tvar", "tskewness", "tkurtosis", "tcount"]))
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_missing_periods_and_soil_water(spark, folder):
+    base = f"{data_root()}/{folder}"
+    assert_same_rows(jobs.redelivery_requests(spark, base).toPandas(),
+                     frame(B.redelivery(base), ["sid", "first_date", "last_date", "days", "wsname"]))
+    assert_same_rows(analysis.soil_water_deficit(spark, base).toPandas(),
+                     frame(B.soil_water(base), ["sid", "year", "days", "max_deficit", "max_date", "dry_days", "end_deficit"]))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_configuration_jobs(spark, folder):
     base = f"{data_root()}/{folder}"

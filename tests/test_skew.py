@@ -59,8 +59,8 @@ def test_hot_day_duplicates_and_coverage(skewed):
 
 def test_merge_replaces_every_copy_of_a_hot_day(spark, skewed):
     df, pdf = skewed
-    line = [(dt.datetime(2026, 1, 1), "m", 1, 1, dt.date(2000, 1, 1)) + (None,) * 11 + (20.0,) + (None,) * 4]
-    parsed = spark.createDataFrame(line, "modificationTime timestamp, member string, line_no int, "
+    line = [(dt.datetime(2026, 1, 1), "a.zip", "m", 1, 1, dt.date(2000, 1, 1)) + (None,) * 11 + (20.0,) + (None,) * 4]
+    parsed = spark.createDataFrame(line, "modificationTime timestamp, path string, member string, line_no int, "
                                    + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in OBSERVATION_SCHEMA))
     merged = merge_recent(df, parsed)
     day0 = merged.where("sid = 1 AND date = DATE'2000-01-01'").select(*OBSERVATION_COLUMNS).collect()

@@ -1,12 +1,13 @@
 """Duplicate lines up to a few edits: a segment-partition edit join.
 
-A line goes if it equals an earlier line or lies within ``max_edits`` edits of one; earlier
-means a smaller document id, or a smaller line number in the same document. Exact copies
-are settled first, by digest. For the rest, a line of length l is cut into
-``max_edits + 1`` segments: after that many edits one of them is still intact in the other
-line, at a place that both lengths bound. Each line so has one index key per segment and a
-few probe keys per shorter length; only lines that share a key are compared, by a banded
-bit-parallel edit distance.
+A line goes if it equals an earlier line or lies within a few edits of one; earlier means a
+smaller document id, or a smaller line number in the same document. The shorter of two lines
+sets how many edits they may be apart: one for every ten of its characters, up to a limit.
+Exact copies are settled first, by digest. For the rest, a line is cut into one segment more
+than it may have edits: one of them is then still intact in the other line, at a place that
+both lengths bound. Each line so has one index key per segment and a few probe keys per
+shorter length; only lines that share a key are compared, by a banded bit-parallel edit
+distance.
 
 Keys are sorted, not joined: a run of equal keys is passed on as its lines, never as all their
 pairs. Its lines are numbered into blocks of a fixed size, and each pair of blocks is compared
@@ -32,6 +33,11 @@ from stationlake.operators.joins import bounded_broadcast
 BLOCK = 10_000
 
 
+def edits_allowed(length: int, max_edits: int, chars_per_edit: int) -> int:
+    """How many edits a line of this length may be away from a longer or equally long one."""
+    return min(max_edits, length // chars_per_edit)
+
+
 def segment(length: int, i: int, edits: int) -> tuple[int, int]:
     """Start and size of segment i of a line: even sizes, the longer ones last."""
     size, longer = divmod(length, edits + 1)
@@ -39,14 +45,14 @@ def segment(length: int, i: int, edits: int) -> tuple[int, int]:
     return i * size + extra, size + (i >= edits + 1 - longer)
 
 
-def segment_keys(line: str, edits: int, min_chars: int) -> list[int]:
+def segment_keys(line: str, max_edits: int, chars_per_edit: int) -> tuple[int, list[int]]:
     """Hashes of the line's own segments, then of every substring that may be a segment of
-    a line up to ``edits`` characters shorter. Short lines have none."""
-    if len(line) < min_chars:
-        return []
+    a shorter line within reach, and how many are its own. A line too short for an edit has none."""
     own, probes = [], []
-    for length in range(len(line), max(min_chars, len(line) - edits) - 1, -1):
-        shift = len(line) - length
+    for length in range(len(line), max(-1, len(line) - max_edits - 1), -1):
+        shift, edits = len(line) - length, edits_allowed(length, max_edits, chars_per_edit)
+        if not edits or shift > edits:
+            break
         for i in range(edits + 1):
             start, size = segment(length, i, edits)
             low = max(0, start - i, start + shift - (edits - i))
@@ -54,7 +60,7 @@ def segment_keys(line: str, edits: int, min_chars: int) -> list[int]:
             for at in range(low, high + 1):
                 key = xxhash.xxh64_intdigest(f"{length} {i} {line[at : at + size]}") - 2**63
                 (own if not shift and at == start else probes).append(key)
-    return list(dict.fromkeys(own + probes))
+    return len(own), list(dict.fromkeys(own + probes))
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -97,8 +103,8 @@ def within(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
-def _lines(edits: int, min_chars: int):
-    """Rows (digest, id, line, keys) of every line with a visible character; a batch gives
+def _lines(max_edits: int, chars_per_edit: int):
+    """Rows (digest, id, line, own, keys) of every line with a visible character; a batch gives
     equal lines once, with their first place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,13 +116,13 @@ def _lines(edits: int, min_chars: int):
                         digest = xxhash.xxh3_128_digest(line)
                         known = first.get(digest)
                         if known is None:
-                            first[digest] = doc, n, segment_keys(line, edits, min_chars)
+                            first[digest] = doc, n, *segment_keys(line, max_edits, chars_per_edit)
                         elif (doc, n) < known[:2]:
-                            first[digest] = doc, n, known[2]
+                            first[digest] = doc, n, *known[2:]
             found = list(first.values())
             yield pa.record_batch([pa.array(first, pa.binary()), pa.array([f[0] for f in found], pa.int64()),
-                                   pa.array([f[1] for f in found], pa.int32()), pa.array([f[2] for f in found], pa.list_(pa.int64()))],
-                                  names=["digest", "id", "line", "keys"])
+                                   pa.array([f[1] for f in found], pa.int32()), pa.array([f[2] for f in found], pa.int32()),
+                                   pa.array([f[3] for f in found], pa.list_(pa.int64()))], names=["digest", "id", "line", "own", "keys"])
             del first, found
             release_memory()
 
@@ -176,20 +182,22 @@ def _letters(line: str) -> int:
     return int(np.packbits(np.bincount(codes, minlength=64) & 1 == 1, bitorder="little").view("<u8")[0])
 
 
-def _compare(edits: int):
+def _compare(max_edits: int, chars_per_edit: int):
     """Lines of one key and pair of blocks, in order: those within reach of an earlier one.
     Lines of the same block are compared only where it is paired with itself."""
 
     def later(group: pd.DataFrame) -> list[bool]:
         text, own, block = group["text"].tolist(), group["own"].to_numpy(), group["block"].to_numpy()
         alone = group["low"].iloc[0] == group["high"].iloc[0]
+        reach = [edits_allowed(len(t), max_edits, chars_per_edit) for t in text]
         if len(text) < 9:
-            return [any((own[i] or own[j]) and (alone or block[i] != block[j]) and within(text[j], text[i], edits) for j in range(i)) for i in range(len(text))]
-        length, letters = np.array([len(t) for t in text]), np.array([_letters(t) for t in text], np.uint64)
+            return [any((own[i] or own[j]) and (alone or block[i] != block[j]) and within(text[j], text[i], min(reach[i], reach[j])) for j in range(i)) for i in range(len(text))]
+        length, letters, edits = np.array([len(t) for t in text]), np.array([_letters(t) for t in text], np.uint64), np.array(reach)
         gone = []
         for i, t in enumerate(text):
-            near = (np.abs(length[:i] - length[i]) <= edits) & (np.bitwise_count(letters[:i] ^ letters[i]) <= 2 * edits) & (own[:i] | own[i]) & (alone | (block[:i] != block[i]))
-            gone.append(any(within(text[j], t, edits) for j in np.flatnonzero(near)))
+            least = np.minimum(edits[:i], edits[i])
+            near = (np.abs(length[:i] - length[i]) <= least) & (np.bitwise_count(letters[:i] ^ letters[i]) <= 2 * least) & (own[:i] | own[i]) & (alone | (block[:i] != block[i]))
+            gone.append(any(within(text[j], t, min(reach[i], reach[j])) for j in np.flatnonzero(near)))
         return gone
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,21 +216,21 @@ def _compare(edits: int):
     return run
 
 
-def kept_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", max_edits: int = 2, min_chars: int = 20, broadcast_rows: int = 1_000_000) -> DataFrame:
+def kept_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", max_edits: int = 2, chars_per_edit: int = 10, broadcast_rows: int = 1_000_000) -> DataFrame:
     """``id`` and ``kept`` (ascending numbers, from 0, of the lines that stay) of every
     document with at least one such line.
 
     Lines end at a newline. Lines without a visible character are never duplicates and are
-    not listed. Lines under ``min_chars`` characters are duplicates only if equal. Null and
-    empty texts have no lines. Rows of equal id and text are one document. Documents without
+    not listed. Two lines are duplicates if they are at most ``max_edits`` edits apart and the
+    shorter has ``chars_per_edit`` characters for each. Null and empty texts have no lines. Rows of equal id and text are one document. Documents without
     an id are not compared and not listed; ``drop_lines`` keeps them whole. Other columns
     are ignored.
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    lines = docs.mapInArrow(_lines(max_edits, min_chars), "digest binary, id long, line int, keys array<long>")
-    first = stored(lines.groupBy("digest").agg(F.min(F.struct("id", "line", "keys")).alias("first")).select("first.*"), "lines")
-    keys = first.select("id", "line", F.posexplode("keys").alias("n", "key"))
-    keys = keys.select("key", (F.col("n") > max_edits).alias("probe"), "id", "line").repartition("key").sortWithinPartitions("key", "probe", "id", "line")
+    lines = docs.mapInArrow(_lines(max_edits, chars_per_edit), "digest binary, id long, line int, own int, keys array<long>")
+    first = stored(lines.groupBy("digest").agg(F.min(F.struct("id", "line", "own", "keys")).alias("first")).select("first.*"), "lines")
+    keys = first.select("id", "line", "own", F.posexplode("keys").alias("n", "key"))
+    keys = keys.select("key", (F.col("n") >= F.col("own")).alias("probe"), "id", "line").repartition("key").sortWithinPartitions("key", "probe", "id", "line")
     shared = stored(keys.mapInArrow(_shared_keys(BLOCK), "key long, block long, own boolean, id long, line int"), "shared-keys")
 
     wanted = shared.groupBy(F.col("id").alias("of")).agg(F.collect_set("line").alias("wanted"))
@@ -230,7 +238,7 @@ def kept_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", max_edit
     found = found.select("id", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.array_contains("wanted", F.col("line"))).drop("wanted")
     rows = _block_pairs(shared.join(found, ["id", "line"]), shared, broadcast_rows)
     rows = rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "id", "line")
-    near = rows.mapInPandas(_compare(max_edits), "id long, line int").distinct()
+    near = rows.mapInPandas(_compare(max_edits, chars_per_edit), "id long, line int").distinct()
     kept = first.join(near, ["id", "line"], "anti").groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("kept"))
     return kept.withColumnRenamed("id", id)
 

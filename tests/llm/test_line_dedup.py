@@ -31,18 +31,18 @@ def test_the_banded_distance_and_the_keys_find_all_near_pairs():
             b = edited(rng, a, rng.randint(0, edits + 2))
             near = distance(a, b) <= edits
             assert line_dedup.within(a, b, edits) == line_dedup.within(b, a, edits) == near, (a, b, edits)
-            if near and min(len(a), len(b)) >= 8:
-                long, short = sorted((a, b), key=len, reverse=True)
-                own = line_dedup.segment_keys(short, edits, 8)[: edits + 1]
-                assert set(own) & set(line_dedup.segment_keys(long, edits, 8)), (a, b, edits)
+            long, short = sorted((a, b), key=len, reverse=True)
+            if 0 < distance(a, b) <= min(edits, len(short) // 5):
+                n, keys = line_dedup.segment_keys(short, edits, 5)
+                assert set(keys[:n]) & set(line_dedup.segment_keys(long, edits, 5)[1]), (a, b, edits)
 
 
 @pytest.mark.parametrize("block", [10_000, 3])
 def test_kept_lines_match_a_comparison_with_all_earlier_lines(spark, monkeypatch, block):
     monkeypatch.setattr(line_dedup, "BLOCK", block)
     rng = random.Random(5)
-    base = ["".join(rng.choices("abcdefgh é", k=rng.randint(15, 60))) for _ in range(40)]
-    rows = [(1000 - i, "\n".join(edited(rng, rng.choice(base), rng.choice([0, 0, 1, 2, 3])) for _ in range(rng.randint(1, 6)))) for i in range(100)]
+    base = ["".join(rng.choices("abcdefgh é", k=rng.choice([rng.randint(1, 24), rng.randint(15, 60)]))) for _ in range(60)]
+    rows = [(1000 - i, "\n".join(edited(rng, rng.choice(base), rng.choice([0, 0, 1, 2, 3])) for _ in range(rng.randint(1, 6)))) for i in range(150)]
     rows += [r[:2] for r in documents(12)[12:] if r[0] not in dict(rows) and len(r[1] or "") < 6000]
     rows += [(2000, "same\n\nsame\n \nsame"), (2001, None), (2002, "\n")]
     earlier, expected = [], {}
@@ -50,8 +50,8 @@ def test_kept_lines_match_a_comparison_with_all_earlier_lines(spark, monkeypatch
         for n, line in enumerate((text or "").split("\n")):
             if not line.encode().split():
                 continue
-            long = lambda x: len(x) >= 20
-            if not any(line == e or long(line) and long(e) and abs(len(line) - len(e)) <= 2 and distance(line, e) <= 2 for e in earlier):
+            reach = lambda e: min(2, len(line) // 10, len(e) // 10)
+            if not any(line == e or abs(len(line) - len(e)) <= reach(e) and distance(line, e) <= reach(e) for e in earlier):
                 expected.setdefault(doc, []).append(n)
             earlier.append(line)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, line int")
@@ -67,8 +67,8 @@ def test_lines_that_share_a_segment_are_compared_in_bounded_groups(spark, monkey
     """Made-up lines with one beginning and differing ends; the last is near the first."""
     compare = line_dedup._compare
 
-    def bounded(edits):
-        run = compare(edits)
+    def bounded(*reach):
+        run = compare(*reach)
 
         def checked(frames):
             for frame in frames:

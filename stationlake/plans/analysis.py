@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import approx, climate, models, observations, quality, rainfall, runs, soil, statistics
+from stationlake.operators import approx, climate, forecast, models, observations, quality, rainfall, runs, soil, statistics
 from stationlake.operators.tables import remove_rows as _remove_rows
 from stationlake.operators.tables import row_mean as _row_mean
 from stationlake.sources.tables import read_observations, read_stations, table_path
@@ -237,6 +237,11 @@ def soil_water_deficit(spark: SparkSession, base: str) -> DataFrame:
     return soil.yearly_deficit(soil.water_balance(observations_of(spark, base)))
 
 
+def frost_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each station's next day is to bring frost, for every day since 2011."""
+    return forecast.frost_forecast(days_of(spark, base))
+
+
 # Jobs of this module that run on a folder of tables.
 JOBS = [
     "parquet_scan",
@@ -276,4 +281,5 @@ JOBS = [
     "drought_index",
     "rain_return_levels",
     "soil_water_deficit",
+    "frost_forecast",
 ]

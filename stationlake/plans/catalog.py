@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.moments import STAT_COLUMNS
 from stationlake.functions.text import trim_ascii
-from stationlake.operators import catalog, homogeneity, records, release, spatial, statistics
+from stationlake.operators import catalog, homogeneity, mapping, records, release, spatial, statistics, storms
 from stationlake.operators.joins import bounded_broadcast
 from stationlake.operators.tables import append_rows as _append_rows
 from stationlake.operators.tables import preview_rows as _preview_rows
@@ -204,6 +204,19 @@ def national_temperature_series(spark: SparkSession, base: str) -> DataFrame:
                                        max_stations=MAX_STATION_ROWS)
 
 
+def storm_events(spark: SparkSession, base: str) -> DataFrame:
+    """Storms of the record: gales within 100 km and a day of each other, as one event each."""
+    places = catalog.current_rows(stations_of(spark, base), ("lat", "lon")).select("sid", "lat", "lon")
+    return storms.storms(storms.gales(observations_of(spark, base), places, max_stations=MAX_STATION_ROWS), places, max_pairs=MAX_NEIGHBOUR_PAIRS)
+
+
+def temperature_map(spark: SparkSession, base: str) -> DataFrame:
+    """Every month's mean temperature at sea level on a grid of half degrees."""
+    places = catalog.current_rows(stations_of(spark, base), ("lat", "lon", "height")).select("sid", "lat", "lon", "height")
+    months = mapping.sea_level_months(observations_of(spark, base), places, max_stations=MAX_STATION_ROWS)
+    return mapping.temperature_grid(months, mapping.points_around(places))
+
+
 def append_rows(spark: SparkSession, base: str) -> DataFrame:
     """Stored catalogue rows plus the parsed release rows, duplicates kept."""
     rel = release_rows_of(spark, base).select(*STATION_COLUMNS)
@@ -252,4 +265,6 @@ JOBS = [
     "station_history_scd",
     "station_homogeneity",
     "national_temperature_series",
+    "storm_events",
+    "temperature_map",
 ]

@@ -20,8 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.components import components, local_stars
+from stationlake.llm.components import local_stars
 from stationlake.llm.storage import stored
+from stationlake.operators.graph import components
 
 LEAF = 64
 SLACK = 1e-6  # node bounds this near the threshold decide nothing

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.functions.cleaning import utc_date
 from stationlake.functions.moments import STAT_COLUMNS
-from stationlake.operators import records, statistics
+from stationlake.operators import extremes, records, statistics
 from stationlake.plans.archives import problems_from_scan
 from stationlake.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from stationlake.sinks.parquet import append_table, replace_table, table_folders
@@ -50,6 +50,7 @@ STATISTICS_SCHEMA = ("sid int, tavg double, tvar double, tskewness double, tkurt
                      "tcount bigint")
 LATE_SCHEMA = ("path string, delivered date, late_lines bigint, timely_lines bigint, "
                "earliest_date date, latest_date date")
+RECORDS_SCHEMA = "path string, sid int, kind string, date date, value double, previous double"
 DELIVERY_SCHEMA = "delivery_day date, archives bigint, bad_archives bigint, lines bigint"
 
 
@@ -221,3 +222,39 @@ def late_observations_stream(stream: DataFrame, paths: StreamPaths, run_once: bo
 
     builder = scan.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
     return _run(builder, run_once)
+
+
+def new_records_stream(stream: DataFrame, paths: StreamPaths, history: DataFrame | None = None, run_once: bool = True,
+                       writer_id: str = "records") -> StreamingQuery:
+    """Append the station records that each batch of archives breaks: a maximum above or a
+    minimum below everything in ``history`` (observation rows) and in earlier archives.
+
+    The standing extremes, one row per station, are kept beside the table in
+    ``<table>_standing``; the first batch takes them from ``history``. Archives of one batch count in order of
+    modification time and path, so batches may be cut anywhere as long as they arrive in that
+    order, as ``archive_stream`` gives them. Records are appended under the batch's number before the
+    extremes move on, so a replayed batch neither loses nor repeats one.
+    """
+    standing_path = f"{paths.table}_standing"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = _good_rows(zip_lines(batch, min_partitions=spark.sparkContext.defaultParallelism, keep=["modificationTime"], lone_cr=False), ["modificationTime"])
+        if table_folders(spark, standing_path) is None:
+            empty = spark.createDataFrame([], "sid int, high double, low double")
+            replace_table(empty if history is None else extremes.station_extremes(history), standing_path)
+        standing = read_table(spark, standing_path)
+        found = extremes.archive_extremes(rows).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            append_table(extremes.broken_records(found, standing), paths.table, txn=(writer_id, batch_id))
+            replace_table(extremes.merge_extremes(standing, found), standing_path)
+        finally:
+            found.unpersist()
+
+    builder = stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
+    return _run(builder, run_once)
+
+
+def new_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The station records broken so far."""
+    return _table_or_empty(spark, paths.table, RECORDS_SCHEMA)

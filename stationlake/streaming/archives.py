@@ -158,10 +158,12 @@ def station_statistics_stream(stream: DataFrame, paths: StreamPaths, run_once: b
 def delivery_counts_stream(stream: DataFrame, paths: StreamPaths, run_once: bool = True) -> StreamingQuery:
     """Count archives, unreadable archives and good lines per UTC delivery day.
 
-    The state is one row per calendar day, however many archives arrive, so no day is
-    ever closed: a late archive still counts. After each batch the complete result
-    replaces the table.
+    The table gets a day's counts once archives of a later day have arrived, and corrected ones when a
+    late archive adds to it. The newest day waits in ``<table>_open`` until it is passed or, with
+    ``run_once``, the stream ends. State and tables hold one row per calendar day, however
+    many archives arrive.
     """
+    open_path = f"{paths.table}_open"
     scan = zip_lines(stream, keep=["modificationTime"], lone_cr=False)
     # one projection over the scan: a streaming plan cannot cache, so a second branch
     # over the same stream would inflate every archive twice
@@ -173,18 +175,32 @@ def delivery_counts_stream(stream: DataFrame, paths: StreamPaths, run_once: bool
         F.count(F.when(is_line, 1)).alias("lines"),
     )
 
+    def publish_days(rows: DataFrame) -> None:
+        replace_table(_replace_days(_table_or_empty(rows.sparkSession, paths.table, DELIVERY_SCHEMA), rows), paths.table)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, paths.table)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            changed = _replace_days(_table_or_empty(batch.sparkSession, open_path, DELIVERY_SCHEMA), batch)
+            newest = F.lit(changed.agg(F.max("delivery_day")).first()[0]).cast("date")
+            publish_days(changed.where(F.col("delivery_day") < newest))
+            replace_table(changed.where(F.col("delivery_day") == newest), open_path)
+        finally:
+            batch.unpersist()
 
-    builder = (
-        per_day.writeStream.outputMode("complete").foreachBatch(write)
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    return _run(builder, run_once)
+    query = _run(per_day.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", paths.checkpoint), run_once)
+    if run_once:
+        publish_days(_table_or_empty(stream.sparkSession, open_path, DELIVERY_SCHEMA))
+    return query
+
+
+def _replace_days(counts: DataFrame, newer: DataFrame) -> DataFrame:
+    """``counts`` with the days of ``newer`` taken from there."""
+    return counts.join(newer.select("delivery_day"), "delivery_day", "left_anti").unionByName(newer)
 
 
 def delivery_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Delivery counts per day as of the stream's last batch."""
+    """Delivery counts of the days published so far."""
     return _table_or_empty(spark, paths.table, DELIVERY_SCHEMA)
 
 

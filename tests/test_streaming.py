@@ -88,6 +88,29 @@ def test_delivery_counts_and_late_lines(spark, scratch):
     assert (old.late_lines, old.timely_lines) == (2, 0)
 
 
+def test_a_delivery_day_is_published_once_it_has_passed(spark, scratch, monkeypatch):
+    """Made-up archives, one a batch; the fourth belongs to the first day but lands last."""
+    published, replace = [], S.replace_table
+
+    def noted(df, target):
+        report = replace(df, target)
+        if target == f"{scratch}/table":
+            published.append(sorted((r.delivery_day.day, r.archives) for r in read_table(spark, target).collect()))
+        return report
+
+    monkeypatch.setattr(S, "replace_table", noted)
+    paths, archive = S.StreamPaths(f"{scratch}/ckpt", f"{scratch}/table"), deliveries()[0][1]
+    noon = 1_780_315_200  # 1 June 2026, 12:00 UTC
+    for name, when in (("a", 0), ("b", 1), ("c", 2)):
+        land(f"{scratch}/landing", f"{name}.zip", archive, noon + when * DAY)
+    run = lambda: S.delivery_counts_stream(S.archive_stream(spark, f"{scratch}/landing", files_per_batch=1), paths)
+    run()
+    assert published == [[], [(1, 1)], [(1, 1), (2, 1)], [(1, 1), (2, 1), (3, 1)]]
+    land(f"{scratch}/landing", "late.zip", archive, noon + 60)
+    run()
+    assert published[4] == published[5] == [(1, 2), (2, 1), (3, 1)]
+
+
 def test_command_line_ingest_once(spark, scratch):
     from stationlake.streaming.__main__ import main
 

@@ -71,3 +71,35 @@ def test_lines_with_a_term_are_counted_exactly(spark):
     share = 1 - math.log2((1 + 1 / 1000) / 301) / math.log2(1 / 1000)
     for threshold, found in ((share - 1e-6, 1), (share + 1e-6, 0)):
         assert sanitise.revealing_terms(docs, generalise=threshold, remove=2.0).count() == found
+
+
+def word(i):
+    return "".join("abcdefghij"[int(d)] for d in f"{i:05}")
+
+
+def test_rare_words_beside_single_addresses_stay(spark):
+    """Made-up lines: rare words once beside an address of their own host stay; a name that stands
+    beside several addresses of one host goes, though each address stands in one line."""
+    rows = [(i, f"common words {word(i)} about {word(i + 20000)} for ann{i}@{word(i)}.example.com") for i in range(200)]
+    rows += [(1000 + i, f"common words about {word(i + 40000)}") for i in range(600)]
+    rows += [(2000 + i, f"common words by Grendel for kim{i}@heorot.example.com") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: [s for s in r["spans"] if s["kind"] != "email"] for r in sanitise.sanitise(docs).collect()}
+    assert {i for i, terms in found.items() if terms} == {2000, 2001, 2002, 2003}
+    assert all([tuple(s)[:2] for s in found[2000 + i]] == [(16, 23)] for i in range(4))
+
+
+def test_one_line_with_thousands_of_addresses(spark):
+    """A made-up list of addresses in one line, between words: pairs of entity and term stay few."""
+    line = " ".join(f"{word(i)} x{i}@{word(i)}.example.com" for i in range(10_000))
+    docs = spark.createDataFrame([(1, line), (2, line.replace(" ", ",")), (3, "common words")], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in sanitise.sanitise(docs).collect()}
+    assert len(found[1]["base"]) == len(found[2]["base"]) == 10_000 and not found[3]["spans"]
+
+
+def test_repeated_rows_and_rows_without_id(spark):
+    """Made-up rows: equal rows, one id with two texts, and no id."""
+    text = "by Grendel kim.2@mail.example.com about weather\nGrendel"
+    rows = [(i, f"by number {word(i)} about weather") for i in range(400)] + [(900, text)] * 3 + [(900, "other"), (None, text), (None, None)]
+    found = sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 900 or doc_id is null").collect()
+    assert sorted((r["doc_id"] or 0, len(r["base"]), len(r["spans"])) for r in found) == [(0, 0, 0), (0, 1, 1), (900, 0, 0)] + [(900, 1, 3)] * 3

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.cleaning import measured
 from stationlake.operators.graph import components
 from stationlake.operators.joins import bounded_broadcast
-from stationlake.operators.spatial import neighbours_within
+from stationlake.schemas import EARTH_RADIUS_KM
 from stationlake.session import cut_lineage
 
+# Days whose gales are linked in one group.
+SPAN_DAYS = 32
+
 
 def gales(obs: DataFrame, positions: DataFrame, min_speed: float = 20.8, max_stations: int = 100_000) -> DataFrame:
     """(gale, sid, date, fx): the days of the stations in ``positions`` whose strongest gust
@@ -21,21 +26,48 @@ def gales(obs: DataFrame, positions: DataFrame, min_speed: float = 20.8, max_sta
     return strong.select(number.alias("gale"), "sid", "date", "fx")
 
 
-def storms(found: DataFrame, positions: DataFrame, radius_km: float = 100.0, max_pairs: int = 2_000_000) -> DataFrame:
+def _touching(radius_km: float):
+    """Of gales (gale, sid, day, lat, lon) the links (gale, other) that hold each storm among
+    them together: one from every gale but the first to the first."""
+
+    def run(span: pd.DataFrame) -> pd.DataFrame:
+        span = span.sort_values("day")
+        gale, sid, day = (span[c].to_numpy() for c in ("gale", "sid", "day"))
+        lat, lon = (np.radians(span[c].to_numpy(float)) for c in ("lat", "lon"))
+        low, high = np.searchsorted(day, day - 1), np.searchsorted(day, day + 1, "right")
+        left, head = np.ones(len(span), bool), np.arange(len(span))
+        for first in range(len(span)):
+            todo = [first] if left[first] else []
+            left[first] = False
+            while todo:
+                i = todo.pop()
+                at = low[i] + np.flatnonzero(left[low[i] : high[i]])
+                a = np.sin((lat[at] - lat[i]) / 2) ** 2 + np.cos(lat[i]) * np.cos(lat[at]) * np.sin((lon[at] - lon[i]) / 2) ** 2
+                near = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1, np.sqrt(a))) <= radius_km
+                at = at[near | (sid[at] == sid[i])]
+                left[at], head[at] = False, first
+                todo += at.tolist()
+        linked = head != np.arange(len(span))
+        return pd.DataFrame({"gale": gale[linked], "other": gale[head[linked]]})
+
+    return run
+
+
+def storms(found: DataFrame, positions: DataFrame, radius_km: float = 100.0, max_stations: int = 100_000) -> DataFrame:
     """One row per storm of ``found`` (from ``gales``): peak_date, peak_sid, max_fx,
     start_date, end_date, stations, station_days.
 
     Two gales belong together if they are at most a day apart, at one station or at two
-    within the radius. A gale is linked with those of the same and of the next day only, so it
-    has at most two links per neighbour, however long the storm. Of equal peaks the
+    within the radius. They are searched in spans of days that share their border day; a span
+    gives fewer links than it has gales, however many of them touch. Of equal peaks the
     earliest counts, then the one with the smallest sid.
     """
     found = cut_lineage(found)
-    near = neighbours_within(positions, radius_km).select("sid", "neighbour_sid")
-    near = cut_lineage(near.unionByName(positions.select("sid", F.col("sid").alias("neighbour_sid"))))
-    reach = found.select("gale", "sid", "date").join(bounded_broadcast(near, max_pairs), "sid")
-    reach = reach.select("gale", F.col("neighbour_sid").alias("sid"), F.explode(F.array("date", F.date_add("date", 1))).alias("date"))
-    links = reach.join(found.select("sid", "date", F.col("gale").alias("other")), ["sid", "date"]).where("gale < other")
+    placed = found.join(bounded_broadcast(positions.select("sid", "lat", "lon"), max_stations), "sid")
+    day = F.unix_date("date")
+    spans = F.explode(F.array_distinct(F.array(F.floor(day / SPAN_DAYS), F.floor((day - 1) / SPAN_DAYS))))
+    placed = placed.select("gale", "sid", day.alias("day"), "lat", "lon", spans.alias("span"))
+    links = placed.groupBy("span").applyInPandas(_touching(radius_km), "gale long, other long")
     member = components(links, "gale", "other")
     events = found.join(member, F.col("gale") == F.col("node"), "left").withColumn("storm", F.coalesce("component", "gale"))
     peak = F.max(F.struct("fx", (-F.unix_date("date")).alias("early"), (-F.col("sid")).alias("low"), "date", "sid")).alias("peak")

@@ -207,7 +207,7 @@ def national_temperature_series(spark: SparkSession, base: str) -> DataFrame:
 def storm_events(spark: SparkSession, base: str) -> DataFrame:
     """Storms of the record: gales within 100 km and a day of each other, as one event each."""
     places = catalog.current_rows(stations_of(spark, base), ("lat", "lon")).select("sid", "lat", "lon")
-    return storms.storms(storms.gales(observations_of(spark, base), places, max_stations=MAX_STATION_ROWS), places, max_pairs=MAX_NEIGHBOUR_PAIRS)
+    return storms.storms(storms.gales(observations_of(spark, base), places, max_stations=MAX_STATION_ROWS), places, max_stations=MAX_STATION_ROWS)
 
 
 def temperature_map(spark: SparkSession, base: str) -> DataFrame:

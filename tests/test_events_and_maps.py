@@ -4,10 +4,12 @@ import datetime as dt
 import math
 from collections import defaultdict
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stationlake.operators import storms
 from stationlake.operators.forecast import frost_forecast
 from stationlake.operators.mapping import points_around
 from stationlake.plans import analysis, catalog
@@ -58,6 +60,20 @@ def test_storms_match_a_plain_search(spark, folder):
     assert want and sorted(tuple(r) for r in catalog.storm_events(spark, base).collect()) == want
 
 
+def test_a_dense_storm_gives_fewer_links_than_gales(spark):
+    """Made-up gales at ten stations side by side on every day of a long storm, which crosses
+    the spans in which links are searched, and a lone gale far away."""
+    places = [(s, 50.0 + s / 100, 8.0) for s in range(10)] + [(99, 60.0, 8.0)]
+    day = [dt.date(1969, 12, 1) + dt.timedelta(d) for d in range(80)]
+    gusts = [(s, d, 21.0 + s) for s in range(10) for d in day] + [(99, day[5], 40.0)]
+    positions = spark.createDataFrame(places, "sid int, lat double, lon double")
+    found = storms.gales(spark.createDataFrame(gusts, "sid int, date date, fx double"), positions)
+    got = {tuple(r) for r in storms.storms(found, positions).collect()}
+    assert got == {(day[0], 9, 30.0, day[0], day[-1], 10, 800), (day[5], 99, 40.0, day[5], day[5], 1, 1)}
+    span = pd.DataFrame([(i, s, (d - day[0]).days, 50.0 + s / 100, 8.0) for i, (s, d, _) in enumerate(gusts[:-1])], columns=["gale", "sid", "day", "lat", "lon"])
+    assert len(storms._touching(100.0)(span)) == len(span) - 1
+
+
 def test_grid_points_near_a_pole_and_the_date_line(spark):
     """Made-up stations: every grid point in reach is found, each once."""
     places = [(1, 89.6, 10.0), (2, 0.1, 179.9), (3, -89.05, 0.0), (4, 50.0, 8.0), (5, 90.0, 0.0)]

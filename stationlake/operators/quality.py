@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.cleaning import is_missing, null_marker
-from stationlake.operators.joins import bounded_broadcast
-from stationlake.schemas import MEASURE_COLUMNS, MISSING_MARKER, OBSERVATION_COLUMNS
-from stationlake.session import cut_lineage
+from stationlake.schemas import MEASURE_COLUMNS, MISSING_MARKER
 
 
 def _unpivot(df: DataFrame, ids: list[str], groups: dict[str, list], names: list[str],
@@ -85,27 +83,30 @@ def quality_levels(obs: DataFrame, groups=("qn_3", "qn_4"), marker: int = MISSIN
     return long.groupBy("sid", "code_group", "level").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def duplicate_keys(obs: DataFrame, marker: int = MISSING_MARKER, max_keys: int = 5_000_000) -> DataFrame:
+def _digest(columns) -> list:
+    """128 bits that tell different rows apart, as two longs. Hashes skip NULLs, so which
+    columns are NULL is hashed as well."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return [F.xxhash64(nulls, *columns).alias("d1"), F.xxhash64(*reversed(columns), nulls).alias("d2")]
+
+
+def duplicate_keys(obs: DataFrame, marker: int = MISSING_MARKER) -> DataFrame:
     """Station-days stored more than once: rows, distinct rows, whether they conflict,
     and the range of their tmk values.
 
-    Rows per (sid, date) are counted first (a two-column partial aggregate). The
-    repeated keys are checkpointed and, when at most ``max_keys``, broadcast, so only
-    rows of repeated station-days go on to the full-row comparison; rows of days
-    stored once are dropped where they lie. No per-key lists are collected.
+    Rows are compared by a digest of their measures within the station-day, so whole rows
+    never move, however many days are stored twice. Both aggregates start where the rows
+    lie, and no per-key lists are collected.
     """
-    counts = obs.groupBy("sid", "date").agg(F.count(F.lit(1)).alias("rows"))
-    repeated = cut_lineage(counts.where(F.col("rows") > 1))
-    keys = bounded_broadcast(repeated.select("sid", "date"), max_keys)
-    candidates = obs.join(keys, ["sid", "date"], "left_semi")
-    distinct_rows = candidates.groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    rows = obs.select("sid", "date", *_digest(MEASURE_COLUMNS), null_marker("tmk", marker).alias("tmk"))
+    distinct_rows = rows.groupBy("sid", "date", "d1", "d2").agg(F.count(F.lit(1)).alias("n"), F.first("tmk").alias("tmk"))
     per_key = distinct_rows.groupBy("sid", "date").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.min(null_marker("tmk", marker)).alias("tmk_min"),
-        F.max(null_marker("tmk", marker)).alias("tmk_max"),
+        F.min("tmk").alias("tmk_min"),
+        F.max("tmk").alias("tmk_max"),
     )
-    return per_key.select(
+    return per_key.where(F.col("rows") > 1).select(
         "sid", "date", "rows", "distinct_rows",
         (F.col("distinct_rows") > 1).alias("conflicting"), "tmk_min", "tmk_max",
     )

@@ -42,8 +42,8 @@ from stationlake.sources.zip_members import member_lines, read_archive_files, zi
 
 log = logging.getLogger(__name__)
 
-# Upper bound on delivered station-days broadcast to every task (two ints a key,
-# tens of MB); above it the history and the deliveries are joined by a shuffle.
+# Upper bound on the rows that tell every task which station-days are delivered (64 days of
+# a station in each, tens of MB); above it they are joined by a shuffle.
 MAX_DELIVERED_KEYS = 5_000_000
 # The same for whole delivered rows (18 numbers each, about 150 bytes).
 MAX_DELIVERED_ROWS = 500_000
@@ -171,14 +171,27 @@ def latest_delivered(parsed: DataFrame) -> DataFrame:
     return cut_lineage(latest.select("sid", "date", *[F.col(f"r.{c}").alias(c) for c in [*MEASURE_COLUMNS, "path"]]))
 
 
+def with_delivered(history: DataFrame, latest: DataFrame) -> DataFrame:
+    """History with a column ``delivered``: whether ``latest`` has the row's station-day.
+
+    The delivered days are broadcast as bits, 64 days of a station in one row, so the history
+    is marked where it lies and a station-day stored many times never gathers in one task.
+    """
+    day = F.unix_date("date")
+    block, bit = F.floor(day / 64), F.pmod(day, F.lit(64))
+    days = latest.groupBy(F.col("sid").alias("of_sid"), block.alias("of_block")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("days"))
+    marked = history.join(bounded_broadcast(days, MAX_DELIVERED_KEYS),
+                          (F.col("sid") == F.col("of_sid")) & (block == F.col("of_block")), "left")
+    found = F.coalesce(F.getbit("days", bit) == 1, F.lit(False))
+    return marked.withColumn("delivered", found).drop("of_sid", "of_block", "days")
+
+
 def merge_recent(history: DataFrame, parsed: DataFrame) -> DataFrame:
     """History with every delivered station-day replaced by its latest delivered line (see
     ``latest_delivered``)."""
     latest = latest_delivered(parsed).select(*OBSERVATION_COLUMNS)
-    # the delivered keys are broadcast when few enough, so the history is filtered
-    # where it lies and a station-day stored many times never gathers in one task
-    keys = bounded_broadcast(latest.select("sid", "date"), MAX_DELIVERED_KEYS)
-    kept = history.join(keys, ["sid", "date"], "left_anti")
+    kept = with_delivered(history, latest).where(~F.col("delivered"))
     return kept.select(*OBSERVATION_COLUMNS).unionByName(latest)
 
 

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from stationlake.operators import observations, quality, runs, statistics
+from stationlake.plans import jobs
 from stationlake.plans.jobs import merge_recent
 from stationlake.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from tests.frames import assert_same_rows
@@ -81,3 +82,17 @@ def test_repeated_days_are_compared_without_moving_whole_rows(spark, capsys):
     report.explain()
     plan = capsys.readouterr().out
     assert "Exchange" in plan and "Join" not in plan
+
+
+def test_many_delivered_days_are_broadcast_as_bits(spark, capsys, monkeypatch):
+    """200 made-up delivered days around 1970 are few rows to broadcast: the history stays where it lies."""
+    day = [dt.date(1969, 10, 1) + dt.timedelta(d) for d in range(200)]
+    row = lambda sid, d, tmk: (sid, d, *(None,) * 11, tmk, *(None,) * 4)
+    history = spark.createDataFrame([row(s, d, 1.0) for s in (1, 2) for d in day] * 2, OBSERVATION_SCHEMA)
+    latest = spark.createDataFrame([row(1, d, 2.0) for d in day[::2]], OBSERVATION_SCHEMA)
+    monkeypatch.setattr(jobs, "MAX_DELIVERED_KEYS", 10)
+    marked = jobs.with_delivered(history, latest)
+    assert {(r.sid, r.date) for r in marked.where("delivered").collect()} == {(1, d) for d in day[::2]}
+    assert marked.count() == 800
+    marked.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out

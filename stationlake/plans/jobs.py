@@ -207,7 +207,9 @@ def revisions(history: DataFrame, parsed: DataFrame) -> DataFrame:
     latest = latest_delivered(parsed)
     names = sorted(MEASURE_COLUMNS)
     new = latest.select("sid", "date", F.struct(*MEASURE_COLUMNS).alias("line"))
-    rows = null_markers(history).join(bounded_broadcast(new, MAX_DELIVERED_ROWS), ["sid", "date"])
+    # rows of other days stay where they are, even where the lines are too many to broadcast
+    touched = with_delivered(history, latest).where("delivered").select(*OBSERVATION_COLUMNS)
+    rows = null_markers(touched).join(bounded_broadcast(new, MAX_DELIVERED_ROWS), ["sid", "date"])
     equal = F.lit(0)
     for i, name in enumerate(names):
         equal = equal + F.when(F.col(name).eqNullSafe(F.col(f"line.{name}")), 1 << i).otherwise(0)

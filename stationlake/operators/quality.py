@@ -98,7 +98,8 @@ def duplicate_keys(obs: DataFrame, marker: int = MISSING_MARKER) -> DataFrame:
     never move, however many days are stored twice. Both aggregates start where the rows
     lie, and no per-key lists are collected.
     """
-    rows = obs.select("sid", "date", *_digest(MEASURE_COLUMNS), null_marker("tmk", marker).alias("tmk"))
+    tmk = null_marker("tmk", marker) + F.lit(0.0)  # a negative zero counts, and shows, as zero
+    rows = obs.select("sid", "date", *_digest(MEASURE_COLUMNS), tmk.alias("tmk"))
     distinct_rows = rows.groupBy("sid", "date", "d1", "d2").agg(F.count(F.lit(1)).alias("n"), F.first("tmk").alias("tmk"))
     per_key = distinct_rows.groupBy("sid", "date").agg(
         F.sum("n").alias("rows"),

@@ -75,10 +75,11 @@ def test_repeated_days_are_compared_without_moving_whole_rows(spark, capsys):
     day = [dt.date(2000, 1, d) for d in range(1, 5)]
     none = (None,) * 11
     rows = [(1, day[0], *none, 5.0, *none[:4])] * 3 + [(1, day[1], *none, 5.0, *none[:4]), (1, day[1], *none, None, 5.0, *none[:3])]
-    rows += [(1, day[2], *none, 0.0, *none[:4]), (1, day[2], *none, -0.0, *none[:4]), (1, day[3], *none, 5.0, *none[:4])]
+    rows += [(1, day[2], *none, -0.0, *none[:4]), (1, day[2], *none, 0.0, *none[:4]), (1, day[3], *none, 5.0, *none[:4])]
     report = quality.duplicate_keys(spark.createDataFrame(rows, OBSERVATION_SCHEMA))
     assert {r.date: (r.rows, r.distinct_rows, r.conflicting, r.tmk_max) for r in report.collect()} == {
         day[0]: (3, 1, False, 5.0), day[1]: (2, 2, True, 5.0), day[2]: (2, 1, False, 0.0)}
+    assert [str(r.tmk_min) for r in report.where("date = '2000-01-03'").collect()] == ["0.0"]
     report.explain()
     plan = capsys.readouterr().out
     assert "Exchange" in plan and "Join" not in plan

@@ -139,7 +139,7 @@ class MergeReplay:
 
 
 def encode_texts(docs: DataFrame, vocabulary: list[bytes], id: str = "doc_id", text: str = "text",
-                 pattern: str = PATTERN, remembered: int = 64 << 20) -> DataFrame:
+                 pattern: str = PATTERN, remembered: int = 32 << 20) -> DataFrame:
     """One row per document: ``id``, ``ids`` (binary: little-endian unsigned 32-bit token
     ids) and ``decoded`` (binary: the bytes the ids decode to, equal to the text).
 

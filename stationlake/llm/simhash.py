@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.components import local_stars
 from stationlake.llm.storage import stored
+from stationlake.llm.tokens import release_memory
 from stationlake.operators.graph import components
 
 LEAF = 128
@@ -56,6 +57,7 @@ def fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text", shingl
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             bits = [fingerprint((t.as_py() or "").encode(), shingle) for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(np.array(bits, np.uint64).view(np.int64))],
                                   names=["id", "fingerprint"])

@@ -6,6 +6,8 @@ is the same as a run of such characters.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -49,9 +51,11 @@ _BYTES = Powers(0x9E3779B97F4A7C15)
 
 
 def release_memory() -> None:
-    """Hand back memory that Arrow has freed but keeps for itself. Spark reuses its Python
-    workers, so it would otherwise add to what the next job needs."""
+    """Hand back memory that Arrow and the C library have freed but keep for themselves. Spark
+    reuses its Python workers, so it would otherwise add to what the next job needs."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -138,36 +138,50 @@ class MergeReplay:
         return b"".join(map(self.vocabulary.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def encode_batches(batches: Iterable[pa.RecordBatch], vocabulary: list[bytes], pattern: str = PATTERN,
+                   remembered: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+    """Batches (``id``, ``ids``, ``decoded``) of batches of ids and texts; see ``encode_texts``.
+
+    Only the pieces of one slice exist at a time, and what was remembered is handed back at
+    the end, so that a worker between two jobs holds little.
+    """
+    replay, split = MergeReplay(vocabulary), regex.compile(pattern)
+    known, older, size = {}, {}, 0
+    for batch in batches:
+        release_memory()
+        for a, b in slices(text_bytes(batch.column(1))[1], 1 << 18):
+            pieces = [split.findall(t.as_py() or "") for t in batch.column(1)[a:b]]
+            if size > remembered:
+                known, older, size = {}, known, 0
+            missing = set().union(*pieces).difference(known)
+            again = {p: older[p] for p in missing if p in older}
+            known |= again
+            known |= replay.encode(missing.difference(again))
+            size += sum(map(len, missing)) + 200 * len(missing)
+            ids = [b"".join(map(known.__getitem__, p)) for p in pieces]
+            del pieces, missing, again
+            yield pa.record_batch([batch.column(0)[a:b], pa.array(ids, pa.binary()),
+                                   pa.array(map(replay.decode, ids), pa.binary())], names=["id", "ids", "decoded"])
+        del batch
+    known.clear()
+    older.clear()
+    release_memory()
+
+
 def encode_texts(docs: DataFrame, vocabulary: list[bytes], id: str = "doc_id", text: str = "text",
                  pattern: str = PATTERN, remembered: int = 32 << 20) -> DataFrame:
     """One row per document: ``id``, ``ids`` (binary: little-endian unsigned 32-bit token
     ids) and ``decoded`` (binary: the bytes the ids decode to, equal to the text).
 
     A null text is an empty one and has no tokens. Repeated rows give repeated rows; other
-    columns are ignored. No special tokens. Work is done in slices of about 1 MB of text;
+    columns are ignored. No special tokens. Work is done in slices of about 256 KB of text;
     a single longer text is one slice. ``remembered`` bounds the bytes of either generation
     of known pieces, a piece counting as its length and 200 more.
     """
     tokens = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay, split = MergeReplay(tokens.value), regex.compile(pattern)
-        known, older, size = {}, {}, 0
-        for batch in batches:
-            release_memory()
-            texts = batch.column(1)
-            for a, b in slices(text_bytes(texts)[1], 1 << 20):
-                pieces = [split.findall(t.as_py() or "") for t in texts[a:b]]
-                if size > remembered:
-                    known, older, size = {}, known, 0
-                missing = set().union(*pieces).difference(known)
-                again = {p: older[p] for p in missing if p in older}
-                known |= again
-                known |= replay.encode(missing.difference(again))
-                size += sum(map(len, missing)) + 200 * len(missing)
-                ids = [b"".join(map(known.__getitem__, p)) for p in pieces]
-                yield pa.record_batch([batch.column(0)[a:b], pa.array(ids, pa.binary()),
-                                       pa.array(map(replay.decode, ids), pa.binary())], names=["id", "ids", "decoded"])
+        return encode_batches(batches, tokens.value, pattern, remembered)
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     encoded = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids binary, decoded binary")

@@ -195,6 +195,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text", lang_pred: str =
             else:
                 found = pa.nulls(batch.num_rows, pa.string()), pa.nulls(batch.num_rows, pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, lang_pred, score])
+            batch = found = None
             release_memory()
 
     schema = T.StructType([*docs.schema.fields, T.StructField(lang_pred, T.StringType()), T.StructField(score, T.DoubleType())])

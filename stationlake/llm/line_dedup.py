@@ -123,7 +123,7 @@ def _lines(max_edits: int, chars_per_edit: int):
             yield pa.record_batch([pa.array(first, pa.binary()), pa.array([f[0] for f in found], pa.int64()),
                                    pa.array([f[1] for f in found], pa.int32()), pa.array([f[2] for f in found], pa.int32()),
                                    pa.array([f[3] for f in found], pa.list_(pa.int64()))], names=["digest", "id", "line", "own", "keys"])
-            del first, found
+            batch = text = first = found = None
             release_memory()
 
     return run
@@ -159,6 +159,8 @@ def _shared_keys(size: int):
             yield numbered(list(zip(*(c.to_pylist() for c in rows.take(pa.array(keep, pa.int64())).columns), strict=True)))
         if last is not None and last.num_rows and last.column(0)[0].as_py() == key:
             yield numbered([tuple(c[0].as_py() for c in last.columns)])
+        batch = rows = last = keys = None
+        release_memory()
 
     return run
 
@@ -212,6 +214,8 @@ def _compare(max_edits: int, chars_per_edit: int):
             yield frame.iloc[: starts[-1]].loc[np.array(gone, bool), ["id", "line"]]
         if waiting is not None and len(waiting):
             yield waiting.loc[later(waiting), ["id", "line"]]
+        frame = waiting = None
+        release_memory()
 
     return run
 
@@ -271,5 +275,7 @@ def drop_lines(docs: DataFrame, kept: DataFrame, id: str = "doc_id", text: str =
                 out.append("\n".join(x for n, x in enumerate(value.as_py().split("\n")) if n in stay or not x or x.encode().isspace()))
             columns = [*batch.columns[:at], pa.array(out, pa.string()), *batch.columns[at + 1 : len(names)]]
             yield pa.RecordBatch.from_arrays(columns, names=names)
+            batch = value = out = columns = None
+            release_memory()
 
     return docs.mapInArrow(run, docs.drop("__kept").schema)

@@ -57,10 +57,11 @@ def fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text", shingl
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            release_memory()
             bits = [fingerprint((t.as_py() or "").encode(), shingle) for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(np.array(bits, np.uint64).view(np.int64))],
                                   names=["id", "fingerprint"])
+            del batch, bits
+            release_memory()
 
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     return rows.mapInArrow(run, "id long, fingerprint long").withColumnRenamed("id", id)
@@ -155,6 +156,7 @@ def _link_shards(masks, reach: int, bits: int):
             if len(a) > 4 * len(frame):
                 a, b = local_stars(a, b)
         a, b = local_stars(a, b)
+        release_memory()
         return pd.DataFrame({"a": a, "b": b})
 
     return run

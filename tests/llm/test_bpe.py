@@ -1,5 +1,7 @@
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -32,3 +34,18 @@ def test_a_merge_that_becomes_possible_early_goes_first():
     words = ["xabab", "abxabxab", "aabxab", "xaxabaab", "ababab", "xxab"]
     for word, ids in replay.encode(words).items():
         assert [int.from_bytes(ids[i : i + 4], "little") for i in range(0, len(ids), 4)] == reference.encode_ordinary(word)
+
+
+def test_only_a_small_slice_of_the_texts_is_split_at_a_time():
+    """1 MB of made-up short words would take over 20 MB as pieces."""
+    vocabulary = [bytes([b]) for b in range(256)] + [b" a"]
+    text = " a b" * 12_500
+    batch = pa.record_batch([pa.array(range(20)), pa.array([text] * 20)], names=["id", "text"])
+    tracemalloc.start()
+    try:
+        rows = sum(out.num_rows for out in bpe.encode_batches([batch], vocabulary))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 20
+    assert peak < 16 << 20

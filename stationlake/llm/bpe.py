@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm.tokens import release_memory, slices, text_bytes
+from stationlake.llm.tokens import release_memory, slices, text_offsets
 
 # The split pattern of the public 50k byte-level BPE vocabularies; white space is the
 # Unicode property, which ``\s`` stands for in them.
@@ -149,7 +149,7 @@ def encode_batches(batches: Iterable[pa.RecordBatch], vocabulary: list[bytes], p
     known, older, size = {}, {}, 0
     for batch in batches:
         release_memory()
-        for a, b in slices(text_bytes(batch.column(1))[1], 1 << 18):
+        for a, b in slices(text_offsets(batch.column(1)), 1 << 18):
             pieces = [split.findall(t.as_py() or "") for t in batch.column(1)[a:b]]
             if size > remembered:
                 known, older, size = {}, known, 0

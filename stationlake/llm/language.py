@@ -10,7 +10,7 @@ time, on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationlake.llm.tokens import Words, release_memory, slices, text_bytes, word_hashes, words_of
+from stationlake.llm.tokens import Words, release_memory, slices, text_bytes, text_offsets, word_hashes, words_of
 
 MAX_BYTES = 32
 UNDETERMINED = "und"
@@ -37,10 +37,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _read(table: np.ndarray, recur: np.ndarray, codes: np.ndarray, keep: list | None = None) -> list[np.ndarray]:
-    """The states after each column of ``codes`` (words by bytes)."""
+def _read(table: np.ndarray, recur: np.ndarray, codes: np.ndarray, states: np.ndarray, keep: list | None = None) -> None:
+    """Fill ``states`` (words, bytes, h) with those after each column of ``codes`` (words by bytes)."""
     n = recur.shape[0]
-    h, states = np.zeros((len(codes), n), table.dtype), []
+    h = np.zeros((len(codes), n), table.dtype)
     for t in range(codes.shape[1]):
         inputs, own = table[codes[:, t]], h @ recur
         gates = _sigmoid(inputs[:, : 2 * n] + own[:, : 2 * n])
@@ -49,18 +49,18 @@ def _read(table: np.ndarray, recur: np.ndarray, codes: np.ndarray, keep: list |
         if keep is not None:
             keep.append((h, update, reset, new, own[:, 2 * n :]))
         h = new + update * (h - new)
-        states.append(h)
-    return states
+        states[:, t] = h
 
 
 def _probabilities(weights: dict[str, np.ndarray], codes: np.ndarray, keep: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Language probabilities at every byte (words, bytes, languages), and the states."""
     kept = ([], []) if keep is not None else (None, None)
-    ahead = _read(weights["in_ahead"], weights["ahead"], codes, kept[0])
-    back = _read(weights["in_back"], weights["back"], codes[:, ::-1], kept[1])[::-1]
+    n = weights["ahead"].shape[0]
+    states = np.empty((*codes.shape, 2 * n), weights["out"].dtype)
+    _read(weights["in_ahead"], weights["ahead"], codes, states[:, :, :n], kept[0])
+    _read(weights["in_back"], weights["back"], codes[:, ::-1], states[:, ::-1, n:], kept[1])
     if keep is not None:
         keep["ahead"], keep["back"] = kept
-    states = np.concatenate([np.stack(ahead, 1), np.stack(back, 1)], 2)
     logits = states @ weights["out"] + weights["bias"]
     logits = np.exp(logits - logits.max(2, keepdims=True))
     return logits / logits.sum(2, keepdims=True), states
@@ -155,7 +155,7 @@ def _pool(model: Model, column: pa.Array) -> np.ndarray:
     """Mean language probabilities over all bytes of each text (texts, languages)."""
     data, offsets = text_bytes(column)
     hashes, found = [], []
-    for a, b in slices(offsets):
+    for a, b in slices(offsets, 1 << 19):
         words = _pieces(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
         hashes.append(word_hashes(words))
         found.append((words.start + offsets[a], words.end - words.start, words.text + a))
@@ -176,6 +176,29 @@ def _pool(model: Model, column: pa.Array) -> np.ndarray:
     return total / np.maximum(np.bincount(text, length, len(column)), 1)[:, None]
 
 
+def identify_batches(batches: Iterable[pa.RecordBatch], model: Model, position: int, lang_pred: str, score: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, whose texts are the column at ``position``, with two more
+    columns: the likeliest language and its mean probability, null without a model.
+
+    Rows leave in batches of about 4 MB of text, so that neither side of the exchange
+    holds a second copy of a large batch.
+    """
+    for batch in batches:
+        for a, b in slices(text_offsets(batch.column(position)), 1 << 22):
+            part = batch.slice(a, b - a)
+            if model.languages:
+                p = _pool(model, part.column(position))
+                best = np.array(model.languages, object)[p.argmax(1)]
+                found = pa.array(best, pa.string()), pa.array(p.max(1).clip(0, 1), pa.float64())
+            else:
+                found = pa.nulls(b - a, pa.string()), pa.nulls(b - a, pa.float64())
+            yield pa.RecordBatch.from_arrays([*part.columns, *found], names=[*batch.schema.names, lang_pred, score])
+            part = found = None
+            release_memory()
+        batch = None
+        release_memory()
+
+
 def identify(docs: DataFrame, model: Model, text: str = "text", lang_pred: str = "lang_pred", score: str = "score") -> DataFrame:
     """``docs`` with the likeliest language of each whole text and its mean probability.
 
@@ -187,16 +210,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text", lang_pred: str =
     position = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if model.languages and batch.num_rows:
-                p = np.concatenate([_pool(model, batch.column(position)[a:b]) for a, b in slices(text_bytes(batch.column(position))[1], 1 << 22)])
-                best = np.array(model.languages, object)[p.argmax(1)]
-                found = pa.array(best, pa.string()), pa.array(p.max(1).clip(0, 1), pa.float64())
-            else:
-                found = pa.nulls(batch.num_rows, pa.string()), pa.nulls(batch.num_rows, pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, lang_pred, score])
-            batch = found = None
-            release_memory()
+        return identify_batches(batches, model, position, lang_pred, score)
 
     schema = T.StructType([*docs.schema.fields, T.StructField(lang_pred, T.StringType()), T.StructField(score, T.DoubleType())])
     found = docs.mapInArrow(run, schema)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.quality import SPACES
 from stationlake.llm.storage import stored
-from stationlake.llm.tokens import release_memory
+from stationlake.llm.tokens import release_memory, slices, text_offsets
 from stationlake.operators.joins import bounded_broadcast
 
 BLOCK = 10_000
@@ -266,16 +266,18 @@ def drop_lines(docs: DataFrame, kept: DataFrame, id: str = "doc_id", text: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for value, stay in zip(batch.column(at), batch.column(len(names)), strict=True):
-                if not stay.is_valid:
-                    out.append(value.as_py())
-                    continue
-                stay = set(stay.as_py())
-                out.append("\n".join(x for n, x in enumerate(value.as_py().split("\n")) if n in stay or not x or x.encode().isspace()))
-            columns = [*batch.columns[:at], pa.array(out, pa.string()), *batch.columns[at + 1 : len(names)]]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
-            batch = value = out = columns = None
+            for a, b in slices(text_offsets(batch.column(at)), 1 << 22):
+                part, out = batch.slice(a, b - a), []
+                for value, stay in zip(part.column(at), part.column(len(names)), strict=True):
+                    if not stay.is_valid:
+                        out.append(value.as_py())
+                        continue
+                    stay = set(stay.as_py())
+                    out.append("\n".join(x for n, x in enumerate(value.as_py().split("\n")) if n in stay or not x or x.encode().isspace()))
+                columns = [*part.columns[:at], pa.array(out, pa.string()), *part.columns[at + 1 : len(names)]]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+                part = value = out = columns = None
+            batch = None
             release_memory()
 
     return docs.mapInArrow(run, docs.drop("__kept").schema)

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -76,6 +77,11 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data, at - at[0]
 
 
+def text_offsets(column: pa.Array) -> np.ndarray:
+    """The offsets that ``text_bytes`` gives, without touching the texts themselves."""
+    return np.concatenate([[0], np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)])
+
+
 def slices(offsets: np.ndarray, limit: int = 1 << 21) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``limit`` bytes, at least one text each."""
     first, n = 0, len(offsets) - 1

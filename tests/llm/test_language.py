@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 
 from stationlake.llm import language
 from stationlake.llm.queries import document_languages
@@ -50,3 +51,15 @@ def test_odd_texts(spark):
     none = language.fit(df.withColumn("lang", df.text).where("false"))
     assert {r["lang_pred"] for r in language.identify(df, none).collect()} == {"und"}
     assert language.identify(df.where("false"), model).count() == 0
+
+
+def test_a_large_batch_leaves_in_small_ones_with_all_rows():
+    """13 MB of made-up text in one batch, with a null text."""
+    model = language.train(["aaa aab"] * 20 + ["zzz zzy"] * 20, ["a"] * 20 + ["z"] * 20, steps=60)
+    texts = ["aaa aab " * 16_000, "zzz zzy " * 16_000] * 51 + [None]
+    batch = pa.record_batch([pa.array(range(103)), pa.array(texts, pa.string())], names=["doc_id", "text"])
+    out = list(language.identify_batches([batch], model, 1, "found", "score"))
+    assert max(x.nbytes for x in out) < 5 << 20
+    rows = pa.Table.from_batches(out)
+    assert rows.select(["doc_id", "text"]).equals(pa.Table.from_batches([batch]))
+    assert rows["found"].to_pylist()[:102] == ["a", "z"] * 51
